@@ -12,6 +12,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetflow.schema import ENVELOPE_COLUMNS, HUB_SCHEMA
+from fleetflow.sinks import files
+
+
+def stream_files(spark: SparkSession, path: str, schema, max_files_per_trigger: Optional[int] = None,
+                 ) -> DataFrame:
+    """A parquet file stream over a folder, or over a single file given by its path.
+
+    A file stream watches a folder; a single file is read as its folder filtered
+    to that file name. Schemas are always declared, never inferred.
+    """
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    if files.is_file(spark, path):
+        folder, name = path.rstrip("/").rsplit("/", 1)
+        return reader.option("pathGlobFilter", name).parquet(folder)
+    return reader.parquet(path)
 
 
 def read_hub(spark: SparkSession, path: str) -> DataFrame:
@@ -24,13 +41,10 @@ def read_hub_stream(spark: SparkSession, path: str, max_files_per_trigger: Optio
     """The capture as a file stream with a declared schema.
 
     ``max_files_per_trigger`` bounds each micro-batch; with a log written in
-    segments of at most N events (see :func:`fleetflow.plans.capture.write_segments`)
+    segments of at most N events (see :func:`fleetflow.sources.capture.write_segments`)
     a value of 1 bounds each batch to N events.
     """
-    reader = spark.readStream.schema(HUB_SCHEMA)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(path)
+    return stream_files(spark, path, HUB_SCHEMA, max_files_per_trigger)
 
 
 def read_hub_kafka(spark: SparkSession, options: dict, max_events: Optional[int] = None,

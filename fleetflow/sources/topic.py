@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetflow.schema import TOPIC, TOPIC_SCHEMA
+from fleetflow.sources.hub import stream_files
 
 
 def decode_utf8(value: Column) -> Column:
@@ -26,10 +27,7 @@ def read_topic(spark: SparkSession, path: str) -> DataFrame:
 def read_topic_stream(spark: SparkSession, path: str,
                       max_files_per_trigger: Optional[int] = None) -> DataFrame:
     """Topic records as a file stream with a declared schema."""
-    reader = spark.readStream.schema(TOPIC_SCHEMA)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(path)
+    return stream_files(spark, path, TOPIC_SCHEMA, max_files_per_trigger)
 
 
 def read_topic_kafka(spark: SparkSession, options: dict, topic: str = TOPIC,

@@ -9,9 +9,9 @@ a second copy.
 """
 
 import os
-from typing import Callable, Optional
+from typing import Optional
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -20,12 +20,11 @@ from fleetflow.operators.activity import hourly_volume
 from fleetflow.operators.framing import default_on_error, extract_fields, readings, split_pieces
 from fleetflow.operators.latest import KEY_COLUMNS, VALUE_COLUMNS
 from fleetflow.operators.words import split_words
-from fleetflow.schema import SENTENCE_SCHEMA, TOPIC, arrival_key
+from fleetflow.schema import RELAY_ACKS, SENTENCE_SCHEMA, TOPIC, arrival_key
 from fleetflow.sinks.device_table import DeviceTable
-from fleetflow.sinks.outputs import kafka_writer, write_batch
-from fleetflow.sinks.snapshots import Snapshots
-from fleetflow.sources.hub import distinct_events, envelope, read_hub_stream
-from fleetflow.sources.topic import decode_utf8, read_topic_stream, topic_messages
+from fleetflow.sinks.outputs import write_batch
+from fleetflow.sources.hub import distinct_events, envelope, read_hub_stream, stream_files
+from fleetflow.sources.topic import decode_utf8, topic_messages
 
 #: How often the relay saves hub progress when it runs continuously.
 RELAY_INTERVAL = "10 seconds"
@@ -40,20 +39,30 @@ def _start(writer, checkpoint: str, name: str, trigger: Optional[str]):
     return query
 
 
+def _changelog(root: str):
+    """A foreachBatch function writing each batch's updated rows under its batch id.
+
+    A retried batch replaces its own folder, so the log holds each batch once.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch.withColumn("batch_id", F.lit(batch_id).cast("long")), root, batch_id)
+    return write
+
+
 # Sources ---------------------------------------------------------------------
 
-def hub_source(spark: SparkSession, hub_path: str, out_dir: str, checkpoint: str,
+def hub_source(spark: SparkSession, hub: DataFrame, out_dir: str, checkpoint: str,
                trigger: Optional[str] = None):
-    """Stream the hub capture into envelopes, each event once, into a parquet output."""
-    msgs = envelope(distinct_events(read_hub_stream(spark, hub_path)))
+    """Stream hub events into envelopes, each event once, into a parquet output."""
+    msgs = envelope(distinct_events(hub))
     writer = msgs.writeStream.format("parquet").option("path", out_dir).outputMode("append")
     return _start(writer, checkpoint, "hub_source", trigger)
 
 
-def topic_source(spark: SparkSession, topic_path: str, out_dir: str, checkpoint: str,
+def topic_source(spark: SparkSession, records: DataFrame, out_dir: str, checkpoint: str,
                  topic: str = TOPIC, trigger: Optional[str] = None):
     """Stream topic records of one topic into envelopes, into a parquet output."""
-    msgs = topic_messages(read_topic_stream(spark, topic_path), topic)
+    msgs = topic_messages(records, topic)
     writer = msgs.writeStream.format("parquet").option("path", out_dir).outputMode("append")
     return _start(writer, checkpoint, "topic_source", trigger)
 
@@ -74,19 +83,20 @@ def relay(spark: SparkSession, hub: DataFrame, topic_dir: Optional[str], checkpo
 
     With ``kafka_options`` records go to Kafka with leader-only acknowledgement
     (at least once) and carry the hub envelope in headers; otherwise they are
-    appended to a topic log folder that keeps the envelope as columns.
+    appended to a topic log folder (exactly once, through the file sink's commit
+    log) that keeps the envelope as columns.
     """
     events = envelope(distinct_events(hub))
-    records = shape.relay_record(events, topic).withColumn("arrived_at", F.col("_arrived_at")) \
-        if False else events.select("arrived_at", *shape.relay_record(events, topic).columns)
+    records = events.select("arrived_at", *shape.relay_columns(topic))
     if kafka_options:
-        headers = F.array(
-            F.struct(F.lit("part").alias("key"), F.col("part").cast("string").cast("binary").alias("value")),
-            F.struct(F.lit("msg_offset").alias("key"), F.col("msg_offset").cast("string").cast("binary").alias("value")),
-            F.struct(F.lit("arrived_at").alias("key"), F.col("arrived_at").cast("string").cast("binary").alias("value")))
-        out = records.select("key", "value", headers.alias("headers"))
+        def header(name: str) -> Column:
+            return F.struct(F.lit(name).alias("key"),
+                            F.col(name).cast("string").cast("binary").alias("value"))
+        out = records.select("key", "value",
+                             F.array(header("part"), header("msg_offset"), header("arrived_at"))
+                             .alias("headers"))
         writer = (out.writeStream.format("kafka").options(**kafka_options)
-                  .option("topic", topic).option("kafka.acks", "1"))
+                  .option("topic", topic).option("kafka.acks", RELAY_ACKS))
     else:
         writer = records.writeStream.format("parquet").option("path", topic_dir).outputMode("append")
     return _start(writer, checkpoint, "hub_topic_relay", trigger)
@@ -94,7 +104,7 @@ def relay(spark: SparkSession, hub: DataFrame, topic_dir: Optional[str], checkpo
 
 def relay_log_messages(spark: SparkSession, topic_dir: str) -> DataFrame:
     """The relay's topic log read as a stream of envelopes with the hub arrival key."""
-    log = spark.readStream.schema(RELAY_LOG_SCHEMA).parquet(topic_dir)
+    log = stream_files(spark, topic_dir, RELAY_LOG_SCHEMA)
     return log.select("part", "msg_offset", "arrived_at", decode_utf8(F.col("value")).alias("payload"))
 
 
@@ -123,7 +133,7 @@ def deliver_dashboard(events: DataFrame, endpoint, batch_id: int, failures_dir:
         else:
             write_batch(events, endpoint, batch_id)
         return True
-    except Exception as err:  # the feed is best effort; other outputs must go on
+    except Exception as err:  # the feed is best effort; the other outputs must go on
         spark = events.sparkSession
         spark.createDataFrame([(batch_id, str(err)[:2000])], "batch_id long, error string") \
             .write.mode("overwrite").parquet(os.path.join(failures_dir, f"batch={batch_id:09d}"))
@@ -131,17 +141,17 @@ def deliver_dashboard(events: DataFrame, endpoint, batch_id: int, failures_dir:
 
 
 def ingest_batch(batch: DataFrame, batch_id: int, outputs: Outputs, table: DeviceTable,
-                 dashboard=None, storage: bool = False) -> None:
-    """One micro-batch of the loader: audit raw messages, parse, audit readings, upsert."""
+                 dashboard=None) -> None:
+    """One micro-batch of the loader: audit raw messages, parse, audit readings, upsert.
+
+    The batch and its readings are cached once and feed every output.
+    """
     batch = batch.persist()
     try:
         write_batch(shape.raw_audit(batch), outputs.raw_audit, batch_id)
         parsed = readings(batch).persist()
         try:
             write_batch(shape.reading_audit(parsed), outputs.reading_audit, batch_id)
-            if storage:
-                write_batch(shape.storage_projection(parsed), outputs.storage, batch_id)
-                write_batch(shape.dashboard_json(parsed), outputs.dashboard, batch_id)
             table.merge(parsed)
             if dashboard is not None:
                 deliver_dashboard(shape.dashboard_json(parsed), dashboard, batch_id,
@@ -167,7 +177,7 @@ def ingest(spark: SparkSession, messages: DataFrame, outputs: Outputs, checkpoin
     return _start(writer, checkpoint, "device_ingest", trigger)
 
 
-def telemetry_job(spark: SparkSession, hub_path: str, stored: DataFrame, root: str,
+def telemetry_job(spark: SparkSession, hub: DataFrame, stored: DataFrame, root: str,
                   dashboard=None, kafka_options: Optional[dict] = None,
                   trigger: Optional[str] = None) -> Outputs:
     """The whole job: relay hub events to the topic, then audit, parse and upsert.
@@ -177,8 +187,8 @@ def telemetry_job(spark: SparkSession, hub_path: str, stored: DataFrame, root: s
     """
     outputs = Outputs(root)
     topic_dir = os.path.join(root, "topic")
-    relay(spark, read_hub_stream(spark, hub_path), topic_dir, os.path.join(root, "_relay_progress"),
-          kafka_options, trigger=trigger)
+    relay(spark, hub, topic_dir, os.path.join(root, "_relay_progress"), kafka_options,
+          trigger=trigger)
     ingest(spark, relay_log_messages(spark, topic_dir), outputs,
            os.path.join(root, "_ingest_progress"), stored, dashboard, trigger)
     return outputs
@@ -224,39 +234,25 @@ def dashboard_feed(spark: SparkSession, hub: DataFrame, endpoint, root: str, che
     return _start(msgs.writeStream.foreachBatch(run), checkpoint, "dashboard_feed", trigger)
 
 
-# Streamed results ------------------------------------------------------------------
+# Streamed keyed results ------------------------------------------------------------
+#
+# Aggregates run in update mode: each batch emits the keys it changed, and the
+# emitted rows go to a changelog. The current result is, per key, the row of
+# the newest batch, which a reader gets with one aggregate over the log.
 
-LATEST_SCHEMA = T.StructType([
-    T.StructField("deviceid", T.IntegerType()), T.StructField("timestamp", T.StringType()),
-    T.StructField("latitude", T.DoubleType()), T.StructField("longitude", T.DoubleType()),
-    T.StructField("arrived_at", T.TimestampType()), T.StructField("part", T.IntegerType()),
-    T.StructField("msg_offset", T.LongType()), T.StructField("pos", T.IntegerType()),
-])
-
-
-def latest_positions(spark: SparkSession, hub: DataFrame, table_dir: str, checkpoint: str,
+def latest_positions(spark: SparkSession, hub: DataFrame, log_dir: str, checkpoint: str,
                      trigger: Optional[str] = None):
     """Last-arrived reading per device as a stateful streaming aggregate (update mode).
 
-    Each batch's updated devices are merged into a snapshot table by arrival key,
-    so a late reading wins whenever it arrived last. No watermark: nothing is
-    dropped as too late.
+    No watermark: a late reading replaces the stored one whenever its arrival
+    key is greater, and nothing is dropped as too late. State holds one row per
+    device, partially aggregated before the shuffle, so hot devices stay cheap.
     """
     r = readings(envelope(hub))
     agg = (r.groupBy("deviceid")
            .agg(F.max_by(F.struct(*VALUE_COLUMNS, *KEY_COLUMNS), arrival_key()).alias("w"))
            .select("deviceid", *[F.col("w." + c).alias(c) for c in VALUE_COLUMNS + KEY_COLUMNS]))
-    snaps = Snapshots(spark, table_dir, LATEST_SCHEMA)
-
-    def merge(batch, batch_id):
-        old = snaps.read()
-        both = old.unionByName(batch.select(*LATEST_SCHEMA.fieldNames()))
-        merged = (both.groupBy("deviceid")
-                  .agg(F.max_by(F.struct(*VALUE_COLUMNS, *KEY_COLUMNS), arrival_key()).alias("w"))
-                  .select("deviceid", "w.*"))
-        snaps.write(merged)
-
-    writer = agg.writeStream.outputMode("update").foreachBatch(merge)
+    writer = agg.writeStream.outputMode("update").foreachBatch(_changelog(log_dir))
     return _start(writer, checkpoint, "latest_positions", trigger)
 
 
@@ -264,7 +260,7 @@ def bounded_drain(spark: SparkSession, log_dir: str, table_dir: str, checkpoint:
                   stored: Optional[DataFrame] = None):
     """Drain a segmented hub log one segment per batch into the device table.
 
-    With segments of at most N events (:func:`fleetflow.plans.capture.write_segments`)
+    With segments of at most N events (:func:`fleetflow.sources.capture.write_segments`)
     no batch reads more than N events; the run stops when the backlog is empty.
     Returns the finished query, whose progress lists each batch's input rows.
     """
@@ -276,41 +272,37 @@ def bounded_drain(spark: SparkSession, log_dir: str, table_dir: str, checkpoint:
     return _start(writer, checkpoint, "bounded_drain", None)
 
 
-WORD_SCHEMA = T.StructType([T.StructField("word", T.StringType()), T.StructField("n", T.LongType())])
-
-
-def word_count(spark: SparkSession, sentences_path: str, table_dir: str, checkpoint: str,
+def word_count(spark: SparkSession, sentences: DataFrame, log_dir: str, checkpoint: str,
                trigger: Optional[str] = None):
-    """Running totals per word over the sentence stream, updated each batch."""
-    stream = spark.readStream.schema(SENTENCE_SCHEMA).parquet(sentences_path)
-    totals = split_words(stream).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
-    snaps = Snapshots(spark, table_dir, WORD_SCHEMA)
-    writer = totals.writeStream.outputMode("update").foreachBatch(
-        lambda df, bid: snaps.upsert(df, ["word"]))
+    """Running totals per word over the sentence stream; each batch emits the
+    totals of the words it saw. A restart resumes from the saved state."""
+    totals = split_words(sentences).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
+    writer = totals.writeStream.outputMode("update").foreachBatch(_changelog(log_dir))
     return _start(writer, checkpoint, "word_count", trigger)
 
 
-VOLUME_SCHEMA = T.StructType([
-    T.StructField("part", T.IntegerType()), T.StructField("window_start", T.TimestampType()),
-    T.StructField("messages", T.LongType()), T.StructField("readings", T.LongType()),
-    T.StructField("full_readings", T.LongType()),
-])
+def message_fragments(msgs: DataFrame) -> DataFrame:
+    """Fragments of each message plus one row with null ``pos`` for a message that
+    has none, so per-message counts see every message."""
+    return (msgs.select("part", "msg_offset", "arrived_at",
+                        F.posexplode_outer(split_pieces(F.col("payload"))).alias("pos", "piece"))
+            .select("part", "msg_offset", "arrived_at", F.col("pos").cast("int").alias("pos"),
+                    F.when(F.col("pos").isNotNull(), F.concat("piece", F.lit("}"))).alias("fragment")))
 
 
-def hourly_volume_stream(spark: SparkSession, hub: DataFrame, table_dir: str, checkpoint: str,
+def hourly_volume_stream(spark: SparkSession, hub: DataFrame, log_dir: str, checkpoint: str,
                          trigger: Optional[str] = None):
     """Messages, readings and full readings per (part, arrival hour) as a windowed stream.
 
     Windows are kept as state without a watermark, so no message is dropped as
-    late; each batch upserts the windows it changed.
+    late; each batch emits the windows it changed.
     """
     msgs = envelope(distinct_events(hub))
-    frags = (msgs.select("part", "msg_offset", "arrived_at",
-                         F.posexplode_outer(split_pieces(F.col("payload"))).alias("pos", "piece"))
-             .select("part", "msg_offset", "arrived_at", F.col("pos").cast("int").alias("pos"),
-                     F.when(F.col("pos").isNotNull(), F.concat("piece", F.lit("}"))).alias("fragment")))
-    agg = hourly_volume(default_on_error(extract_fields(frags)))
-    snaps = Snapshots(spark, table_dir, VOLUME_SCHEMA)
-    writer = agg.writeStream.outputMode("update").foreachBatch(
-        lambda df, bid: snaps.upsert(df, ["part", "window_start"]))
+    agg = hourly_volume(default_on_error(extract_fields(message_fragments(msgs))))
+    writer = agg.writeStream.outputMode("update").foreachBatch(_changelog(log_dir))
     return _start(writer, checkpoint, "hourly_volume", trigger)
+
+
+def read_sentences_stream(spark: SparkSession, path: str, max_files_per_trigger: Optional[int] = None):
+    """The sentence source as a file stream with a declared schema."""
+    return stream_files(spark, path, SENTENCE_SCHEMA, max_files_per_trigger)
