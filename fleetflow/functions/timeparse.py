@@ -20,16 +20,22 @@ WALL_CLOCK = "yyyy-MM-dd HH:mm:ss"
 
 
 def _iso_event_time(text: Column) -> Column:
-    def part(i: int) -> Column:
-        return F.regexp_extract(text, ISO_PATTERN, i)
-
-    wall = F.try_to_timestamp(F.concat(part(1), F.lit(" "), part(2)), F.lit(WALL_CLOCK))
-    micros = F.rpad(F.substring(part(3), 1, 6), 6, "0").cast("long")
-    zone = part(4)
+    """Event time of a text already known to match ``ISO_PATTERN``.
+
+    The form has fixed positions: the wall clock is the first 19 characters,
+    the zone is ``Z`` or the last six, and any fraction lies between them, so
+    plain substrings replace repeated regular-expression extraction.
+    """
+    utc = text.endswith("Z")
+    wall = F.try_to_timestamp(F.substring(text, 1, 19), F.lit("yyyy-MM-dd'T'HH:mm:ss"))
+    # Up to six fraction digits directly after the seconds; later digits are truncated.
+    frac = F.regexp_extract(F.substring(text, 20, 8), r"^\.(\d{1,6})", 1)
+    micros = F.rpad(frac, 6, "0").cast("long")
+    zone = F.substring(text, -6, 6)
     hours = F.substring(zone, 2, 2).cast("int")
     minutes = F.substring(zone, 5, 2).cast("int")
     sign = F.when(F.substring(zone, 1, 1) == "-", -1).otherwise(1)
-    offset = (F.when(zone == "Z", F.lit(0))
+    offset = (F.when(utc, F.lit(0))
               .when((hours <= 23) & (minutes <= 59), sign * (hours * 3600 + minutes * 60)))
     instant = F.unix_micros(wall) + micros - offset.cast("long") * 1000000
     return F.timestamp_micros(instant)

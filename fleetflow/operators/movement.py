@@ -1,7 +1,10 @@
 """Movement analytics over valid readings: event time, distance, speed, stops, sessions."""
 
+import sys
+
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,9 +34,11 @@ def timestamp_format_profile(readings: DataFrame) -> DataFrame:
 
 def valid_readings(readings: DataFrame) -> DataFrame:
     """Readings usable for movement: read in full, placed on Earth, with an event time."""
+    # The parsed time comes from a generator, so the filter below cannot be
+    # rewritten into a second evaluation of the parse.
     timed = (readings.where((F.col("fields_read") == 4)
                             & on_earth(F.col("latitude"), F.col("longitude")))
-             .withColumn("event_time", event_time(F.col("timestamp"))))
+             .select("*", F.explode(F.array(event_time(F.col("timestamp")))).alias("event_time")))
     return (timed.where(F.col("event_time").isNotNull())
             .select("part", "msg_offset", "arrived_at", "pos", "deviceid", "event_time",
                     "latitude", "longitude"))
@@ -185,6 +190,9 @@ def stop_points(valid: DataFrame, radius_km: float = 0.1, min_dwell_minutes: flo
     schema = ("deviceid int, start_us long, end_us long, latitude double, longitude double, "
               "readings long")
     dwell = int(min_dwell_minutes * 60 * 1000000)
+    # Ship the scan with the task by value, so executors need no installed copy
+    # of this package.
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
     stops = ordered.mapInPandas(
         lambda it: _stop_scan(it, radius_km, dwell, EARTH_RADIUS_KM), schema)
     return stops.select("deviceid", F.timestamp_micros("start_us").alias("start_time"),
