@@ -90,8 +90,13 @@ def default_on_error(fields: DataFrame) -> DataFrame:
 
 
 def readings(messages: DataFrame, keep_fragment: bool = False) -> DataFrame:
-    """Messages in the envelope -> one complete reading per fragment."""
+    """Messages in the envelope -> one complete reading per fragment.
+
+    The finished rows pass through a generator, so that later filters on the
+    reading (``fields_read == 4``, coordinate ranges) stay above it instead of
+    being rewritten into repeated evaluations of the parsing expressions.
+    """
     out = default_on_error(extract_fields(split_objects(messages)))
     cols = [c for c in READING_COLUMNS if c in out.columns]
     extra = [c for c in out.columns if c not in cols and (keep_fragment or c != "fragment")]
-    return out.select(*cols, *extra)
+    return out.select(F.inline(F.array(F.struct(*cols, *extra))))

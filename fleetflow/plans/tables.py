@@ -64,8 +64,14 @@ class Tables:
         return spread(self.spark.read.parquet(self.path("documents")).select("doc_id", "text"))
 
     def readings(self, keep_fragment: bool = False) -> DataFrame:
-        """Readings of every distinct hub event (the input of counting reports)."""
-        return readings(self.hub_messages(), keep_fragment)
+        """Readings of every distinct hub event (the input of counting reports).
+
+        Repeated deliveries are identical rows, so their readings are identical
+        too. Parsing comes first, map-side, and the repeats are then dropped by a
+        hash aggregate over the small reading rows (with a map-side partial
+        pass), so no payload text is shuffled or sorted.
+        """
+        return readings(envelope(self.hub()), keep_fragment).distinct()
 
     def readings_with_repeats(self) -> DataFrame:
         """Readings of the capture as stored. A repeated event repeats identical
