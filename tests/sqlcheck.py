@@ -1,67 +1,70 @@
 """Running reference SQL with DuckDB over a data folder and comparing its rows
-with a Spark result, as multisets, with timestamps and doubles normalised."""
+with a Spark result, as multisets. Both sides travel as Arrow tables, so null
+and NaN stay distinct; timestamps and doubles are normalised before comparing."""
 
+import datetime as dt
 import math
 import os
+from collections import Counter
 
 import duckdb
-import pandas as pd
+import pyarrow as pa
 
+_EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
 
-def duckdb_rows(sql: str, data_dir: str) -> pd.DataFrame:
+
+def duckdb_rows(sql: str, data_dir: str) -> pa.Table:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for name in sorted(os.listdir(data_dir)):
         if name.endswith(".parquet"):
             path = os.path.join(data_dir, name)
             con.execute(f"CREATE VIEW {name[:-8]} AS SELECT * FROM read_parquet('{path}')")
-    out = con.execute(sql).df()
+    out = con.sql(sql).to_arrow_table()
     con.close()
     return out
 
 
+def spark_rows(df) -> pa.Table:
+    return df.toArrow()
+
+
 def _norm(value):
     if value is None:
         return ("null",)
+    if isinstance(value, bool):
+        return ("bool", value)
     if isinstance(value, float):
         if math.isnan(value):
             return ("nan",)
         return ("num", float(f"{value:.10g}"))
-    if isinstance(value, pd.Timestamp):
+    if isinstance(value, int):
+        return ("num", float(value)) if abs(value) < 2 ** 53 else ("int", value)
+    if isinstance(value, dt.datetime):
         if value.tzinfo is None:
-            value = value.tz_localize("UTC")
-        return ("ts", value.value // 1000)
+            value = value.replace(tzinfo=dt.timezone.utc)
+        delta = value - _EPOCH
+        return ("ts", delta.days * 86400 * 10 ** 6 + delta.seconds * 10 ** 6 + delta.microseconds)
+    if isinstance(value, dt.date):
+        return ("date", value.isoformat())
     if isinstance(value, (bytes, bytearray, memoryview)):
         return ("bytes", bytes(value))
-    if isinstance(value, bool):
-        return ("bool", value)
-    if isinstance(value, int):
-        return ("num", float(value)) if abs(value) < 2 ** 53 else ("int", value)
-    if hasattr(value, "item"):
-        return _norm(value.item())
+    if hasattr(value, "is_integer"):
+        return _norm(float(value))
     return ("str", str(value))
 
 
-def normalised(frame: pd.DataFrame) -> list:
-    rows = []
-    for rec in frame.astype(object).itertuples(index=False, name=None):
-        row = []
-        for v in rec:
-            if v is pd.NaT or v is pd.NA:
-                v = None
-            elif isinstance(v, float) and math.isnan(v):
-                v = float("nan")
-            row.append(_norm(v))
-        rows.append(tuple(row))
+def normalised(table: pa.Table) -> list:
+    cols = [table.column(i).to_pylist() for i in range(table.num_columns)]
+    rows = [tuple(_norm(c[r]) for c in cols) for r in range(table.num_rows)]
     return sorted(rows, key=repr)
 
 
-def differences(spark_frame: pd.DataFrame, sql_frame: pd.DataFrame, limit: int = 5) -> list:
+def differences(spark_table: pa.Table, sql_table: pa.Table, limit: int = 5) -> list:
     """Rows in one result and not the other (up to ``limit`` of each), empty when equal."""
-    a, b = normalised(spark_frame), normalised(sql_frame)
+    a, b = normalised(spark_table), normalised(sql_table)
     if a == b:
         return []
-    from collections import Counter
     ca, cb = Counter(a), Counter(b)
     only_a = list((ca - cb).elements())[:limit]
     only_b = list((cb - ca).elements())[:limit]
