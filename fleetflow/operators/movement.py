@@ -1,14 +1,9 @@
 """Movement analytics over valid readings: event time, distance, speed, stops, sessions."""
 
-import sys
-
-import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetflow.functions.geo import EARTH_RADIUS_KM, haversine_km, on_earth
+from fleetflow.functions.geo import haversine_km, on_earth
 from fleetflow.functions.timeparse import event_time, timestamp_format
 from fleetflow.operators.sequence import with_previous
 from fleetflow.schema import arrival_key
@@ -107,97 +102,16 @@ def device_sessions(valid: DataFrame, gap_minutes: float = 30.0, bucket: str = "
             .agg(F.max("_end").alias("session_end"), F.sum("readings").cast("long").alias("readings")))
 
 
-def _stop_scan(batches, radius_km: float, min_dwell_us: int, earth_km: float):
-    """Scan rows sorted by device and order; emit one row per stop.
-
-    State is the current run (anchor and last reading), carried across Arrow
-    batches, so memory does not grow with a device's history.
-    """
-    run = None
-    out_cols = ["deviceid", "start_us", "end_us", "latitude", "longitude", "readings"]
-
-    def stop_row(r):
-        if r is not None and r["last_us"] - r["start_us"] >= min_dwell_us:
-            return [r["dev"], r["start_us"], r["last_us"], r["lat"], r["lon"], r["n"]]
-        return None
-
-    def dist(lat0, lon0, lat, lon):
-        p0, p = np.radians(lat0), np.radians(lat)
-        a = (np.sin((p - p0) / 2) ** 2
-             + np.cos(p0) * np.cos(p) * np.sin(np.radians(lon - lon0) / 2) ** 2)
-        return 2 * earth_km * np.arcsin(np.sqrt(np.minimum(a, 1.0)))
-
-    for pdf in batches:
-        rows = []
-        dev = pdf["deviceid"].to_numpy()
-        lat = pdf["latitude"].to_numpy(dtype=float)
-        lon = pdf["longitude"].to_numpy(dtype=float)
-        t = pdf["t_us"].to_numpy(dtype=np.int64)
-        n = len(pdf)
-        i = 0
-        while i < n:
-            if run is None or run["dev"] != dev[i]:
-                row = stop_row(run)
-                if row:
-                    rows.append(row)
-                run = {"dev": int(dev[i]), "lat": lat[i], "lon": lon[i], "start_us": int(t[i]),
-                       "last_us": int(t[i]), "n": 1}
-                i += 1
-                continue
-            end = int(np.searchsorted(dev, dev[i], side="right"))
-            step = 8
-            while i < end:
-                j = min(end, i + step)
-                far = np.nonzero(dist(run["lat"], run["lon"], lat[i:j], lon[i:j]) > radius_km)[0]
-                if len(far) == 0:
-                    run["n"] += j - i
-                    run["last_us"] = int(t[j - 1])
-                    i = j
-                    step *= 2
-                    continue
-                k = i + int(far[0])
-                if k > i:
-                    run["n"] += k - i
-                    run["last_us"] = int(t[k - 1])
-                row = stop_row(run)
-                if row:
-                    rows.append(row)
-                run = {"dev": int(dev[k]), "lat": lat[k], "lon": lon[k], "start_us": int(t[k]),
-                       "last_us": int(t[k]), "n": 1}
-                i = k + 1
-                step = 8
-        if rows:
-            yield pd.DataFrame(rows, columns=out_cols)
-    row = stop_row(run)
-    if row:
-        yield pd.DataFrame([row], columns=out_cols)
-
-
 def stop_points(valid: DataFrame, radius_km: float = 0.1, min_dwell_minutes: float = 10.0,
-                partitions: int = None) -> DataFrame:
+                rows_per_bucket: int = 1000000) -> DataFrame:
     """Runs of readings within ``radius_km`` of an anchor lasting at least ``min_dwell``.
 
-    The anchor rule is sequential, so each device's readings are hash-partitioned
-    by device, sorted, and scanned once in a streaming pass with constant state.
+    The anchor rule is sequential; :mod:`fleetflow.operators.stops` scans each
+    device in buckets of about ``rows_per_bucket`` readings and stitches the
+    buckets exactly, so a device with a large share of the data is not one task.
     """
-    spark = valid.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ordered = (valid.select("deviceid", "latitude", "longitude",
-                            F.unix_micros("event_time").alias("t_us"), *ARRIVAL_ORDER)
-               .repartition(n, "deviceid")
-               .sortWithinPartitions("deviceid", "t_us", *ARRIVAL_ORDER)
-               .select("deviceid", "latitude", "longitude", "t_us"))
-    schema = ("deviceid int, start_us long, end_us long, latitude double, longitude double, "
-              "readings long")
-    dwell = int(min_dwell_minutes * 60 * 1000000)
-    # Ship the scan with the task by value, so executors need no installed copy
-    # of this package.
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    stops = ordered.mapInPandas(
-        lambda it: _stop_scan(it, radius_km, dwell, EARTH_RADIUS_KM), schema)
-    return stops.select("deviceid", F.timestamp_micros("start_us").alias("start_time"),
-                        F.timestamp_micros("end_us").alias("end_time"),
-                        "latitude", "longitude", "readings")
+    from fleetflow.operators.stops import stop_points as bucketed_stop_points
+    return bucketed_stop_points(valid, radius_km, min_dwell_minutes, rows_per_bucket)
 
 
 def home_location(valid: DataFrame, scale: float = 100.0) -> DataFrame:
