@@ -19,9 +19,9 @@ per-device walk over one summary row per bucket stitches the buckets together:
   anchors are rescanned with the first pass; any other is requested by the walk
   and rescanned in a further round, until no device needs one.
 
-Scans stream Arrow batches through ``mapInPandas`` with constant state, and the
-per-round inputs are written tables under the session's work folder, so lineage
-stays short.
+Each group is scanned whole by ``applyInPandas`` (its size is bounded by the
+bucket size), and the per-round inputs are written tables under the session's
+work folder, so lineage stays short.
 """
 
 import os
@@ -143,44 +143,6 @@ class _GroupScan:
         return self.rows
 
 
-def _scan(batches, radius, dwell, earth_km):
-    """Scan rows sorted by (deviceid, bucket, a_lat, a_lon, event order)."""
-    cols = ["deviceid", "bucket", "a_lat", "a_lon", "kind", "lat", "lon", "start_us",
-            "last_us", "n", "flag", "d1"]
-    group = None
-    for pdf in batches:
-        out = []
-        dev = pdf["deviceid"].to_numpy()
-        bucket = pdf["bucket"].to_numpy()
-        alat = pdf["a_lat"].to_numpy(dtype=float)
-        alon = pdf["a_lon"].to_numpy(dtype=float)
-        lat = pdf["latitude"].to_numpy(dtype=float)
-        lon = pdf["longitude"].to_numpy(dtype=float)
-        t = pdf["t_us"].to_numpy(dtype=np.int64)
-        n = len(pdf)
-        if n == 0:
-            continue
-        # Start of every run of equal group keys within the batch.
-        same = np.ones(n, dtype=bool)
-        same[0] = False
-        same[1:] = ((dev[1:] == dev[:-1]) & (bucket[1:] == bucket[:-1])
-                    & ((alat[1:] == alat[:-1]) | (np.isnan(alat[1:]) & np.isnan(alat[:-1])))
-                    & ((alon[1:] == alon[:-1]) | (np.isnan(alon[1:]) & np.isnan(alon[:-1]))))
-        starts = list(np.nonzero(~same)[0]) + [n]
-        for s, e in zip(starts[:-1], starts[1:]):
-            a = None if np.isnan(alat[s]) else (float(alat[s]), float(alon[s]))
-            key = (int(dev[s]), int(bucket[s]), a[0] if a else None, a[1] if a else None)
-            if group is None or group.key != key:
-                if group is not None:
-                    out.extend(group.finish())
-                group = _GroupScan(key, a)
-            group.feed(lat[s:e], lon[s:e], t[s:e], radius, dwell, earth_km)
-        if out:
-            yield pd.DataFrame(out, columns=cols)
-    if group is not None:
-        yield pd.DataFrame(group.finish(), columns=cols)
-
-
 def _walk(pdf, radius, dwell, earth_km):
     """Stitch one device's buckets in order; emit its stops, or the rescans it needs.
 
@@ -289,12 +251,28 @@ def _walk(pdf, radius, dwell, earth_km):
                                         "start_us", "last_us", "n"])
 
 
+def _scan_group(pdf, radius, dwell, earth_km):
+    """Scan one whole (device, bucket, entering anchor) group in event order."""
+    pdf = pdf.sort_values(["t_us", *ARRIVAL_ORDER], kind="mergesort")
+    first = pdf.iloc[0]
+    a = None if pd.isna(first["a_lat"]) else (float(first["a_lat"]), float(first["a_lon"]))
+    key = (int(first["deviceid"]), int(first["bucket"]), a[0] if a else None, a[1] if a else None)
+    group = _GroupScan(key, a)
+    group.feed(pdf["latitude"].to_numpy(dtype=float), pdf["longitude"].to_numpy(dtype=float),
+               pdf["t_us"].to_numpy(dtype=np.int64), radius, dwell, earth_km)
+    return pd.DataFrame(group.finish(), columns=["deviceid", "bucket", "a_lat", "a_lon", "kind",
+                                                 "lat", "lon", "start_us", "last_us", "n",
+                                                 "flag", "d1"])
+
+
 def _scan_groups(points: DataFrame, radius, dwell, earth_km, partitions) -> DataFrame:
-    ordered = (points.repartition(partitions, "deviceid", "bucket")
-               .sortWithinPartitions("deviceid", "bucket", "a_lat", "a_lon", "t_us",
-                                     *ARRIVAL_ORDER)
-               .select("deviceid", "bucket", "a_lat", "a_lon", "latitude", "longitude", "t_us"))
-    return ordered.mapInPandas(lambda it: _scan(it, radius, dwell, earth_km), SCAN_SCHEMA)
+    """Scan every group. Grouping hands each task whole groups whatever the plan
+    around it (adaptive execution may split large partitions of a join, never a
+    group); a group holds at most one bucket, about ``rows_per_bucket`` readings."""
+    cols = ["deviceid", "bucket", "a_lat", "a_lon", "latitude", "longitude", "t_us", *ARRIVAL_ORDER]
+    return (points.select(*cols)
+            .groupBy("deviceid", "bucket", "a_lat", "a_lon")
+            .applyInPandas(lambda pdf: _scan_group(pdf, radius, dwell, earth_km), SCAN_SCHEMA))
 
 
 def stop_points(valid: DataFrame, radius_km: float = 0.1, min_dwell_minutes: float = 10.0,
