@@ -5,7 +5,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetflow.llm import contamination, linechunks, maintext, mixture, simhash, tokenfile, topk, toxicity
+from fleetflow.llm import (contamination, linechunks, maintext, mixture, personal, simhash, suffixes, tokenfile, topk,
+                           toxicity)
 from fleetflow.llm.tables import table
 from fleetflow.session import new_work_dir
 
@@ -63,3 +64,14 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_line_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents without the runs of lines that stand in an earlier place too."""
     return linechunks.without_repeated_chunks(table(spark, data_dir, "documents"))
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """E-mail addresses, IP addresses, card and phone numbers in all documents."""
+    docs = table(spark, data_dir, "documents")
+    return personal.find(docs, personal.fit(docs))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What stays of each document without the 100-byte strings that also start earlier."""
+    return suffixes.without_repeats(table(spark, data_dir, "documents")).drop("kept")
