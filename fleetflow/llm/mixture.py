@@ -89,15 +89,14 @@ def mixture(rows: DataFrame, block_words: int = 64, shard_blocks: int = 1 << 14,
     passes = F.floor(F.col("target") / F.col("words"))
     rest = F.least(blocks, F.round((F.col("target") - passes * F.col("words")) / block_words).cast("long"))
     quota = per_source.select("number", blocks.alias("blocks"), (passes * blocks + rest).alias("slots")).where("slots > 0")
-    shards = quota.agg(F.greatest(F.lit(1), F.ceil(F.sum("slots") / shard_blocks)).alias("shards"))
+    shards = max(1, -(-(quota.agg(F.sum("slots")).first()[0] or 0) // shard_blocks))
     turn = F.floor(F.col("j") / F.col("blocks"))
     step = F.expr(f"cast({STRIDE} as decimal(19,0)) * cast(j % blocks as decimal(18,0))") + F.pmod(
         F.xxhash64("number", turn, F.lit(seed)), F.col("blocks"))
-    slots = (quota.crossJoin(F.broadcast(shards))
-             .select("number", "blocks", "shards", counted(F.lit(0), F.col("slots"), "range")).repartition("number", "range")
-             .select("number", "blocks", "shards", F.explode(F.sequence("range.from", "range.to")).alias("j"))
+    slots = (quota.select("number", "blocks", counted(F.lit(0), F.col("slots"), "range")).repartition("number", "range")
+             .select("number", "blocks", F.explode(F.sequence("range.from", "range.to")).alias("j"))
              .select("number", turn.alias("pass"), (step % F.col("blocks")).cast("long").alias("block"),
-                     F.pmod(F.xxhash64("number", "j", F.lit(seed + 1)), F.col("shards")).alias("shard"),
+                     F.pmod(F.xxhash64("number", "j", F.lit(seed + 1)), F.lit(shards)).alias("shard"),
                      F.xxhash64("number", "j", F.lit(seed + 2)).alias("slot")))
     first_block, last_block = F.floor(F.col("start") / block_words), F.floor((F.col("start") + F.col("size") - 1) / block_words)
     begin = F.greatest(F.col("start"), F.col("block") * block_words)

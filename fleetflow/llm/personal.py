@@ -117,8 +117,9 @@ def fit(docs: DataFrame, max_documents: int = 20_000) -> BoostedTrees:
             yield pa.RecordBatch.from_arrays(
                 [pa.array([list(map(float, x)) for x in rows], pa.list_(pa.float64())), pa.array(labels, pa.int32())], ["x", "y"])
 
-    sample = (docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).where("text rlike '[0-9@]'")
-              .select("text", F.xxhash64("doc_id").alias("h")).orderBy("h").limit(max_documents).select("text"))
+    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).where("text rlike '[0-9@]'")
+    chosen = texts.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_documents).distinct()
+    sample = texts.join(F.broadcast(chosen), "doc_id").select("text")
     found = (sample.mapInArrow(examples, "x array<double>, y int").groupBy("x", "y").count()
              .orderBy(F.xxhash64("x"), "y").limit(50_000).collect())
     if not found:

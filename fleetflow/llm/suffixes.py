@@ -5,6 +5,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,7 +14,7 @@ from fleetflow.llm.tables import saved
 #: Bytes of the pieces whose hashes choose a string's anchor; a power of two.
 PIECE = 64
 #: Bytes of text that a task looks at together, and suffixes that it sorts into one run.
-BUFFER, RUN = 1 << 23, 1 << 19
+BUFFER, RUN = 1 << 17, 1 << 19
 #: Leading bytes of a suffix that decide which task merges it.
 LEADING = 6
 PLACES = "doc_id long, first int, last int"
@@ -64,23 +65,57 @@ def stretches(texts: list[bytes], length: int) -> tuple[np.ndarray, ...]:
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(table * powers)])
     back = np.cumprod(np.full(len(data), _inverse(_BASE), np.uint64))
     whole = (sums[at[end] + length] - sums[at[new]]) * back[at[new]] + (end - new).astype(np.uint64) * np.uint64(_MIX)
-    return hashes[own[new]].view(np.int64), whole.view(np.int64), text[new], begin[new], begin[end]
+    return (hashes[own[new]].view(np.int64), whole.view(np.int64), text[new], begin[new], begin[end])
 
 
-def buffered(batches, size: int = BUFFER) -> Iterator[list[tuple]]:
-    """Rows (doc_id, text as bytes, ...) of Arrow batches, in groups of up to ``size`` bytes or one row."""
+def buffered(rows: Iterator[tuple], size: int = BUFFER) -> Iterator[list[tuple]]:
+    """Rows (doc_id, text as bytes, ...) in groups of up to ``size`` bytes, or one row."""
     held, total = [], 0
-    for batch in batches:
-        for row in zip(*(x.to_pylist() for x in batch.columns)):
-            if held and total + len(row[1]) > size:
-                yield held
-                held, total = [], 0
-            held.append(row)
-            total += len(row[1])
+    for row in rows:
+        if held and total + len(row[1]) > size:
+            yield held
+            held, total = [], 0
+        held.append(row)
+        total += len(row[1])
     if held:
         yield held
 
 
+def unpacked(batches) -> Iterator[tuple]:
+    """Rows (doc_id, text, ...) of Arrow batches whose texts are compressed."""
+    reader = zstandard.ZstdDecompressor()
+    for batch in batches:
+        for doc_id, data, *rest in zip(*(x.to_pylist() for x in batch.columns)):
+            yield doc_id, reader.decompress(data), *rest
+
+
+def packed(texts: DataFrame) -> DataFrame:
+    """(doc_id, data) with the bytes compressed, so that joins move less."""
+    def run(batches):
+        writer = zstandard.ZstdCompressor(level=3)
+        for batch in batches:
+            data = [writer.compress(x) for x in batch.column(1).to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(data, pa.binary())], ["doc_id", "data"])
+
+    return texts.mapInArrow(run, "doc_id long, data binary")
+
+
+def repeated_anchors(batches) -> Iterator[pa.RecordBatch]:
+    """Of rows sorted by their first column, those whose value there is not unique."""
+    held = None
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        rows = batch if held is None else pa.concat_batches([held[0], batch])
+        key = rows.column(0).to_numpy()
+        same = key[1:] == key[:-1]
+        again = np.concatenate([[held is not None and held[1]], same]) | np.concatenate([same, [False]])
+        yield rows.slice(0, len(key) - 1).filter(pa.array(again[:-1]))
+        held = rows.slice(len(key) - 1), bool(again[-1])
+    if held is not None and held[1]:
+        yield held[0]
+
+
 def sorted_out(batches) -> Iterator[pa.RecordBatch]:
     """Of stretches sorted by (anchor, stretch, doc_id, first): repeats of an equal stretch, and stretches left to compare.
 
@@ -112,35 +147,36 @@ def sorted_out(batches) -> Iterator[pa.RecordBatch]:
         last = (anchor[k], whole[k], doc[k], first[k], end[k], given)
 
 
-def runs(groups: Iterator[list[tuple]], length: int, parts: int) -> Iterator[tuple]:
+def runs(texts: Iterator[tuple], length: int, parts: int) -> Iterator[tuple]:
     """Sorted runs of suffixes, cut to ``length`` bytes, as rows (part, shared, rest, doc_id, first).
 
-    ``groups`` have rows (doc_id, text, stretches). Within a run and part, each
-    suffix is front-coded: ``shared`` bytes are those of the suffix before, and ``rest``
-    holds the others of all suffixes. Repeats within the run come out as (None, doc_id, first) arrays.
+    ``texts`` are rows (doc_id, text, places), where places are the stretches to compare. Within a run and part, each suffix is front-coded: ``shared`` counts the bytes
+    that it shares with the suffix before, and ``rest`` holds the others of all suffixes. Rows without ``rest``
+    are repeats found within a run.
     """
-    for group in groups:
-        doc, first, suffixes = [], [], []
-        for doc_id, text, places in sorted(group, key=lambda x: x[0]):
-            for start in sorted({i for s in places for i in range(s["first"], s["last"] + 1)}):
-                doc.append(doc_id)
-                first.append(start)
-                suffixes.append(text[start:start + length])
-            if len(suffixes) >= RUN:
-                yield from run(doc, first, suffixes, length, parts)
-                doc, first, suffixes = [], [], []
-        if suffixes:
+    doc, first, suffixes = [], [], []
+    for doc_id, data, places in texts:
+        for place in places:
+            starts = range(place["first"], place["last"] + 1)
+            doc += [doc_id] * len(starts)
+            first += starts
+            suffixes += [data[i:i + length] for i in starts]
+        if len(suffixes) >= RUN:
             yield from run(doc, first, suffixes, length, parts)
+            doc, first, suffixes = [], [], []
+    if suffixes:
+        yield from run(doc, first, suffixes, length, parts)
 
 
 def run(doc: list[int], first: list[int], suffixes: list[bytes], length: int, parts: int) -> Iterator[tuple]:
-    order = np.array(sorted(range(len(suffixes)), key=suffixes.__getitem__))
-    doc, first = np.array(doc, np.int64)[order], np.array(first, np.int32)[order]
+    doc, first = np.array(doc, np.int64), np.array(first, np.int32)
+    order = np.array(sorted(np.lexsort((first, doc)).tolist(), key=suffixes.__getitem__))
+    doc, first = doc[order], first[order]
     data = np.frombuffer(b"".join(suffixes[i] for i in order), np.uint8).reshape(-1, length)
     same = np.concatenate([[False], (data[1:] == data[:-1]).all(1)])
     heads = np.flatnonzero(~same)[np.cumsum(~same) - 1]
     again = same & ((doc != doc[heads]) | (first != first[heads]))
-    yield None, None, None, doc[again], first[again]
+    yield int(doc[0]) % parts, None, None, doc[again], first[again]
     data, doc, first = data[~same], doc[~same], first[~same]
     lead = np.zeros(len(data), np.uint64)
     for i in range(LEADING):
@@ -251,26 +287,31 @@ def repeats(docs: DataFrame, length: int = 100) -> DataFrame:
     them. A suffix that shares all its bytes with the one before it is a repeat.
     """
     def anchored(batches):
-        for group in buffered(batches):
-            ids = np.array([x[0] for x in group], np.int64)
+        def slices():
+            """Long texts in slices that together hold every string once."""
+            for batch in batches:
+                for doc_id, data in zip(*(x.to_pylist() for x in batch.columns)):
+                    for at in range(0, max(1, len(data) - length + 1), BUFFER):
+                        yield doc_id, data[at:at + BUFFER + length - 1], at
+
+        for group in buffered(slices()):
+            ids, offsets = np.array([x[0] for x in group], np.int64), np.array([x[2] for x in group], np.int64)
             anchor, whole, text, first, last = stretches([x[1] for x in group], length)
-            for i in range(0, len(anchor), 100_000):
-                own = slice(i, i + 100_000)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(anchor[own]), pa.array(whole[own]), pa.array(ids[text[own]]),
-                     pa.array(first[own].astype(np.int32)), pa.array(last[own].astype(np.int32))],
-                    ["anchor", "whole", "doc_id", "first", "last"])
-
-    found = saved(docs.mapInArrow(anchored, f"anchor long, whole long, {PLACES}").repartition("anchor")
-                  .sortWithinPartitions("anchor", "whole", "doc_id", "first")
+            first, last = ((x + offsets[text]).astype(np.int32) for x in (first, last))
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (anchor, whole, ids[text], first, last)],
+                                             ["anchor", "whole", "doc_id", "first", "last"])
+
+    stretch = f"anchor long, whole long, {PLACES}"
+    found = saved(docs.mapInArrow(anchored, stretch).repartition("anchor").sortWithinPartitions("anchor")
+                  .mapInArrow(repeated_anchors, stretch).sortWithinPartitions("anchor", "whole", "doc_id", "first")
                   .mapInArrow(sorted_out, f"{PLACES}, repeat boolean"), "suffix-stretches")
-    open_ = found.where("not repeat").groupBy("doc_id").agg(F.collect_list(F.struct("first", "last")).alias("places"))
+    places = found.where("not repeat").groupBy("doc_id").agg(F.collect_list(F.struct("first", "last")).alias("places"))
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     coded = "part int, shared binary, rest binary, docs array<long>, firsts array<int>"
     names = ["part", "shared", "rest", "docs", "firsts"]
 
     def coded_runs(batches):
-        for part, shared, rest, ids, firsts in runs(buffered(batches), length, parts):
+        for part, shared, rest, ids, firsts in runs(unpacked(batches), length, parts):
             yield pa.RecordBatch.from_arrays(
                 [pa.array([part], pa.int32()), pa.array([None if shared is None else shared.tobytes()], pa.binary()),
                  pa.array([None if rest is None else rest.tobytes()], pa.binary()),
@@ -280,6 +321,9 @@ def repeats(docs: DataFrame, length: int = 100) -> DataFrame:
         waiting: dict[int, list[Run]] = {}
         for batch in batches:
             for part, shared, rest, ids, firsts in zip(*(x.to_pylist() for x in batch.columns)):
+                if rest is None:
+                    yield ranges(np.array(ids, np.int64), np.array(firsts, np.int32))
+                    continue
                 codes = shared if length < 256 else np.frombuffer(shared, np.int32).tolist()
                 waiting.setdefault(part, []).append(Run(0, codes, rest, ids, firsts, length))
         for sources in waiting.values():
@@ -290,14 +334,20 @@ def repeats(docs: DataFrame, length: int = 100) -> DataFrame:
                 elif place != head:
                     ids.append(place[0])
                     firsts.append(place[1])
-            yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(firsts, pa.int32()), pa.array(firsts, pa.int32())],
-                                             ["doc_id", "first", "last"])
+            yield ranges(np.array(ids, np.int64), np.array(firsts, np.int32))
+
+    across = (packed(docs).join(places, "doc_id").select("doc_id", "data", "places").mapInArrow(coded_runs, coded)
+              .repartition("part").mapInArrow(merged, PLACES))
+    return found.where("repeat").select("doc_id", "first", "last").union(across)
+
 
-    sorted_runs = saved(docs.join(open_, "doc_id").select("doc_id", "data", "places").mapInArrow(coded_runs, coded), "suffix-runs")
-    within = sorted_runs.where("part is null").select(F.explode(F.arrays_zip("docs", "firsts")).alias("x")).select(
-        F.col("x.docs").alias("doc_id"), F.col("x.firsts").alias("first"), F.col("x.firsts").alias("last"))
-    across = sorted_runs.where("part is not null").repartition("part").mapInArrow(merged, PLACES)
-    return found.where("repeat").select("doc_id", "first", "last").union(within).union(across)
+def ranges(docs: np.ndarray, firsts: np.ndarray) -> pa.RecordBatch:
+    """Single places as ranges (doc_id, first, last)."""
+    order = np.lexsort((firsts, docs))
+    docs, firsts = docs[order], firsts[order]
+    new = np.flatnonzero(np.concatenate([np.ones(min(1, len(docs)), bool), (docs[1:] != docs[:-1]) | (firsts[1:] != firsts[:-1] + 1)]))
+    ends = np.append(new[1:], len(docs))[:len(new)] - 1
+    return pa.RecordBatch.from_arrays([pa.array(docs[new]), pa.array(firsts[new]), pa.array(firsts[ends])], ["doc_id", "first", "last"])
 
 
 def without_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
@@ -313,21 +363,27 @@ def without_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
         F.collect_list(F.struct("first", "last")).alias("places"))
 
     def cut(batches):
+        reader = zstandard.ZstdDecompressor()
         for batch in batches:
-            out = []
-            for doc_id, data, places in zip(*(x.to_pylist() for x in batch.columns)):
-                change = np.zeros(len(data) + 1, np.int32)
-                for place in places or ():
-                    if place["last"] + length <= len(data):
-                        change[place["first"]] += 1
-                        change[place["last"] + length] -= 1
-                gone = np.cumsum(change[:-1]) > 0
-                kept = np.frombuffer(data, np.uint8)[~gone].tobytes()
-                spans = int(np.count_nonzero(np.diff(np.concatenate([[0], gone.view(np.int8)])) == 1))
-                out.append((doc_id, len(data), int(gone.sum()), spans, hashlib.sha256(kept).hexdigest(), kept))
+            out, places = [], batch.column(2)
+            first, last = (x.to_numpy(zero_copy_only=False) for x in (places.values.field(0), places.values.field(1)))
+            ends = places.offsets.to_numpy()
+            for k, (doc_id, data) in enumerate(zip(batch.column(0).to_pylist(), batch.column(1).to_pylist())):
+                data = np.frombuffer(reader.decompress(data), np.uint8)
+                kept, spans = data, 0
+                if ends[k + 1] > ends[k]:
+                    own = slice(ends[k], ends[k + 1])
+                    inside = last[own] + length <= len(data)
+                    change = np.bincount(first[own][inside], minlength=len(data) + 1).astype(np.int32)
+                    change -= np.bincount(last[own][inside] + length, minlength=len(data) + 1).astype(np.int32)
+                    gone = np.cumsum(change[:-1]) > 0
+                    kept = data[~gone]
+                    spans = int(np.count_nonzero(gone[1:] & ~gone[:-1])) + int(gone[:1].sum())
+                kept = kept.tobytes()
+                out.append((doc_id, len(data), len(data) - len(kept), spans, hashlib.sha256(kept).hexdigest(), kept))
             kinds = [pa.int64()] * 4 + [pa.string(), pa.binary()]
             yield pa.RecordBatch.from_arrays([pa.array(x, k) for x, k in zip(zip(*out) if out else [[]] * 6, kinds)],
                                              ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"])
 
-    return texts.join(covered, "doc_id", "left").select("doc_id", "data", "places").mapInArrow(
+    return packed(texts).join(covered, "doc_id", "left").select("doc_id", "data", "places").mapInArrow(
         cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary")
