@@ -97,7 +97,9 @@ def mixture(rows: DataFrame, block_words: int = 64, shard_blocks: int = 1 << 14,
              .select("number", "blocks", F.explode(F.sequence("range.from", "range.to")).alias("j"))
              .select("number", turn.alias("pass"), (step % F.col("blocks")).cast("long").alias("block"),
                      F.pmod(F.xxhash64("number", "j", F.lit(seed + 1)), F.lit(shards)).alias("shard"),
-                     F.xxhash64("number", "j", F.lit(seed + 2)).alias("slot")))
+                     F.xxhash64("number", "j", F.lit(seed + 2)).alias("slot"))
+             # Dealt anew, so that adaptive execution plans the join by what the slots take and not by the few rows they come from.
+             .repartition("number", "block"))
     first_block, last_block = F.floor(F.col("start") / block_words), F.floor((F.col("start") + F.col("size") - 1) / block_words)
     begin = F.greatest(F.col("start"), F.col("block") * block_words)
     end = F.least(F.col("start") + F.col("size"), (F.col("block") + 1) * block_words)
