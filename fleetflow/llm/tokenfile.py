@@ -1,7 +1,9 @@
 """Writing documents as token ids to ORC files, and reading them back."""
 
 import re
+import sys
 import zlib
+from types import ModuleType
 
 import numpy as np
 import pyarrow as pa
@@ -31,20 +33,34 @@ class Encoder(dict):
     single space stands between two other characters.
     """
 
-    def __init__(self, path: str, most: int = 1_000_000):
+    def __init__(self, path: str, most: int = 600_000):
         from tokenizers import Tokenizer
 
         super().__init__()
         self.tokenizer, self.most, self.letters = Tokenizer.from_file(path), most, byte_letters()
+        #: What was remembered before this dict last filled up; words still in use move back from there.
+        self.older: dict[str, bytes] = {}
         self.tails: dict[str, bytes] = {}
 
+    @classmethod
+    def of_worker(cls, path: str) -> "Encoder":
+        """This worker process's encoder for a tokenizer file; later tasks know the words of earlier ones."""
+        kept = sys.modules.setdefault("token_encoders", ModuleType("token_encoders")).__dict__
+        if path not in kept:
+            kept[path] = cls(path)
+        return kept[path]
+
     def plain(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<i4").tobytes()
 
     def __missing__(self, word: str) -> bytes:
         if not word or word[0].isspace() or word[-1].isspace():
             raise KeyError(word)
-        if len(self) + len(self.tails) >= self.most:
+        if word in self.older:
+            ids = self[word] = self.older.pop(word)
+            return ids
+        if len(self) >= self.most:
+            self.older = dict(self)
             self.clear()
             self.tails.clear()
         head = LETTERS.match(word)
@@ -88,7 +104,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int = 2) ->
     Besides the ids, each row keeps their number and how many the file holds before it.
     """
     def encoded(batches):
-        encoder, before = Encoder(tokenizer), 0
+        encoder, before = Encoder.of_worker(tokenizer), 0
         for batch in batches:
             ids = [np.append(encoder.encode(x), np.int32(end_id)) for x in batch.column(1).to_pylist()]
             sizes = np.array([len(x) for x in ids], np.int64)
@@ -125,7 +141,8 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
     files = rows.groupBy("file").agg(F.sum("n_tokens").alias("held"))
     earlier = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
     offsets = files.select("file", F.coalesce(F.sum("held").over(earlier), F.lit(0)).alias("offset"))
-    return rows.join(offsets, "file").select(
+    # One row for each task that wrote: small beside any of the files.
+    return rows.join(F.broadcast(offsets), "file").select(
         "doc_id", (F.col("offset") + F.col("before")).alias("start"), F.col("n_tokens").cast("long"), "ids")
 
 
