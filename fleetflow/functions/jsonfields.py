@@ -44,11 +44,25 @@ def scalar_text(value: Column) -> Column:
     return F.when(is_scalar, F.variant_get(value, "$", "string"))
 
 
+def literal_text(value: Column, fragment: Column, name: str) -> Column:
+    """Like :func:`scalar_text`, but a number keeps the digits it has in the fragment (``1.50``, ``1e3``).
+
+    A fragment ends at its first closing brace, so the last place where the key
+    stands before a number holds the value that counts.
+    """
+    written = F.regexp_extract(fragment, rf'(?s)^.*(?<!\\)"{name}"\s*:\s*(-?[0-9][0-9.eE+-]*)', 1)
+    is_number = F.schema_of_variant(value) != "STRING"
+    text = scalar_text(value)
+    return F.when(text.isNotNull() & is_number & (written != ""), written).otherwise(text)
+
+
 def int32_value(text: Column) -> Column:
     """A decimal number truncated toward zero; null when non-numeric or beyond 32 bits."""
-    return text.try_cast("decimal(38,18)").try_cast("int")
+    whole = F.regexp_replace(text, r"(?<=[0-9])\.[0-9]*\s*$", "")
+    return whole.try_cast("decimal(38,18)").try_cast("int")
 
 
 def double_value(text: Column) -> Column:
-    """A number or numeric string as a double; null otherwise."""
-    return text.try_cast("double")
+    """A number or a string holding a decimal number as a double; null otherwise."""
+    decimal = text.rlike(r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$")
+    return F.when(decimal, text.try_cast("double"))

@@ -23,6 +23,27 @@ def gateway_devices(readings_with_key: DataFrame) -> DataFrame:
                  F.countDistinct("part", "msg_offset").alias("messages")))
 
 
+def coverage_gaps(readings_with_key: DataFrame, hub: DataFrame, min_share: float = 0.5,
+                  min_hours: int = 24) -> DataFrame:
+    """Hours in which a gateway that usually relays readings sent none with a readable device.
+
+    A gateway usually relays if it did so in ``min_share`` of the hours between its first and
+    last, and in ``min_hours`` at least. Hours run up to the newest hour of the hub, which may be incomplete.
+    """
+    hour = F.date_trunc("hour", "arrived_at")
+    active = readings_with_key.where("fields_read >= 2").select("partition_key", hour.alias("hour_start")).distinct()
+    seconds = F.unix_seconds(F.max("hour_start")) - F.unix_seconds(F.min("hour_start"))
+    usual = (active.groupBy("partition_key")
+             .agg(F.min("hour_start").alias("first"), F.count(F.lit(1)).alias("hours"), (seconds / 3600 + 1).alias("span"))
+             .where((F.col("hours") >= min_hours) & (F.col("hours") >= min_share * F.col("span"))))
+    # One row: the newest hour.
+    newest = hub.agg(F.max(hour).alias("newest"))
+    hours = (usual.join(F.broadcast(newest), F.col("first") < F.col("newest"))
+             .select("partition_key", F.explode(F.sequence("first", "newest", F.expr("interval 1 hour"))).alias("hour_start"), "newest")
+             .where("hour_start < newest").drop("newest"))
+    return hours.join(active, ["partition_key", "hour_start"], "left_anti")
+
+
 def new_devices(readings: DataFrame, table: DataFrame) -> DataFrame:
     """Devices with a readable id in the hub but no row in the stored table."""
     seen = (readings.where(F.col("fields_read") >= 2).groupBy("deviceid")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from fleetflow.functions.geo import haversine_km, on_earth
 from fleetflow.functions.timeparse import event_time, timestamp_format
-from fleetflow.operators.sequence import with_previous
+from fleetflow.operators.sequence import RANGE, ranged, with_previous
 from fleetflow.schema import arrival_key
 
 #: Order of a device's valid readings: event time, then arrival key.
@@ -39,13 +39,9 @@ def valid_readings(readings: DataFrame) -> DataFrame:
                     "latitude", "longitude"))
 
 
-def _event_bucket(interval: str):
-    return F.date_trunc(interval, F.col("event_time"))
-
-
-def steps(valid: DataFrame, bucket: str = "hour") -> DataFrame:
+def steps(valid: DataFrame) -> DataFrame:
     """Each valid reading with its predecessor in the device's event-time order."""
-    prev = with_previous(valid, "deviceid", EVENT_ORDER, _event_bucket(bucket),
+    prev = with_previous(ranged(valid, "deviceid", EVENT_ORDER), "deviceid", EVENT_ORDER, F.col(RANGE),
                          ["event_time", "latitude", "longitude"])
     return prev.withColumn(
         "distance_km",
@@ -53,16 +49,29 @@ def steps(valid: DataFrame, bucket: str = "hour") -> DataFrame:
                                                F.col("latitude"), F.col("longitude"))))
 
 
-def distance_travelled(valid: DataFrame, bucket: str = "hour") -> DataFrame:
+def distance_travelled(valid: DataFrame) -> DataFrame:
     """Per device: number of valid readings and the summed great-circle distance."""
-    return (steps(valid, bucket).groupBy("deviceid")
+    return (steps(valid).groupBy("deviceid")
+            .agg(F.count(F.lit(1)).alias("readings"),
+                 F.coalesce(F.sum("distance_km"), F.lit(0.0)).alias("distance_km")))
+
+
+def daily_distance(valid: DataFrame) -> DataFrame:
+    """Per device and UTC day of event time: valid readings and distance; a step counts on the day it ends."""
+    return (steps(valid).groupBy("deviceid", F.to_date("event_time").alias("day"))
             .agg(F.count(F.lit(1)).alias("readings"),
                  F.coalesce(F.sum("distance_km"), F.lit(0.0)).alias("distance_km")))
 
 
-def position_jumps(valid: DataFrame, max_kmh: float = 1000.0, bucket: str = "hour") -> DataFrame:
+def stop_dwell(stops: DataFrame) -> DataFrame:
+    """Per device: number of stops and the seconds spent in them."""
+    seconds = (F.unix_micros("end_time") - F.unix_micros("start_time")) / F.lit(1e6)
+    return stops.groupBy("deviceid").agg(F.count(F.lit(1)).alias("stops"), F.sum(seconds).alias("dwell_seconds"))
+
+
+def position_jumps(valid: DataFrame, max_kmh: float = 1000.0) -> DataFrame:
     """Readings whose speed from the previous valid reading exceeds ``max_kmh``."""
-    s = steps(valid, bucket).where(F.col("has_prev"))
+    s = steps(valid).where(F.col("has_prev"))
     elapsed = (F.unix_micros(F.col("event_time")) - F.unix_micros(F.col("prev_event_time"))) / 1e6
     s = s.select("deviceid", "part", "msg_offset", "pos", "distance_km",
                  elapsed.cast("double").alias("elapsed_seconds"))
@@ -72,7 +81,7 @@ def position_jumps(valid: DataFrame, max_kmh: float = 1000.0, bucket: str = "hou
             .where(F.col("speed_kmh") > max_kmh))
 
 
-def device_sessions(valid: DataFrame, gap_minutes: float = 30.0, bucket: str = "hour") -> DataFrame:
+def device_sessions(valid: DataFrame, gap_minutes: float = 30.0) -> DataFrame:
     """Activity sessions per device: a new one starts after an arrival gap over ``gap``.
 
     Starts are found with a bucketed previous-row scan; readings before the first
@@ -81,22 +90,20 @@ def device_sessions(valid: DataFrame, gap_minutes: float = 30.0, bucket: str = "
     """
     from pyspark.sql import Window
     gap_us = int(gap_minutes * 60 * 1000000)
-    prev = with_previous(valid, "deviceid", ARRIVAL_ORDER,
-                         F.date_trunc(bucket, F.col("arrived_at")), ["arrived_at"])
+    prev = with_previous(ranged(valid, "deviceid", ARRIVAL_ORDER), "deviceid", ARRIVAL_ORDER, F.col(RANGE), ["arrived_at"])
     starts = prev.withColumn(
         "_start", ~F.col("has_prev")
         | ((F.unix_micros("arrived_at") - F.unix_micros("prev_arrived_at")) > gap_us))
-    starts = starts.withColumn("_bucket", F.date_trunc(bucket, F.col("arrived_at")))
-    w = (Window.partitionBy("deviceid", "_bucket").orderBy(*ARRIVAL_ORDER)
+    w = (Window.partitionBy("deviceid", RANGE).orderBy(*ARRIVAL_ORDER)
          .rowsBetween(Window.unboundedPreceding, 0))
     runs = starts.withColumn("_run", F.max(F.when(F.col("_start"), F.col("arrived_at"))).over(w))
-    partial = (runs.groupBy("deviceid", "_bucket", "_run")
+    partial = (runs.groupBy("deviceid", RANGE, "_run")
                .agg(F.count(F.lit(1)).alias("readings"), F.max("arrived_at").alias("_end")))
-    last_start = partial.groupBy("deviceid", "_bucket").agg(F.max("_run").alias("_last"))
-    wb = Window.partitionBy("deviceid").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    carry = last_start.select("deviceid", "_bucket",
+    last_start = partial.groupBy("deviceid", RANGE).agg(F.max("_run").alias("_last"))
+    wb = Window.partitionBy("deviceid").orderBy(RANGE).rowsBetween(Window.unboundedPreceding, -1)
+    carry = last_start.select("deviceid", RANGE,
                               F.max("_last").over(wb).alias("_carry"))
-    resolved = (partial.join(carry, ["deviceid", "_bucket"], "left")
+    resolved = (partial.join(carry, ["deviceid", RANGE], "left")
                 .withColumn("session_start", F.coalesce("_run", "_carry")))
     return (resolved.groupBy("deviceid", "session_start")
             .agg(F.max("_end").alias("session_end"), F.sum("readings").cast("long").alias("readings")))

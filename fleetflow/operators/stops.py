@@ -34,7 +34,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetflow.functions.geo import EARTH_RADIUS_KM
-from fleetflow.session import new_work_dir
+from fleetflow.operators.sequence import RANGE, ranged
+from fleetflow.session import new_work_dir, saved
 
 ARRIVAL_ORDER = ["arrived_at", "part", "msg_offset", "pos"]
 
@@ -281,9 +282,9 @@ def stop_points(valid: DataFrame, radius_km: float = 0.1, min_dwell_minutes: flo
     """Stops of every device: deviceid, start_time, end_time, anchor latitude and
     longitude, readings.
 
-    Each device's event-time span is cut into ``ceil(readings / rows_per_bucket)``
-    equal buckets, so a quiet device is one group and a device holding a large
-    share of the data is spread over many tasks of about that many readings.
+    All readings, sorted by device and event time, are cut into even ranges of at most
+    about ``rows_per_bucket`` readings. A group is one device's part of a range, so no
+    group is larger, however a device's readings lie in time, and most devices are one group.
     """
     spark = valid.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -294,20 +295,10 @@ def stop_points(valid: DataFrame, radius_km: float = 0.1, min_dwell_minutes: flo
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
     work = new_work_dir(spark, "stop-points")
 
-    base_path = os.path.join(work, "readings")
-    (valid.select("deviceid", "latitude", "longitude",
-                  F.unix_micros("event_time").alias("t_us"), *ARRIVAL_ORDER)
-     .write.parquet(base_path))
-    base = spark.read.parquet(base_path)
-    spans = (base.groupBy("deviceid")
-             .agg(F.count(F.lit(1)).alias("_rows"), F.min("t_us").alias("_t0"),
-                  F.max("t_us").alias("_t1"))
-             .select("deviceid", "_t0", (F.col("_t1") - F.col("_t0") + 1).alias("_span"),
-                     F.ceil(F.col("_rows") / F.lit(rows_per_bucket)).cast("long").alias("_k")))
-    points = (base.join(spans, "deviceid")
-              .select("deviceid", "latitude", "longitude", "t_us", *ARRIVAL_ORDER,
-                      F.floor((F.col("t_us") - F.col("_t0")).cast("double") * F.col("_k")
-                              / F.col("_span")).cast("long").alias("bucket")))
+    base = saved(valid.select("deviceid", "latitude", "longitude",
+                              F.unix_micros("event_time").alias("t_us"), *ARRIVAL_ORDER), "stop-readings")
+    ranges = max(n, -(-base.count() // rows_per_bucket))
+    points = ranged(base, "deviceid", ["t_us", *ARRIVAL_ORDER], ranges).withColumnRenamed(RANGE, "bucket")
 
     fresh = points.select("*", F.lit(None).cast("double").alias("a_lat"),
                           F.lit(None).cast("double").alias("a_lon"))

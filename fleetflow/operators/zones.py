@@ -19,8 +19,7 @@ def position_clusters(positions: DataFrame, k: int = 8, seed: int = 7) -> DataFr
                            (F.cos(lat) * F.cos(lon)).alias("x"),
                            (F.cos(lat) * F.sin(lon)).alias("y"), F.sin(lat).alias("z"))
     feats = VectorAssembler(inputCols=["x", "y", "z"], outputCol="features").transform(xyz)
-    n = max(1, min(k, positions.count()))
-    model = KMeans(k=n, seed=seed, featuresCol="features", predictionCol="zone").fit(feats)
+    model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="zone").fit(feats)
     centres = model.clusterCenters()
     rows = [(i, float(c[0]), float(c[1]), float(c[2])) for i, c in enumerate(centres)]
     spark = positions.sparkSession

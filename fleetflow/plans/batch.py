@@ -16,9 +16,9 @@ from fleetflow.operators import activity, latest, movement, quality, shape, word
 from fleetflow.operators.framing import extract_fields as _extract_fields
 from fleetflow.operators.framing import split_objects as _split_objects
 from fleetflow.operators.framing import readings as _readings
-from fleetflow.operators.sequence import with_previous
+from fleetflow.operators.sequence import RANGE, ranged, with_previous
 from fleetflow.plans.tables import Tables
-from fleetflow.session import new_work_dir
+from fleetflow.session import new_work_dir, saved
 from fleetflow.sinks.device_table import DeviceTable
 from fleetflow.sources.hub import envelope
 from fleetflow.sources.topic import decoded_records, invalid_utf8_records as _invalid_utf8
@@ -124,7 +124,7 @@ def device_table_as_of(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF)
     return latest.table_as_of(t.device_data(), t.readings_with_repeats(), as_of)
 
 
-def device_change_feed(spark: SparkSession, data_dir: str, bucket: str = "hour") -> DataFrame:
+def device_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per reading that changes a device's stored values, in arrival order."""
     t = Tables(spark, data_dir)
     stored = t.device_data().select(
@@ -142,7 +142,7 @@ def device_change_feed(spark: SparkSession, data_dir: str, bucket: str = "hour")
                  .drop("_dev", "_floor"))
     items = stored.unionByName(effective)
     order = ["_has_key", "arrived_at", "part", "msg_offset", "pos"]
-    prev = with_previous(items, "deviceid", order, F.date_trunc(bucket, F.col("arrived_at")),
+    prev = with_previous(ranged(items, "deviceid", order), "deviceid", order, F.col(RANGE),
                          ["timestamp", "latitude", "longitude"], prefix="old_")
     same = (F.col("timestamp").eqNullSafe(F.col("old_timestamp"))
             & F.col("latitude").eqNullSafe(F.col("old_latitude"))
@@ -240,7 +240,7 @@ def out_of_range_positions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def message_size_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.message_size_profile(Tables(spark, data_dir).hub_messages())
+    return quality.message_size_profile(Tables(spark, data_dir).hub())
 
 
 def hub_duplicate_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -248,7 +248,7 @@ def hub_duplicate_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def resent_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.resent_payloads(Tables(spark, data_dir).hub_messages())
+    return quality.resent_payloads(Tables(spark, data_dir).hub())
 
 
 def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -258,7 +258,7 @@ def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def relay_reconciliation(spark: SparkSession, data_dir: str, group: str = "relay-main") -> DataFrame:
     t = Tables(spark, data_dir)
-    return quality.relay_reconciliation(t.hub_messages(), t.topic_records(), t.consumer_offsets(), group)
+    return quality.relay_reconciliation(t.hub(), t.topic_records(), t.consumer_offsets(), group)
 
 
 def timestamp_format_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -275,11 +275,19 @@ def device_activity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.device_activity(Tables(spark, data_dir).readings())
 
 
+def gateway_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings of gateway messages, each once, with the gateway's key."""
+    keyed = Tables(spark, data_dir).hub().where(F.col("partition_key").startswith("gw-"))
+    return _readings(keyed.select("part", "msg_offset", "arrived_at", "payload", "partition_key")).distinct()
+
+
 def gateway_devices(spark: SparkSession, data_dir: str) -> DataFrame:
-    events = Tables(spark, data_dir).hub_events()
-    keyed = events.where(F.col("partition_key").startswith("gw-"))
-    r = _readings(keyed.select("part", "msg_offset", "arrived_at", "payload", "partition_key"))
-    return activity.gateway_devices(r)
+    return activity.gateway_devices(gateway_readings(spark, data_dir))
+
+
+def gateway_coverage_gaps(spark: SparkSession, data_dir: str, min_share: float = 0.5, min_hours: int = 24) -> DataFrame:
+    """Hours without a reading from a gateway that usually relays some."""
+    return activity.coverage_gaps(gateway_readings(spark, data_dir), Tables(spark, data_dir).hub(), min_share, min_hours)
 
 
 def new_devices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -299,18 +307,6 @@ def approx_distinct_devices_hourly(spark: SparkSession, data_dir: str) -> DataFr
     return activity.distinct_devices_hourly(Tables(spark, data_dir).readings_with_repeats())
 
 
-def hourly_message_volume_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Messages, readings and full readings per (part, arrival hour), in one batch pass."""
-    from fleetflow.operators.framing import default_on_error as _default
-    from fleetflow.operators.framing import split_pieces
-    msgs = Tables(spark, data_dir).hub_messages()
-    frags = (msgs.select("part", "msg_offset", "arrived_at",
-                         F.posexplode_outer(split_pieces(F.col("payload"))).alias("pos", "piece"))
-             .select("part", "msg_offset", "arrived_at", F.col("pos").cast("int").alias("pos"),
-                     F.when(F.col("pos").isNotNull(), F.concat("piece", F.lit("}"))).alias("fragment")))
-    return activity.hourly_volume(_default(_extract_fields(frags)))
-
-
 # Movement -------------------------------------------------------------------
 
 def valid_readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -325,6 +321,16 @@ def device_distance_travelled(spark: SparkSession, data_dir: str) -> DataFrame:
     return movement.distance_travelled(_valid(spark, data_dir))
 
 
+def device_daily_distance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distance each device covered per UTC day, for mileage reports."""
+    return movement.daily_distance(_valid(spark, data_dir))
+
+
+def stop_dwell_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stops and time spent in them per device, for depot and idle-time reports."""
+    return movement.stop_dwell(device_stop_points(spark, data_dir))
+
+
 def position_jumps(spark: SparkSession, data_dir: str, max_kmh: float = 1000.0) -> DataFrame:
     return movement.position_jumps(_valid(spark, data_dir), max_kmh)
 
@@ -370,7 +376,7 @@ def dedup_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 def position_clusters_kmeans(spark: SparkSession, data_dir: str, k: int = 8, seed: int = 7) -> DataFrame:
     from fleetflow.operators.zones import position_clusters
     v = movement.valid_readings(Tables(spark, data_dir).readings_with_repeats())
-    return position_clusters(movement.latest_by_event_time(v), k, seed)
+    return position_clusters(saved(movement.latest_by_event_time(v), "device-positions"), k, seed)
 
 
 # Word count -----------------------------------------------------------------

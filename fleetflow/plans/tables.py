@@ -10,19 +10,6 @@ from fleetflow.sources.hub import distinct_events, envelope, read_hub
 from fleetflow.sources.topic import read_topic, topic_messages
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin an input scanned in fewer tasks than the cluster has cores.
-
-    Large inputs come in many files or row groups and pass through unchanged;
-    a small input in one row group would otherwise parse on a single core.
-    """
-    spark = df.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 class Tables:
     """The tables of one data folder, by name."""
 
@@ -35,7 +22,7 @@ class Tables:
 
     def hub(self) -> DataFrame:
         """The hub capture as stored (repeats included)."""
-        return spread(read_hub(self.spark, self.path("hub_messages")))
+        return read_hub(self.spark, self.path("hub_messages"))
 
     def hub_events(self) -> DataFrame:
         """Each captured event once, all columns."""
@@ -46,7 +33,7 @@ class Tables:
         return envelope(self.hub_events())
 
     def topic_records(self) -> DataFrame:
-        return spread(read_topic(self.spark, self.path("topic_records")))
+        return read_topic(self.spark, self.path("topic_records"))
 
     def topic_messages(self) -> DataFrame:
         return topic_messages(self.topic_records())
@@ -58,10 +45,10 @@ class Tables:
         return self.spark.read.schema(CONSUMER_OFFSETS_SCHEMA).parquet(self.path("consumer_offsets"))
 
     def sentences(self) -> DataFrame:
-        return spread(self.spark.read.schema(SENTENCE_SCHEMA).parquet(self.path("sentences")))
+        return self.spark.read.schema(SENTENCE_SCHEMA).parquet(self.path("sentences"))
 
     def documents(self) -> DataFrame:
-        return spread(self.spark.read.parquet(self.path("documents")).select("doc_id", "text"))
+        return self.spark.read.parquet(self.path("documents")).select("doc_id", "text")
 
     def readings(self, keep_fragment: bool = False) -> DataFrame:
         """Readings of every distinct hub event (the input of counting reports).

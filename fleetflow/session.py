@@ -4,7 +4,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 #: Settings every job relies on: UTC session time, adaptive execution with
 #: skew handling, and no web UI.
@@ -51,6 +51,13 @@ def work_root(spark: SparkSession) -> str:
     return root
 
 
+def saved(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once under the work root and read back, so that its steps run once."""
+    path = new_work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the work root for one run of one job."""
     path = os.path.join(work_root(spark), f"{name}-{uuid.uuid4().hex[:12]}")
