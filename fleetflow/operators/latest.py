@@ -26,6 +26,13 @@ def latest_per_device(readings: DataFrame, order: Column = None) -> DataFrame:
             .select("deviceid", "w.timestamp", "w.latitude", "w.longitude"))
 
 
+def latest_writes(readings: DataFrame) -> DataFrame:
+    """Each device's last-arrived reading with its arrival key."""
+    return (readings.groupBy("deviceid")
+            .agg(F.max_by(F.struct(*VALUE_COLUMNS, *KEY_COLUMNS), arrival_key()).alias("w"))
+            .select("deviceid", "w.*"))
+
+
 def _rank(stored: bool) -> Column:
     """Candidate order: a stored row without arrival time ranks below every reading."""
     has_key = F.col("arrived_at").isNotNull() if stored else F.lit(True)

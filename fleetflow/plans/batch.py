@@ -8,6 +8,7 @@ read back.
 
 import datetime as dt
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +21,8 @@ from fleetflow.operators.sequence import RANGE, ranged, with_previous
 from fleetflow.plans.tables import Tables
 from fleetflow.session import new_work_dir, saved
 from fleetflow.sinks.device_table import DeviceTable
+from fleetflow.sinks.outputs import EVENT_KEY, read_batches, write_batch
+from fleetflow.sinks.snapshots import Snapshots
 from fleetflow.sources.hub import envelope
 from fleetflow.sources.topic import decoded_records, invalid_utf8_records as _invalid_utf8
 
@@ -70,12 +73,20 @@ def device_cells_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return shape.table_cells(Tables(spark, data_dir).device_data())
 
 
-def reading_audit_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    return shape.reading_audit(Tables(spark, data_dir).readings())
+def reading_audit_log(spark: SparkSession, data_dir: str, out_dir: str = None) -> DataFrame:
+    """Append one line per reading to the audit output; lines it already holds are not added again."""
+    return _audited(shape.reading_audit(Tables(spark, data_dir).readings()), out_dir, EVENT_KEY)
 
 
-def raw_message_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    return shape.raw_audit(Tables(spark, data_dir).hub_messages())
+def raw_message_audit(spark: SparkSession, data_dir: str, out_dir: str = None) -> DataFrame:
+    """Append the two log lines of each raw message to the audit output, once."""
+    return _audited(shape.raw_audit(Tables(spark, data_dir).hub_messages()), out_dir, ("part", "msg_offset", "source"))
+
+
+def _audited(lines: DataFrame, out_dir: str, key: tuple) -> DataFrame:
+    out = out_dir or new_work_dir(lines.sparkSession, "audit")
+    write_batch(lines, out, uuid.uuid4().hex, 0, key)
+    return read_batches(lines.sparkSession, out, lines.schema)
 
 
 def decode_payload(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,7 +96,7 @@ def decode_payload(spark: SparkSession, data_dir: str) -> DataFrame:
 def invalid_utf8_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Topic records whose value is not UTF-8, written to their own quarantine output."""
     out = os.path.join(new_work_dir(spark, "invalid-utf8"), "quarantine")
-    _invalid_utf8(Tables(spark, data_dir).topic_records()).write.mode("overwrite").parquet(out)
+    _invalid_utf8(Tables(spark, data_dir).topic_records()).write.parquet(out)
     return spark.read.parquet(out)
 
 
@@ -166,37 +177,42 @@ def clustered_device_write(spark: SparkSession, data_dir: str, n: int = 4) -> Da
     out = os.path.join(new_work_dir(spark, "clustered"), "readings")
     (Tables(spark, data_dir).readings()
      .repartition(n, "deviceid").sortWithinPartitions("deviceid", "arrived_at", "part", "msg_offset", "pos")
-     .write.mode("overwrite").parquet(out))
+     .write.parquet(out))
     return spark.read.parquet(out)
 
 
-def replay_topic_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild the device table from the whole retained topic, from the earliest offset,
-    as a new table version with no prior rows."""
-    r = _readings(Tables(spark, data_dir).topic_messages())
-    table = DeviceTable(spark, new_work_dir(spark, "replayed-table"))
-    table.merge(r)
+def replay_topic_rebuild(spark: SparkSession, data_dir: str, table_dir: str = None) -> DataFrame:
+    """Rebuild the device table from the whole retained topic, from the earliest offset.
+
+    The result is a new version of the table in ``table_dir`` and keeps no rows of earlier ones.
+    """
+    table = DeviceTable(spark, table_dir or new_work_dir(spark, "replayed-table"))
+    table.rebuild(_readings(Tables(spark, data_dir).topic_messages()))
     return (table.read().select(F.col("deviceid").cast("int").alias("deviceid"),
                                 "timestamp", "latitude", "longitude"))
 
 
+def topic_latest_per_device(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each device's last-arrived reading over the topic alone, to compare with the hub-fed table."""
+    return latest.latest_writes(_readings(Tables(spark, data_dir).topic_messages()))
+
+
 def reading_backfill(spark: SparkSession, data_dir: str, out_dir: str = None) -> DataFrame:
     """Parse the whole capture into a readings table partitioned by arrival date,
-    with a quarantine of partial reads. A rerun into the same folder replaces it."""
+    with a quarantine of partial reads. A rerun into the same folder writes new
+    versions of both, which replace the earlier ones for readers.
+
+    Days are written by as many tasks as their size asks for.
+    """
     root = out_dir or new_work_dir(spark, "backfill")
-    r = Tables(spark, data_dir).readings(keep_fragment=True).persist()
-    try:
-        rows = r.drop("fragment").withColumn("arrival_date", F.to_date("arrived_at"))
-        (rows.repartition("arrival_date").write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic")
-         .partitionBy("arrival_date").parquet(os.path.join(root, "readings")))
-        (quality.quarantine(r).write.mode("overwrite")
-         .parquet(os.path.join(root, "quarantine")))
-    finally:
-        r.unpersist()
-    back = spark.read.parquet(os.path.join(root, "readings"))
-    return back.select("part", "msg_offset", "arrived_at", "pos", "timestamp", "deviceid",
-                       "latitude", "longitude", "fields_read", "arrival_date")
+    t = Tables(spark, data_dir)
+    rows = t.readings().withColumn("arrival_date", F.to_date("arrived_at"))
+    bad = quality.quarantine(t.readings(keep_fragment=True))
+    table = Snapshots(spark, os.path.join(root, "readings"), rows.schema)
+    table.write(rows.hint("rebalance", "arrival_date"), ["arrival_date"])
+    Snapshots(spark, os.path.join(root, "quarantine"), bad.schema).write(bad)
+    return table.read().select("part", "msg_offset", "arrived_at", "pos", "timestamp", "deviceid",
+                               "latitude", "longitude", "fields_read", "arrival_date")
 
 
 def hub_capture_compaction(spark: SparkSession, data_dir: str, out_dir: str = None) -> DataFrame:
@@ -204,7 +220,7 @@ def hub_capture_compaction(spark: SparkSession, data_dir: str, out_dir: str = No
     out = out_dir or os.path.join(new_work_dir(spark, "compacted"), "hub_messages")
     (Tables(spark, data_dir).hub_events()
      .repartitionByRange("part", "msg_offset").sortWithinPartitions("part", "msg_offset")
-     .write.mode("overwrite").parquet(out))
+     .write.parquet(out))
     return spark.read.parquet(out)
 
 
@@ -231,7 +247,7 @@ def quarantine_bad_fragments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fragments not read in full, written as their own output; readings are unchanged."""
     out = os.path.join(new_work_dir(spark, "quarantine"), "fragments")
     quality.quarantine(Tables(spark, data_dir).readings(keep_fragment=True)) \
-        .write.mode("overwrite").parquet(out)
+        .write.parquet(out)
     return spark.read.parquet(out)
 
 

@@ -35,7 +35,7 @@ def resume(spark: SparkSession, messages: DataFrame, offsets: DataFrame, root: s
             .drop("_start"))
     run = len([n for n in files.list_children(spark, root) if n.startswith("run=")])
     out = os.path.join(root, f"run={run:06d}")
-    todo.write.mode("overwrite").parquet(out)
+    todo.write.parquet(out)
     done = spark.read.parquet(out)
     commits = (done.groupBy("part").agg((F.max("msg_offset") + 1).alias("committed_offset"))
                .select(F.lit(group).alias("consumer_group"), F.lit(source).alias("source"), "part",

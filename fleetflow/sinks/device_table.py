@@ -1,69 +1,26 @@
-"""The device table as versioned parquet snapshots.
+"""The device table: one row per device, kept as versions (see :mod:`fleetflow.sinks.snapshots`).
 
-Plain parquet has no MERGE and a job must not overwrite the files it reads, so
-each merge writes a complete new snapshot ``v=<n>`` next to the old ones. A
-snapshot becomes visible only when its job commit has written ``_SUCCESS``;
-readers take the newest committed one, so a failed write is never seen and
-older versions stay readable. Where the catalog supports ``MERGE INTO`` (for
-example a lakehouse table), :func:`merge_sql` gives the equivalent statement.
+Where the catalog supports ``MERGE INTO`` (for example a lakehouse table),
+:func:`merge_sql` gives the equivalent statement.
 """
 
-import os
-from typing import List, Optional
-
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetflow.operators.latest import merge_device_table
 from fleetflow.schema import DEVICE_TABLE_SCHEMA
-from fleetflow.sinks import files
+from fleetflow.sinks.snapshots import Snapshots
 
 
-class DeviceTable:
+class DeviceTable(Snapshots):
     """A folder of table versions; one row per device in each."""
 
-    def __init__(self, spark: SparkSession, root: str, partitions: Optional[int] = None):
-        self.spark = spark
-        self.root = root
-        self.partitions = partitions
-
-    def _path(self, version: int) -> str:
-        return os.path.join(self.root, f"v={version:08d}")
-
-    def versions(self) -> List[int]:
-        """Committed versions, oldest first."""
-        found = []
-        for name in files.list_children(self.spark, self.root):
-            if name.startswith("v=") and files.exists(self.spark, os.path.join(self.root, name, "_SUCCESS")):
-                found.append(int(name[2:]))
-        return sorted(found)
-
-    def current_version(self) -> Optional[int]:
-        v = self.versions()
-        return v[-1] if v else None
-
-    def read(self, version: Optional[int] = None) -> DataFrame:
-        """The table at ``version`` (default: newest); empty before the first write."""
-        version = self.current_version() if version is None else version
-        if version is None:
-            return self.spark.createDataFrame([], DEVICE_TABLE_SCHEMA)
-        return self.spark.read.schema(DEVICE_TABLE_SCHEMA).parquet(self._path(version))
-
-    def write(self, table: DataFrame) -> int:
-        """Write ``table`` as the next version and return its number."""
-        current = self.current_version()
-        version = 1 if current is None else current + 1
-        out = table.select(*[f.name for f in DEVICE_TABLE_SCHEMA.fields])
-        if self.partitions:
-            out = out.repartition(self.partitions, "deviceid")
-        out.write.mode("overwrite").parquet(self._path(version))
-        return version
+    def __init__(self, spark: SparkSession, root: str):
+        super().__init__(spark, root, DEVICE_TABLE_SCHEMA)
 
     def initialize(self, stored: DataFrame) -> int:
         """Seed the table with rows stored before this run, unless it already has versions."""
         current = self.current_version()
-        if current is not None:
-            return current
-        return self.write(stored)
+        return self.write(stored.select(*DEVICE_TABLE_SCHEMA.fieldNames())) if current is None else current
 
     def merge(self, readings: DataFrame) -> int:
         """Merge readings into the newest version and write the result as a new version.
@@ -72,6 +29,10 @@ class DeviceTable:
         """
         return self.write(merge_device_table(self.read(), readings))
 
+    def rebuild(self, readings: DataFrame) -> int:
+        """Write a version from ``readings`` alone; rows of earlier versions are not kept."""
+        return self.write(merge_device_table(self.spark.createDataFrame([], self.schema), readings))
+
 
 def merge_sql(table: str, updates_view: str) -> str:
     """``MERGE INTO`` for catalogs that support it: the same last-arrival rule."""

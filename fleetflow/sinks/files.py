@@ -25,6 +25,12 @@ def list_children(spark: SparkSession, path: str) -> List[str]:
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(p))
 
 
+def matching(spark: SparkSession, pattern: str) -> List[str]:
+    """Paths that match a glob pattern."""
+    fs, p, _ = _fs(spark, pattern)
+    return sorted(str(s.getPath().toString()) for s in fs.globStatus(p) or [])
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small marker file, replacing it if present."""
     fs, p, _ = _fs(spark, path)

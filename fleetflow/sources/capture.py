@@ -25,6 +25,6 @@ def write_segments(events: DataFrame, path: str, max_events: int) -> str:
     (events.select(*HUB_SCHEMA.fieldNames())
      .repartitionByRange("part", "msg_offset")
      .sortWithinPartitions("part", "msg_offset")
-     .write.mode("overwrite").option("maxRecordsPerFile", str(max_events))
+     .write.option("maxRecordsPerFile", str(max_events))
      .parquet(path))
     return path

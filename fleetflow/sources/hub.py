@@ -15,16 +15,17 @@ from fleetflow.schema import ENVELOPE_COLUMNS, HUB_SCHEMA
 from fleetflow.sinks import files
 
 
-def stream_files(spark: SparkSession, path: str, schema, max_files_per_trigger: Optional[int] = None,
-                 ) -> DataFrame:
+#: Files that a micro-batch reads at most, unless the caller says otherwise.
+MAX_FILES = 200
+
+
+def stream_files(spark: SparkSession, path: str, schema, max_files_per_trigger: Optional[int] = None) -> DataFrame:
     """A parquet file stream over a folder, or over a single file given by its path.
 
     A file stream watches a folder; a single file is read as its folder filtered
     to that file name. Schemas are always declared, never inferred.
     """
-    reader = spark.readStream.schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", str(max_files_per_trigger or MAX_FILES))
     if files.is_file(spark, path):
         folder, name = path.rstrip("/").rsplit("/", 1)
         return reader.option("pathGlobFilter", name).parquet(folder)
@@ -47,17 +48,13 @@ def read_hub_stream(spark: SparkSession, path: str, max_files_per_trigger: Optio
     return stream_files(spark, path, HUB_SCHEMA, max_files_per_trigger)
 
 
-def read_hub_kafka(spark: SparkSession, options: dict, max_events: Optional[int] = None,
-                   ) -> DataFrame:
+def read_hub_kafka(spark: SparkSession, options: dict, max_events: int = 1_000_000) -> DataFrame:
     """The live hub through its Kafka-compatible endpoint, as a stream of envelopes.
 
     Connection options (servers, topic, credentials) come from the caller and are
     never stored. ``max_events`` maps to ``maxOffsetsPerTrigger``.
     """
-    reader = spark.readStream.format("kafka").options(**options)
-    if max_events:
-        reader = reader.option("maxOffsetsPerTrigger", str(max_events))
-    raw = reader.load()
+    raw = spark.readStream.format("kafka").options(**options).option("maxOffsetsPerTrigger", str(max_events)).load()
     return raw.select(
         F.col("partition").cast("int").alias("part"),
         F.col("offset").alias("msg_offset"),

@@ -31,14 +31,35 @@ def read_topic_stream(spark: SparkSession, path: str,
 
 
 def read_topic_kafka(spark: SparkSession, options: dict, topic: str = TOPIC,
-                     starting_offsets: str = "earliest") -> DataFrame:
-    """Subscribe to the live topic; records come in the same layout as the files."""
+                     starting_offsets: str = "earliest", max_events: int = 1_000_000) -> DataFrame:
+    """Subscribe to the live topic; records come in the same layout as the files, with their headers.
+
+    ``max_events`` bounds the records of a micro-batch.
+    """
     raw = (spark.readStream.format("kafka").options(**options)
+           .option("includeHeaders", "true").option("maxOffsetsPerTrigger", str(max_events))
            .option("subscribe", topic).option("startingOffsets", starting_offsets).load())
     return raw.select(
         F.col("topic"), F.col("partition").alias("topic_part"), F.col("offset").alias("topic_offset"),
         F.col("timestamp").alias("record_time"), F.col("timestampType").alias("time_type"),
-        F.col("key").alias("record_key"), F.col("value").alias("record_value"))
+        F.col("key").alias("record_key"), F.col("value").alias("record_value"), "headers")
+
+
+def envelope_headers() -> Column:
+    """Record headers that carry the hub event's place and arrival time (in microseconds)."""
+    values = {"part": F.col("part"), "msg_offset": F.col("msg_offset"), "arrived_at": F.unix_micros("arrived_at")}
+    return F.array(*[F.struct(F.lit(k).alias("key"), v.cast("string").cast("binary").alias("value"))
+                     for k, v in values.items()])
+
+
+def relayed_messages(records: DataFrame) -> DataFrame:
+    """Relayed records as envelopes of the hub events they copy, restored from their headers."""
+    def header(name: str) -> Column:
+        return F.get(F.filter("headers", lambda h: h["key"] == name), F.lit(0))["value"].cast("string")
+
+    return records.select(header("part").cast("int").alias("part"), header("msg_offset").cast("long").alias("msg_offset"),
+                          F.timestamp_micros(header("arrived_at").cast("long")).alias("arrived_at"),
+                          decode_utf8(F.col("record_value")).alias("payload"))
 
 
 def topic_messages(records: DataFrame, topic: str = TOPIC) -> DataFrame:

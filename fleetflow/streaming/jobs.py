@@ -3,15 +3,14 @@
 Every job takes a checkpoint folder (its saved progress) and a trigger. With
 ``trigger=None`` it drains what is available and stops (``availableNow``), which
 is how backfills and tests run; with ``trigger="10 seconds"`` it runs
-continuously. Outputs are written per micro-batch in overwrite mode under a
-batch-numbered folder, or as a new table version, so a retried batch never adds
-a second copy.
+continuously. Outputs are written per micro-batch (see :mod:`fleetflow.sinks.outputs`)
+or as a new table version, so a retried or replayed batch never adds a second copy.
 """
 
 import os
 from typing import Optional
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -20,14 +19,16 @@ from fleetflow.operators.activity import hourly_volume
 from fleetflow.operators.framing import default_on_error, extract_fields, readings, split_pieces
 from fleetflow.operators.latest import KEY_COLUMNS, VALUE_COLUMNS
 from fleetflow.operators.words import split_words
-from fleetflow.schema import RELAY_ACKS, SENTENCE_SCHEMA, TOPIC, arrival_key
+from fleetflow.schema import FIELDS, RELAY_ACKS, SENTENCE_SCHEMA, TOPIC, arrival_key
 from fleetflow.sinks.device_table import DeviceTable
-from fleetflow.sinks.outputs import write_batch
+from fleetflow.sinks.outputs import EVENT_KEY, DashboardFeed, run_id, write_batch, write_changes
 from fleetflow.sources.hub import distinct_events, envelope, read_hub_stream, stream_files
-from fleetflow.sources.topic import decode_utf8, topic_messages
+from fleetflow.sources.topic import decode_utf8, envelope_headers, read_topic_kafka, relayed_messages, topic_messages
 
 #: How often the relay saves hub progress when it runs continuously.
 RELAY_INTERVAL = "10 seconds"
+#: What tells one raw audit line from another.
+RAW_KEY = ("part", "msg_offset", "source")
 
 
 def _start(writer, checkpoint: str, name: str, trigger: Optional[str]):
@@ -39,13 +40,10 @@ def _start(writer, checkpoint: str, name: str, trigger: Optional[str]):
     return query
 
 
-def _changelog(root: str):
-    """A foreachBatch function writing each batch's updated rows under its batch id.
-
-    A retried batch replaces its own folder, so the log holds each batch once.
-    """
+def _changelog(root: str, checkpoint: str):
+    """A foreachBatch function adding each batch's updated rows to a changelog."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch.withColumn("batch_id", F.lit(batch_id).cast("long")), root, batch_id)
+        write_changes(batch, root, run_id(batch.sparkSession, checkpoint), batch_id)
     return write
 
 
@@ -89,12 +87,7 @@ def relay(spark: SparkSession, hub: DataFrame, topic_dir: Optional[str], checkpo
     events = envelope(distinct_events(hub))
     records = events.select("arrived_at", *shape.relay_columns(topic))
     if kafka_options:
-        def header(name: str) -> Column:
-            return F.struct(F.lit(name).alias("key"),
-                            F.col(name).cast("string").cast("binary").alias("value"))
-        out = records.select("key", "value",
-                             F.array(header("part"), header("msg_offset"), header("arrived_at"))
-                             .alias("headers"))
+        out = records.select("key", "value", envelope_headers().alias("headers"))
         writer = (out.writeStream.format("kafka").options(**kafka_options)
                   .option("topic", topic).option("kafka.acks", RELAY_ACKS))
     else:
@@ -121,41 +114,23 @@ class Outputs:
         self.storage = os.path.join(root, "storage")
         self.dashboard = os.path.join(root, "dashboard")
         self.feed = os.path.join(root, "dashboard_feed")
-        self.feed_failures = os.path.join(root, "dashboard_failures")
 
 
-def deliver_dashboard(events: DataFrame, endpoint, batch_id: int, failures_dir: str) -> bool:
-    """Hand dashboard events to a caller-supplied endpoint: a feed folder (path) or a
-    function taking (DataFrame, batch_id). A failure is recorded, never raised."""
-    try:
-        if callable(endpoint):
-            endpoint(events, batch_id)
-        else:
-            write_batch(events, endpoint, batch_id)
-        return True
-    except Exception as err:  # the feed is best effort; the other outputs must go on
-        spark = events.sparkSession
-        spark.createDataFrame([(batch_id, str(err)[:2000])], "batch_id long, error string") \
-            .write.mode("overwrite").parquet(os.path.join(failures_dir, f"batch={batch_id:09d}"))
-        return False
-
-
-def ingest_batch(batch: DataFrame, batch_id: int, outputs: Outputs, table: DeviceTable,
-                 dashboard=None) -> None:
+def ingest_batch(batch: DataFrame, batch_id: int, run: str, outputs: Outputs, table: DeviceTable,
+                 feed: Optional[DashboardFeed] = None) -> None:
     """One micro-batch of the loader: audit raw messages, parse, audit readings, upsert.
 
     The batch and its readings are cached once and feed every output.
     """
     batch = batch.persist()
     try:
-        write_batch(shape.raw_audit(batch), outputs.raw_audit, batch_id)
+        write_batch(shape.raw_audit(batch), outputs.raw_audit, run, batch_id, RAW_KEY)
         parsed = readings(batch).persist()
         try:
-            write_batch(shape.reading_audit(parsed), outputs.reading_audit, batch_id)
+            write_batch(shape.reading_audit(parsed), outputs.reading_audit, run, batch_id, EVENT_KEY)
             table.merge(parsed)
-            if dashboard is not None:
-                deliver_dashboard(shape.dashboard_json(parsed), dashboard, batch_id,
-                                  outputs.feed_failures)
+            if feed is not None:
+                feed.push(shape.dashboard_json(parsed), run, batch_id)
         finally:
             parsed.unpersist()
     finally:
@@ -167,14 +142,25 @@ def ingest(spark: SparkSession, messages: DataFrame, outputs: Outputs, checkpoin
     """The loader stream: messages -> raw audit, readings -> reading audit and table upsert.
 
     ``stored`` seeds the device table when it has no version yet. The dashboard
-    feed is off unless an ``endpoint`` is given.
+    feed is off unless an endpoint is given as ``dashboard``.
     """
     table = DeviceTable(spark, outputs.table)
     if stored is not None:
         table.initialize(stored)
+    feed = None if dashboard is None else DashboardFeed(spark, outputs.feed, dashboard)
     writer = messages.writeStream.foreachBatch(
-        lambda df, bid: ingest_batch(df, bid, outputs, table, dashboard))
-    return _start(writer, checkpoint, "device_ingest", trigger)
+        lambda df, bid: ingest_batch(df, bid, run_id(spark, checkpoint), outputs, table, feed))
+    return _with_retries(feed, lambda: _start(writer, checkpoint, "device_ingest", trigger))
+
+
+def _with_retries(feed: Optional[DashboardFeed], start):
+    """Start a stream, and send again before and after it what the feed could not deliver."""
+    if feed is not None:
+        feed.retry()
+    query = start()
+    if feed is not None and not query.isActive:
+        feed.retry()
+    return query
 
 
 def telemetry_job(spark: SparkSession, hub: DataFrame, stored: DataFrame, root: str,
@@ -182,14 +168,19 @@ def telemetry_job(spark: SparkSession, hub: DataFrame, stored: DataFrame, root:
                   trigger: Optional[str] = None) -> Outputs:
     """The whole job: relay hub events to the topic, then audit, parse and upsert.
 
-    Two streaming queries, each with its own saved progress. With ``trigger``
+    Two streaming queries, each with its own saved progress. With ``kafka_options`` the
+    topic between them is the broker's, otherwise a log folder. With ``trigger``
     set both run continuously; otherwise each drains what is available in turn.
     """
     outputs = Outputs(root)
     topic_dir = os.path.join(root, "topic")
     relay(spark, hub, topic_dir, os.path.join(root, "_relay_progress"), kafka_options,
           trigger=trigger)
-    ingest(spark, relay_log_messages(spark, topic_dir), outputs,
+    if kafka_options:
+        messages = relayed_messages(read_topic_kafka(spark, kafka_options))
+    else:
+        messages = relay_log_messages(spark, topic_dir)
+    ingest(spark, messages, outputs,
            os.path.join(root, "_ingest_progress"), stored, dashboard, trigger)
     return outputs
 
@@ -198,47 +189,45 @@ def fan_out(spark: SparkSession, hub: DataFrame, root: str, checkpoint: str,
             trigger: Optional[str] = None) -> Outputs:
     """One pass per batch feeding raw audit, storage and dashboard outputs.
 
-    The batch is read once and cached for all outputs; each output is written
-    once per batch id, replacing its own files on a retry.
+    The batch is read once and cached for all outputs. Stored readings keep their
+    place in the hub, which tells a replayed reading from a new one.
     """
     outputs = Outputs(root)
 
-    def run(batch, batch_id):
+    def write(batch, batch_id):
+        run = run_id(spark, checkpoint)
         batch = batch.persist()
         try:
-            write_batch(shape.raw_audit(batch), outputs.raw_audit, batch_id)
+            write_batch(shape.raw_audit(batch), outputs.raw_audit, run, batch_id, RAW_KEY)
             parsed = readings(batch).persist()
             try:
-                write_batch(shape.storage_projection(parsed), outputs.storage, batch_id)
-                write_batch(shape.dashboard_json(parsed), outputs.dashboard, batch_id)
+                write_batch(parsed.select(*EVENT_KEY, *FIELDS), outputs.storage, run, batch_id, EVENT_KEY)
+                write_batch(shape.dashboard_json(parsed), outputs.dashboard, run, batch_id, EVENT_KEY)
             finally:
                 parsed.unpersist()
         finally:
             batch.unpersist()
 
     msgs = envelope(distinct_events(hub))
-    _start(msgs.writeStream.foreachBatch(run), checkpoint, "fan_out", trigger)
+    _start(msgs.writeStream.foreachBatch(write), checkpoint, "fan_out", trigger)
     return outputs
 
 
 def dashboard_feed(spark: SparkSession, hub: DataFrame, endpoint, root: str, checkpoint: str,
-                   trigger: Optional[str] = None):
+                   trigger: Optional[str] = None) -> DashboardFeed:
     """Push one ``message`` event per reading to a caller-supplied endpoint (opt-in)."""
-    outputs = Outputs(root)
-    msgs = envelope(distinct_events(hub))
-
-    def run(batch, batch_id):
-        deliver_dashboard(shape.dashboard_json(readings(batch)), endpoint, batch_id,
-                          outputs.feed_failures)
-
-    return _start(msgs.writeStream.foreachBatch(run), checkpoint, "dashboard_feed", trigger)
+    feed = DashboardFeed(spark, Outputs(root).feed, endpoint)
+    stream = envelope(distinct_events(hub)).writeStream.foreachBatch(
+        lambda df, bid: feed.push(shape.dashboard_json(readings(df)), run_id(spark, checkpoint), bid))
+    _with_retries(feed, lambda: _start(stream, checkpoint, "dashboard_feed", trigger))
+    return feed
 
 
 # Streamed keyed results ------------------------------------------------------------
 #
 # Aggregates run in update mode: each batch emits the keys it changed, and the
-# emitted rows go to a changelog. The current result is, per key, the row of
-# the newest batch, which a reader gets with one aggregate over the log.
+# emitted rows go to a changelog. The current result is, per key, the row
+# written last, which a reader gets with one aggregate over the log.
 
 def latest_positions(spark: SparkSession, hub: DataFrame, log_dir: str, checkpoint: str,
                      trigger: Optional[str] = None):
@@ -252,7 +241,7 @@ def latest_positions(spark: SparkSession, hub: DataFrame, log_dir: str, checkpoi
     agg = (r.groupBy("deviceid")
            .agg(F.max_by(F.struct(*VALUE_COLUMNS, *KEY_COLUMNS), arrival_key()).alias("w"))
            .select("deviceid", *[F.col("w." + c).alias(c) for c in VALUE_COLUMNS + KEY_COLUMNS]))
-    writer = agg.writeStream.outputMode("update").foreachBatch(_changelog(log_dir))
+    writer = agg.writeStream.outputMode("update").foreachBatch(_changelog(log_dir, checkpoint))
     return _start(writer, checkpoint, "latest_positions", trigger)
 
 
@@ -277,7 +266,7 @@ def word_count(spark: SparkSession, sentences: DataFrame, log_dir: str, checkpoi
     """Running totals per word over the sentence stream; each batch emits the
     totals of the words it saw. A restart resumes from the saved state."""
     totals = split_words(sentences).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
-    writer = totals.writeStream.outputMode("update").foreachBatch(_changelog(log_dir))
+    writer = totals.writeStream.outputMode("update").foreachBatch(_changelog(log_dir, checkpoint))
     return _start(writer, checkpoint, "word_count", trigger)
 
 
@@ -295,11 +284,12 @@ def hourly_volume_stream(spark: SparkSession, hub: DataFrame, log_dir: str, chec
     """Messages, readings and full readings per (part, arrival hour) as a windowed stream.
 
     Windows are kept as state without a watermark, so no message is dropped as
-    late; each batch emits the windows it changed.
+    late; each batch logs the running counts of the windows it changed.
+    :func:`fleetflow.sinks.outputs.close_hours` gives each window out once it is final.
     """
     msgs = envelope(distinct_events(hub))
     agg = hourly_volume(default_on_error(extract_fields(message_fragments(msgs))))
-    writer = agg.writeStream.outputMode("update").foreachBatch(_changelog(log_dir))
+    writer = agg.writeStream.outputMode("update").foreachBatch(_changelog(log_dir, checkpoint))
     return _start(writer, checkpoint, "hourly_volume", trigger)
 
 

@@ -61,6 +61,11 @@ def fields(spark, fragment):
     ('{"timestamp":"t","deviceid":"n/a"}', (True, "t", None, None, None)),
     ('{"timestamp":"t","deviceId":5}', (True, "t", None, None, None)),
     ('{"timestamp":1700000000000}', (True, "1700000000000", None, None, None)),
+    ('{"timestamp":1.50}', (True, "1.50", None, None, None)),
+    ('{"timestamp":"t","timestamp" : 1e3}', (True, "1e3", None, None, None)),
+    ('{"deviceid":7.9999999999999999999,"latitude":"1.5d","longitude":"0x1p3"}', (True, None, 7, None, None)),
+    ('{"latitude":" -1.5e1 ","longitude":.5}', (False, None, None, None, None)),
+    ('{"latitude":" -1.5e1 ","longitude":"12."}', (True, None, None, -15.0, 12.0)),
     ('{"timestamp":null,"deviceid":3}', (True, None, 3, None, None)),
     ('{"timestamp":true}', (True, None, None, None, None)),
     ('{"timestamp":"a","timestamp":"b"}', (True, "b", None, None, None)),
