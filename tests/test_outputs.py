@@ -90,13 +90,17 @@ def test_a_rebuild_replaces_the_table(spark, tiny_dir):
 
 def test_a_backfill_run_again_keeps_one_copy_and_splits_days(spark, tiny_dir):
     out = new_work_dir(spark, "backfill")
-    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
-    spark.conf.set(size, "4k")
+    # So that the few rows of a test count as large days, written by tasks that had several inputs.
+    small = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {k: spark.conf.get(k, None) for k in small}
+    for k, v in small.items():
+        spark.conf.set(k, v)
     try:
         batch.reading_backfill(spark, tiny_dir, out)
         again = batch.reading_backfill(spark, tiny_dir, out)
     finally:
-        spark.conf.unset(size)
+        for k, v in before.items():
+            spark.conf.set(k, v) if v else spark.conf.unset(k)
     assert rows(again.drop("arrival_date")) == rows(Tables(spark, tiny_dir).readings().select(again.columns[:-1]))
     per_day = again.groupBy("arrival_date").agg(F.countDistinct("_metadata.file_path").alias("n"))
     assert per_day.agg(F.max("n")).first()[0] > 1
