@@ -20,3 +20,10 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     path = new_work_dir(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def pieces(batches, rows: int = 256):
+    """Arrow batches in pieces of up to ``rows`` rows, so that a task holds the Python objects of few texts at a time."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)

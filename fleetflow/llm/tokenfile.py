@@ -10,6 +10,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from fleetflow.llm.tables import pieces as small_batches
+
 STORED = "doc_id long, before long, n_tokens int, ids array<int>"
 #: Latin letters, all of them letters in every version of Unicode.
 LETTERS = re.compile("[A-Za-zÀ-ÖØ-öø-ɏ]+")
@@ -105,7 +107,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int = 2) ->
     """
     def encoded(batches):
         encoder, before = Encoder.of_worker(tokenizer), 0
-        for batch in batches:
+        for batch in small_batches(batches):
             ids = [np.append(encoder.encode(x), np.int32(end_id)) for x in batch.column(1).to_pylist()]
             sizes = np.array([len(x) for x in ids], np.int64)
             ends = np.cumsum(sizes)

@@ -8,7 +8,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetflow.llm.tables import saved
+from fleetflow.llm.tables import pieces, saved
 from fleetflow.llm.words import word_places, words
 
 #: Word beginnings (in bytes) that carry evidence besides whole words, so inflected forms not seen in training are known by their stem.
@@ -27,7 +27,7 @@ def features(word: bytes) -> list[bytes]:
 class Evidence(dict):
     """Evidence of each word met so far; 0 for a word that says nothing."""
 
-    def __init__(self, table: dict[bytes, float], most: int = 1_000_000):
+    def __init__(self, table: dict[bytes, float], most: int = 300_000):
         super().__init__()
         self.table, self.most = table, most
 
@@ -202,7 +202,7 @@ def train(docs: DataFrame, labels: DataFrame, max_documents: int = 20_000) -> Ch
     chosen = saved(chosen, "toxicity-sample")
 
     def sketched(batches):
-        for batch in batches:
+        for batch in pieces(batches):
             marks, found = [], []
             for text in batch.column(1).to_pylist():
                 ws = words(text)
@@ -225,7 +225,7 @@ def train(docs: DataFrame, labels: DataFrame, max_documents: int = 20_000) -> Ch
 
     def tagged(batches):
         known = Evidence(table)
-        for batch in batches:
+        for batch in pieces(batches):
             out = []
             for toxic, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 ws = words(text)
@@ -249,7 +249,7 @@ def score(docs: DataFrame, chain: Chain) -> DataFrame:
     """
     def run(batches):
         known = Evidence(chain.table)
-        for batch in batches:
+        for batch in pieces(batches):
             read = [chain.read(x, known) for x in batch.column(1).to_pylist()]
             scores = np.array([s for s, _ in read])
             spans = [[{"start": s, "end": e} for s, e in x] for _, x in read]
