@@ -10,6 +10,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetflow.llm.tables import pieces
 from fleetflow.llm.words import word_places, words
 
 RESULT = ("doc_id long, n_words long, n_hit long, n_items long, items_sha256 string, contaminated boolean, "
@@ -151,7 +152,7 @@ def match_items(docs: DataFrame, items: DataFrame, window: int = 13, min_share:
 
         def scan(batches, shared=shared):
             automaton = cloudpickle.loads(shared.value)
-            for batch in batches:
+            for batch in pieces(batches):
                 hits, named = [], []
                 for text, hit, before in zip(*(batch.column(i).to_pylist() for i in (1, 2, 3))):
                     inside, own = automaton.match(words(text))
@@ -166,7 +167,7 @@ def match_items(docs: DataFrame, items: DataFrame, window: int = 13, min_share:
         state = state.mapInArrow(scan, schema)
 
     def summed(batches):
-        for batch in batches:
+        for batch in pieces(batches):
             rows = []
             for doc, text, hit, named in zip(*(x.to_pylist() for x in batch.columns)):
                 bits = np.unpackbits(np.frombuffer(hit, np.uint8))
