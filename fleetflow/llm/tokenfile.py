@@ -35,7 +35,7 @@ class Encoder(dict):
     single space stands between two other characters.
     """
 
-    def __init__(self, path: str, most: int = 600_000):
+    def __init__(self, path: str, most: int = 200_000):
         from tokenizers import Tokenizer
 
         super().__init__()
