@@ -23,7 +23,6 @@ from fleetflow.session import new_work_dir, saved
 from fleetflow.sinks.device_table import DeviceTable
 from fleetflow.sinks.outputs import EVENT_KEY, read_batches, write_batch
 from fleetflow.sinks.snapshots import Snapshots
-from fleetflow.sources.hub import envelope
 from fleetflow.sources.topic import decoded_records, invalid_utf8_records as _invalid_utf8
 
 UTC = dt.timezone.utc
