@@ -10,7 +10,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetflow.llm.tables import pieces
+from fleetflow.llm.tables import id_and_text, pieces
 from fleetflow.llm.words import word_places, words
 
 RESULT = ("doc_id long, n_words long, n_hit long, n_items long, items_sha256 string, contaminated boolean, "
@@ -144,8 +144,8 @@ def match_items(docs: DataFrame, items: DataFrame, window: int = 13, min_share:
     through them one after the other without a shuffle.
     """
     spark = docs.sparkSession
-    state = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"),
-                        F.lit(None).cast("binary").alias("hit"), F.lit(None).cast("array<string>").alias("items"))
+    state = id_and_text(docs).select("doc_id", "text", F.lit(None).cast("binary").alias("hit"),
+                                     F.lit(None).cast("array<string>").alias("items"))
     schema = state.schema
     for automaton in automata(items, window, max_automaton_words):
         shared = spark.sparkContext.broadcast(cloudpickle.dumps(automaton))

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetflow.llm.boosting import BoostedTrees
+from fleetflow.llm.tables import id_and_text
 
 KINDS = ("email", "ip", "card", "phone")
 Span = tuple[int, int, int]  # kind (its place in KINDS), start, end
@@ -117,7 +118,7 @@ def fit(docs: DataFrame, max_documents: int = 20_000) -> BoostedTrees:
             yield pa.RecordBatch.from_arrays(
                 [pa.array([list(map(float, x)) for x in rows], pa.list_(pa.float64())), pa.array(labels, pa.int32())], ["x", "y"])
 
-    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).where("text rlike '[0-9@]'")
+    texts = id_and_text(docs).where("text rlike '[0-9@]'")
     chosen = texts.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_documents).distinct()
     sample = texts.join(F.broadcast(chosen), "doc_id").select("text")
     found = (sample.mapInArrow(examples, "x array<double>, y int").groupBy("x", "y").count()
@@ -169,7 +170,7 @@ def find(docs: DataFrame, trees: BoostedTrees) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(x, k) for x, k in zip(zip(*out) if out else [[]] * 7, kinds)],
                                              ["doc_id", *(f"n_{k}" for k in KINDS), "base_sha256", "spans"])
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
+    return id_and_text(docs).mapInArrow(
         run, "doc_id long, n_email long, n_ip long, n_card long, n_phone long, base_sha256 string, spans string")
 
 

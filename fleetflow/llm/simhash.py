@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetflow.llm.components import connected_components
-from fleetflow.llm.tables import pieces, saved
+from fleetflow.llm.tables import id_and_text, pieces, saved
 
 SEED = 42
 #: Shingles whose bits are counted at a time; bounds the memory of one long text.
@@ -46,7 +46,7 @@ def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
             bits = [fingerprint(x, shingle_words) for x in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(bits, pa.int64())], ["doc_id", "bits"])
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
+    return id_and_text(docs).mapInArrow(
         run, "doc_id long, bits long")
 
 

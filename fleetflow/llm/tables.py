@@ -3,6 +3,7 @@
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fleetflow.session import new_work_dir
 
@@ -11,6 +12,16 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(os.path.join(data_dir, f"{name}.parquet"))
 
 
+def id_and_text(docs: DataFrame) -> DataFrame:
+    """(doc_id, text) of ``docs``, to be read by Python workers.
+
+    From here on the session sends workers 4 MB of rows at a time (or one row),
+    so that neither side of the exchange holds many long texts at once.
+    """
+    docs.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "4m")
+    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+
+
 def saved(df: DataFrame, name: str) -> DataFrame:
     """``df`` written once to the shared work folder and read back.
 

@@ -8,7 +8,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetflow.llm.tables import pieces, saved
+from fleetflow.llm.tables import id_and_text, pieces, saved
 from fleetflow.llm.words import word_places, words
 
 #: Word beginnings (in bytes) that carry evidence besides whole words, so inflected forms not seen in training are known by their stem.
@@ -197,7 +197,7 @@ def train(docs: DataFrame, labels: DataFrame, max_documents: int = 20_000) -> Ch
     sample = (labels.where("doc_id is not null and toxic is not null")
               .select(F.col("doc_id").cast("long"), F.col("toxic").cast("int"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_documents))
-    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    texts = id_and_text(docs)
     chosen = texts.join(F.broadcast(sample), "doc_id").where("text is not null").select("toxic", "text")
     chosen = saved(chosen, "toxicity-sample")
 
@@ -258,7 +258,7 @@ def score(docs: DataFrame, chain: Chain) -> DataFrame:
                  pa.array(spans, pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())])))],
                 ["doc_id", "score", "predicted", "spans"])
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(run, RESULT)
+    return id_and_text(docs).mapInArrow(run, RESULT)
 
 
 def without_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
