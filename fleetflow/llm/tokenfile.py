@@ -1,5 +1,6 @@
 """Writing documents as token ids to ORC files, and reading them back."""
 
+import codecs
 import re
 import sys
 import zlib
@@ -10,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from fleetflow.llm.tables import id_and_text
 from fleetflow.llm.tables import pieces as small_batches
 
 STORED = "doc_id long, before long, n_tokens int, ids array<int>"
@@ -25,22 +27,27 @@ def byte_letters() -> dict[int, str]:
     return {b: chr(b) for b in plain} | {b: chr(256 + i) for i, b in enumerate(others)}
 
 
-class Encoder(dict):
+class Encoder:
     """Encodes texts with a byte-level tokenizer, and remembers each word's ids.
 
     Such a tokenizer never joins what stands before a single space with the space
     or what follows it, so a text's ids are those of its words, each with the space
-    before it. A word is looked up here (as 32-bit integers) and encoded only when
-    it is new. Texts with other runs of white space are cut only where a
-    single space stands between two other characters.
+    before it. New words of many texts are encoded together: a token that begins
+    with a space begins a word. Texts with other runs of white space are cut only
+    where a single space stands between two other characters.
     """
 
     def __init__(self, path: str, most: int = 200_000):
         from tokenizers import Tokenizer
 
-        super().__init__()
-        self.tokenizer, self.most, self.letters = Tokenizer.from_file(path), most, byte_letters()
-        #: What was remembered before this dict last filled up; words still in use move back from there.
+        self.tokenizer, self.most = Tokenizer.from_file(path), most
+        letters = byte_letters()
+        self.letters, self.space = "".join(letters[b] for b in range(256)), letters[32]
+        vocabulary = self.tokenizer.get_vocab()
+        self.begins = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.begins[[i for token, i in vocabulary.items() if token.startswith(self.space)]] = True
+        #: Ids of words (with the space before them) as bytes of 32-bit integers, and those remembered before the last clearing.
+        self.known: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
         self.tails: dict[str, bytes] = {}
 
@@ -55,43 +62,66 @@ class Encoder(dict):
     def plain(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<i4").tobytes()
 
-    def __missing__(self, word: str) -> bytes:
-        if not word or word[0].isspace() or word[-1].isspace():
-            raise KeyError(word)
-        if word in self.older:
-            ids = self[word] = self.older.pop(word)
-            return ids
-        if len(self) >= self.most:
-            self.older = dict(self)
-            self.clear()
-            self.tails.clear()
-        head = LETTERS.match(word)
-        if head is None or word[head.end():head.end() + 1].isalpha():
-            ids = self.plain(" " + word)
-        elif head.end() < len(word):
-            tail = word[head.end():]
+    def tokens_of_letters(self, text: str) -> list[int]:
+        """Ids of words of letters, which need no splitting rules."""
+        spelt = codecs.charmap_decode(text.encode(), "strict", self.letters)[0]
+        return [t.id for t in self.tokenizer.model.tokenize(spelt)]
+
+    def tokens_of_any(self, text: str) -> list[int]:
+        return self.tokenizer.encode(text, add_special_tokens=False).ids
+
+    def remember(self, words: list[str], tokens, together: int = 32) -> None:
+        """Encode ``words`` some at a time, and cut the ids where a word begins."""
+        for start in range(0, len(words), together):
+            some = words[start:start + together]
+            ids = np.array(tokens(" " + " ".join(some)), "<i4")
+            cuts = [*(4 * np.flatnonzero(self.begins[ids])).tolist(), 4 * len(ids)]
+            data = ids.tobytes()
+            self.known.update(zip(some, map(data.__getitem__, map(slice, cuts, cuts[1:])), strict=True))
+
+    def learn(self, words: set[str]) -> None:
+        """Know all of ``words`` but those that are empty, hold a space or have white space at an end."""
+        if len(self.known) >= self.most:
+            self.older, self.known, self.tails = self.known, {}, {}
+        of_letters, others, composed = set(), [], []
+        for word in words.difference(self.known):
+            if word in self.older:
+                self.known[word] = self.older[word]
+            elif word.isascii() and word.isalpha():
+                of_letters.add(word)
+            elif word and " " not in word and not (word[0].isspace() or word[-1].isspace()):
+                head = LETTERS.match(word)
+                end = head.end() if head else 0
+                if end == len(word):
+                    of_letters.add(word)
+                elif not end or word[end].isalpha():
+                    others.append(word)
+                else:
+                    composed.append((word, word[:end], word[end:]))
+        of_letters.update(head for _, head, _ in composed if head not in self.known)
+        self.remember(list(of_letters), self.tokens_of_letters)
+        self.remember(others, self.tokens_of_any)
+        for word, head, tail in composed:
             if tail not in self.tails:
                 self.tails[tail] = self.plain(tail)
-            ids = self[head.group()] + self.tails[tail]
-        else:
-            spelt = (" " + word).encode().decode("latin-1").translate(self.letters)
-            ids = np.array([t.id for t in self.tokenizer.model.tokenize(spelt)], "<i4").tobytes()
-        self[word] = ids
-        return ids
-
-    def encode(self, text: str | None) -> np.ndarray:
-        if not text:
-            return np.empty(0, "<i4")
-        first, *rest = text.split(" ")
-        try:
-            if not first or first[-1].isspace():
-                raise KeyError(first)
-            ids = self.plain(first) + b"".join(map(self.__getitem__, rest))
-        except KeyError:
-            first, *rest = SPLIT.split(text)
-            ids = self.plain(first) + b"".join(
-                self[x] if not (x[0].isspace() or x[-1].isspace()) else self.plain(" " + x) for x in rest)
-        return np.frombuffer(ids, "<i4")
+            self.known[word] = self.known[head] + self.tails[tail]
+
+    def encode(self, texts: list[str | None]) -> list[np.ndarray]:
+        """The ids of each text; none for null."""
+        cut = [(x or "").split(" ") for x in texts]
+        self.learn(set().union(*cut))
+        return [np.frombuffer(self.joined(x, words) if x else b"", "<i4") for x, words in zip(texts, cut)]
+
+    def joined(self, text: str, words: list[str]) -> bytes:
+        first = words[0]
+        if first and not first[-1].isspace():
+            try:
+                return self.plain(first) + b"".join(map(self.known.__getitem__, words[1:]))
+            except KeyError:
+                pass
+        first, *rest = SPLIT.split(text)
+        self.learn(set(rest))
+        return self.plain(first) + b"".join(self.known[x] if x in self.known else self.plain(" " + x) for x in rest)
 
 
 def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int = 2) -> None:
@@ -108,7 +138,9 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int = 2) ->
     def encoded(batches):
         encoder, before = Encoder.of_worker(tokenizer), 0
         for batch in small_batches(batches):
-            ids = [np.append(encoder.encode(x), np.int32(end_id)) for x in batch.column(1).to_pylist()]
+            texts = batch.column(1).to_pylist()
+            ids = [np.append(x, np.int32(end_id)) for start, stop in pieces(np.array([len(x or "") for x in texts]), 1_000_000)
+                   for x in encoder.encode(texts[start:stop])]
             sizes = np.array([len(x) for x in ids], np.int64)
             ends = np.cumsum(sizes)
             for start, stop in pieces(sizes):
@@ -120,13 +152,13 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int = 2) ->
                     ["doc_id", "before", "n_tokens", "ids"])
             before += int(ends[-1]) if len(ends) else 0
 
-    (docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    (id_and_text(docs)
      .repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text").mapInArrow(encoded, STORED)
      .write.option("orc.bloom.filter.columns", "doc_id").option("orc.create.index", "true").orc(path))
 
 
 def pieces(sizes: np.ndarray, most: int = 4_000_000):
-    """Ranges of rows with up to ``most`` ids in all, or one row."""
+    """Ranges of rows whose sizes add up to ``most`` or less, or one row."""
     start = held = 0
     for i, size in enumerate(sizes.tolist()):
         if held and held + size > most:

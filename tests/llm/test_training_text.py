@@ -163,6 +163,17 @@ def test_tokens_come_back_from_the_files(spark, texts, tmp_path):
         start += len(ids)
 
 
+def test_an_encoder_that_forgets_words_gives_the_tokenizers_ids():
+    rng = random.Random(3)
+    parts = ["a", "B", "é", "ʰ", "'s", "'", "22", " ", " ", " the", "  ", "\n", "\u3000", "中", "😀", "<|endoftext|>", ".", "foo",
+             "\x00", "\x1f", "\x85", "Ġ", "\xa0", "İ", "²", "e\u0301"]
+    encoder = tokenfile.Encoder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), most=50)
+    for _ in range(1000):
+        several = ["".join(rng.choices(parts, k=rng.randrange(14))) for _ in range(5)]
+        for text, ids in zip(several, encoder.encode(several), strict=True):
+            assert ids.tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids, text
+
+
 def test_repeated_strings_go(spark, texts):
     rows = {r.doc_id: r for r in suffixes.without_repeats(documents(spark, texts)).collect()}
     seen = set()
