@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from fleetflow.session import new_work_dir
 
+#: Whether Spark deletes a query's shuffle files at its end rather than when the driver collects garbage.
+CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(os.path.join(data_dir, f"{name}.parquet"))
@@ -26,11 +29,17 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     """``df`` written once to the shared work folder and read back.
 
     Later steps read the files instead of computing the rows again, and a lost
-    executor costs no more than the reading task it ran.
+    executor costs no more than the reading task it ran. Spark deletes the shuffle
+    files of the write once it is done, as nothing reads them again.
     """
-    path = new_work_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark, path = df.sparkSession, new_work_dir(df.sparkSession, name)
+    before = spark.conf.get(CLEANUP)
+    spark.conf.set(CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(CLEANUP, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def pieces(batches, rows: int = 256):
