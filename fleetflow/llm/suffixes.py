@@ -336,8 +336,9 @@ def repeats(docs: DataFrame, length: int = 100) -> DataFrame:
                     firsts.append(place[1])
             yield ranges(np.array(ids, np.int64), np.array(firsts, np.int32))
 
-    across = (packed(docs).join(places, "doc_id").select("doc_id", "data", "places").mapInArrow(coded_runs, coded)
-              .repartition("part").mapInArrow(merged, PLACES))
+    # Saved, so that the exchanged runs are deleted before texts are shuffled again.
+    across = saved(packed(docs).join(places, "doc_id").select("doc_id", "data", "places").mapInArrow(coded_runs, coded)
+                   .repartition("part").mapInArrow(merged, PLACES), "suffix-repeats")
     return found.where("repeat").select("doc_id", "first", "last").union(across)
 
 
