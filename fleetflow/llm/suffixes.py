@@ -154,30 +154,55 @@ def runs(texts: Iterator[tuple], length: int, parts: int) -> Iterator[tuple]:
     that it shares with the suffix before, and ``rest`` holds the others of all suffixes. Rows without ``rest``
     are repeats found within a run.
     """
-    doc, first, suffixes = [], [], []
+    held, total = [], 0
     for doc_id, data, places in texts:
         for place in places:
-            starts = range(place["first"], place["last"] + 1)
-            doc += [doc_id] * len(starts)
-            first += starts
-            suffixes += [data[i:i + length] for i in starts]
-        if len(suffixes) >= RUN:
-            yield from run(doc, first, suffixes, length, parts)
-            doc, first, suffixes = [], [], []
-    if suffixes:
-        yield from run(doc, first, suffixes, length, parts)
-
-
-def run(doc: list[int], first: list[int], suffixes: list[bytes], length: int, parts: int) -> Iterator[tuple]:
-    doc, first = np.array(doc, np.int64), np.array(first, np.int32)
-    order = np.array(sorted(np.lexsort((first, doc)).tolist(), key=suffixes.__getitem__))
-    doc, first = doc[order], first[order]
-    data = np.frombuffer(b"".join(suffixes[i] for i in order), np.uint8).reshape(-1, length)
-    same = np.concatenate([[False], (data[1:] == data[:-1]).all(1)])
+            first, last = place["first"], place["last"]
+            held.append((doc_id, first, last - first + 1, data[first:last + length]))
+            total += last - first + 1
+        if total >= RUN:
+            yield from run(held, length, parts)
+            held, total = [], 0
+    if held:
+        yield from run(held, length, parts)
+
+
+def sorted_starts(data: np.ndarray, starts: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """The order of the strings of ``length`` bytes from ``starts`` on, and which equal the one before; ties stay in place.
+
+    Eight bytes are compared at a time, and only among strings that were equal so far.
+    """
+    eight = np.zeros(len(data) - 7, np.uint64)
+    for i in range(8):
+        eight = eight << np.uint64(8) | data[i:len(data) - 7 + i]
+    order, tied, group = np.arange(len(starts)), np.arange(len(starts)), np.zeros(len(starts), np.int64)
+    for at in [*range(0, length - 8, 8), length - 8]:
+        rows = order[tied]
+        keys = eight[starts[rows] + at]
+        new = np.lexsort((keys, group)) if at else np.argsort(keys, kind="stable")
+        order[tied], keys = rows[new], keys[new]
+        same = np.concatenate([[False], (keys[1:] == keys[:-1]) & (group[1:] == group[:-1])])[:len(keys)]
+        several = same | np.append(same[1:], False)[:len(keys)]
+        tied, group, same = tied[several], np.cumsum(~same)[several], same[several]
+    equal = np.zeros(len(starts), bool)
+    equal[tied] = same
+    return order, equal
+
+
+def run(held: list[tuple], length: int, parts: int) -> Iterator[tuple]:
+    """The run of the suffixes in ``held``: rows (doc_id, first start, number of starts, bytes)."""
+    held = sorted(held, key=lambda x: x[:2])
+    doc, first, counts = (np.array([x[i] for x in held], np.int64) for i in range(3))
+    text, begin, _ = joined([x[3] for x in held])
+    inside = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+    starts = np.repeat(begin, counts) + inside
+    order, same = sorted_starts(text, starts, length)
+    doc, first = np.repeat(doc, counts)[order], (np.repeat(first, counts) + inside)[order].astype(np.int32)
     heads = np.flatnonzero(~same)[np.cumsum(~same) - 1]
     again = same & ((doc != doc[heads]) | (first != first[heads]))
     yield int(doc[0]) % parts, None, None, doc[again], first[again]
-    data, doc, first = data[~same], doc[~same], first[~same]
+    doc, first = doc[~same], first[~same]
+    data = np.lib.stride_tricks.sliding_window_view(text, length)[starts[order[~same]]]
     lead = np.zeros(len(data), np.uint64)
     for i in range(LEADING):
         lead = lead * np.uint64(257) + data[:, i]
