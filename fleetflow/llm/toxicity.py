@@ -14,8 +14,9 @@ from fleetflow.llm.words import word_places, words
 #: Word beginnings (in bytes) that carry evidence besides whole words, so inflected forms not seen in training are known by their stem.
 STEMS = (4, 5, 6)
 #: Evidence is the lower bound, at this many standard errors, of a feature's log odds of standing in a toxic document.
-ERRORS = 2.0
-LEAST_EVIDENCE = 2.5
+#: Weak words count too: how much evidence makes a text toxic is left to the fitted chain and its calibration.
+ERRORS = 1.0
+LEAST_EVIDENCE = 1.5
 RESULT = "doc_id long, score double, predicted int, spans array<struct<start:int,end:int>>"
 
 

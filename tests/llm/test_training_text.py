@@ -124,6 +124,17 @@ def test_toxic_words_are_learnt_and_placed(spark):
     assert toxicity.score(docs, toxicity.train(docs, labels.limit(0))).where("score > 0").count() == 0
 
 
+def test_toxic_words_of_few_labelled_texts_are_learnt(spark):
+    # Insults made up for the test.
+    rng = random.Random(9)
+    insults = ["grobnik", "snarvel", "plodwick"]
+    texts = [prose(rng, 40) + (f" {insults[i // 5 % 3]} {prose(rng, 5)}" if i % 5 == 0 else "") for i in range(200)]
+    labels = spark.createDataFrame([(i, int(i % 5 == 0)) for i in range(120)], "doc_id long, toxic int")
+    docs = documents(spark, texts)
+    rows = {r.doc_id: r.predicted for r in toxicity.score(docs, toxicity.train(docs, labels)).collect()}
+    assert all(rows[i] for i in range(120, 200, 5)) and sum(rows[i] for i in range(120, 200)) <= 20
+
+
 def test_mixture_meets_its_targets(spark, texts):
     sources = {i: [None, "a", "b", "c"][i % 4] for i in range(len(texts))}
     rows = mixture.words_taken(documents(spark, texts, sources)).collect()
