@@ -1,6 +1,7 @@
 """Toxicity scores from a linear-chain conditional random field over words."""
 
 from dataclasses import dataclass, field
+from heapq import nsmallest
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +18,8 @@ STEMS = (4, 5, 6)
 #: Weak words count too: how much evidence makes a text toxic is left to the fitted chain and its calibration.
 ERRORS = 1.0
 LEAST_EVIDENCE = 1.5
+#: Texts of one label count as copies if so many of their smallest shingle hashes agree.
+MARKS = 4
 RESULT = "doc_id long, score double, predicted int, spans array<struct<start:int,end:int>>"
 
 
@@ -187,19 +190,26 @@ def fit_chain(table: dict[bytes, float], tagged: list[tuple[list[int], list[floa
     return chain
 
 
+def copy_mark(ws: list[bytes]) -> int:
+    """A number that near copies share: a hash of the smallest hashes of a text's three-word shingles."""
+    shingles = set(map(b" ".join, zip(ws, ws[1:], ws[2:]))) or {b" ".join(ws)}
+    smallest = nsmallest(MARKS, map(xxhash.xxh64_intdigest, shingles))
+    return xxhash.xxh64_intdigest(np.array(smallest, "<u8").tobytes()) >> 1
+
+
 def train(docs: DataFrame, labels: DataFrame, max_documents: int = 20_000) -> Chain:
     """Learn from a bounded sample of labelled documents.
 
     ``labels`` has (doc_id, toxic). Up to ``max_documents`` of its rows, chosen by
     the hash of their ids, are matched with ``docs``; near copies of one text
-    count once. Words and stems that stand in toxic documents far more often than
+    with one label count once, as the one of smallest id. Words and stems that stand in toxic documents far more often than
     in others become evidence, which tags the words that the chain is fitted to.
     """
     sample = (labels.where("doc_id is not null and toxic is not null")
               .select(F.col("doc_id").cast("long"), F.col("toxic").cast("int"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_documents))
     texts = id_and_text(docs)
-    chosen = texts.join(F.broadcast(sample), "doc_id").where("text is not null").select("toxic", "text")
+    chosen = texts.join(F.broadcast(sample), "doc_id").where("text is not null").select("toxic", "text", "doc_id")
     chosen = saved(chosen, "toxicity-sample")
 
     def sketched(batches):
@@ -207,12 +217,14 @@ def train(docs: DataFrame, labels: DataFrame, max_documents: int = 20_000) -> Ch
             marks, found = [], []
             for text in batch.column(1).to_pylist():
                 ws = words(text)
-                marks.append(min(map(xxhash.xxh64_intdigest, map(b" ".join, zip(ws, ws[1:], ws[2:]))), default=len(ws)) >> 1)
+                marks.append(copy_mark(ws))
                 found.append(sorted({x for w in set(ws) for x in features(w)}))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(marks, pa.int64()), pa.array(found, pa.list_(pa.binary()))], ["toxic", "mark", "found"])
+                [batch.column(0), batch.column(2), pa.array(marks, pa.int64()), pa.array(found, pa.list_(pa.binary()))],
+                ["toxic", "doc_id", "mark", "found"])
 
-    each = chosen.mapInArrow(sketched, "toxic int, mark long, found array<binary>").dropDuplicates(["mark"])
+    each = chosen.mapInArrow(sketched, "toxic int, doc_id long, mark long, found array<binary>").groupBy("toxic", "mark").agg(
+        F.min(F.struct("doc_id", "found"))["found"].alias("found"))
     counts = each.select("toxic", F.explode(F.concat("found", F.array(F.lit(b"")))).alias("feature")).groupBy("feature").agg(
         F.sum("toxic").alias("t"), F.sum(1 - F.col("toxic")).alias("c"))
     rows = counts.where("t >= 3 and t > c or feature = X''").toPandas()

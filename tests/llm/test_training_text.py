@@ -135,6 +135,18 @@ def test_toxic_words_of_few_labelled_texts_are_learnt(spark):
     assert all(rows[i] for i in range(120, 200, 5)) and sum(rows[i] for i in range(120, 200)) <= 20
 
 
+def test_texts_that_share_a_passage_all_teach_toxic_words(spark):
+    # Insults made up for the test.
+    rng = random.Random(10)
+    passage = prose(rng, 40)
+    texts = [f"{prose(rng, 30)} {passage}" + (" grobnik" if i % 4 == 0 else "") for i in range(120)]
+    docs = documents(spark, texts)
+    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(80)], "doc_id long, toxic int")
+    rows = {r.doc_id: r.predicted for r in toxicity.score(docs, toxicity.train(docs, labels)).collect()}
+    assert all(rows[i] == (i % 4 == 0) for i in range(80, 120))
+    assert toxicity.copy_mark([b"a", b"b"]) != toxicity.copy_mark([b"c", b"d"])
+
+
 def test_mixture_meets_its_targets(spark, texts):
     sources = {i: [None, "a", "b", "c"][i % 4] for i in range(len(texts))}
     rows = mixture.words_taken(documents(spark, texts, sources)).collect()
