@@ -5,59 +5,88 @@ from pyspark.sql import functions as F
 
 from fleetflow.llm.tables import saved
 
+#: A line feed before a line that is not blank.
+BREAK = "\n(?=[^\\S\n]*\\S)"
+
 
 def let(value: Column, body) -> Column:
     """``body(value)`` with ``value`` computed once, also where ``body`` uses it in a lambda."""
     return F.transform(F.array(value), body)[0]
 
 
-def chunks(text: Column, mean_lines: int) -> Column:
-    """The chunks of a text: an array of (lines, hash, n_lines), with ``lines`` joined by line feeds.
+def rows_of(text: Column) -> Column:
+    """The lines of a text that are not blank, each with the blank lines after it; blank lines at the start come first."""
+    return F.split(text, BREAK, -1)
+
+
+def heads(text: Column) -> Column:
+    """The first line of each of ``rows_of``."""
+    return F.transform(rows_of(text), lambda x: F.substring_index(x, "\n", 1))
+
+
+def chunks(text: Column, long_line: int) -> Column:
+    """The chunks of a text: an array of (place, n, hash).
 
-    A chunk ends after a line where a hash of the hashes of this line and the one
-    before is a multiple of ``mean_lines``. So the ends depend on the lines around
-    them alone, and lines put in elsewhere do not shift them.
+    Each two neighbouring lines are a chunk, and so is each line of ``long_line``
+    characters or more. Blank lines do not count as neighbours.
     """
+    def chunk(k: Column, *lines: Column) -> Column:
+        return F.struct(k.alias("place"), F.lit(len(lines)).alias("n"), F.xxhash64(*lines).alias("hash"))
+
     def cut(lines: Column) -> Column:
-        hashes = F.transform(lines, lambda x: F.xxhash64(x))
-        ends = let(hashes, lambda h: F.filter(F.sequence(F.lit(1), F.size(h)), lambda i: (i == F.size(h)) | (
-            F.pmod(F.xxhash64(F.get(h, i - 1), F.get(h, i - 2)), F.lit(mean_lines)) == 0)))
-        return let(ends, lambda e: F.transform(e, lambda end, k: piece(
-            lines, F.when(k == 0, F.lit(0)).otherwise(F.get(e, k - 1)), end)))
+        seen = lambda x, k: (k > 0) | x.rlike("\\S")
+        pairs = F.transform(lines, lambda x, k: F.when((k + 1 < F.size(lines)) & seen(x, k), chunk(k, x, F.get(lines, k + 1))))
+        alone = F.transform(lines, lambda x, k: F.when((F.length(x) >= long_line) & seen(x, k), chunk(k, x)))
+        return F.filter(F.concat(pairs, alone), lambda x: x.isNotNull())
+
+    return let(heads(text), cut)
+
 
-    def piece(lines: Column, start: Column, end: Column) -> Column:
-        return let(F.array_join(F.slice(lines, start + 1, end - start), "\n"), lambda x: F.struct(
-            x.alias("lines"), F.xxhash64(x).alias("hash"), (end - start).alias("n_lines")))
+def with_lines(text: Column, found: Column) -> Column:
+    """Each of the chunks ``found`` in a text with its ``line`` and, for a pair, the ``next`` one."""
+    return let(heads(text), lambda lines: F.transform(found, lambda c: F.struct(
+        c["place"].alias("place"), c["n"].alias("n"), c["hash"].alias("hash"), F.get(lines, c["place"]).alias("line"),
+        F.when(c["n"] == 2, F.get(lines, c["place"] + 1)).alias("next"))))
 
-    return let(F.split(text, "\n", -1), cut)
 
+def count_lines(text: Column) -> Column:
+    return F.length(text) - F.length(F.replace(text, F.lit("\n"), F.lit(""))) + 1
 
-def without_repeated_chunks(docs: DataFrame, mean_lines: int = 4) -> DataFrame:
-    """(doc_id, text, n_lines, n_removed) for every row of ``docs``, without repeated chunks of lines.
 
-    Of the chunks of two lines or more that are equal byte for byte, in one document
-    or in several, the one of smallest (doc_id, place) stays; ``n_removed`` counts the
-    lines of those that go. Single lines and chunks of white space alone stay. A null text stays
-    null and has no lines. Rows that share an id count as one document; rows
-    with a null id lose nothing.
+def without_repeated_chunks(docs: DataFrame, long_line: int = 100) -> DataFrame:
+    """(doc_id, text, n_lines, n_removed) for every row of ``docs``, without repeated runs of lines.
+
+    A line goes if it and a neighbour stand together, byte for byte, in an earlier
+    place too, in the same document or another; a line of ``long_line`` characters or more
+    also goes alone. So a repeated run of two lines or more goes in full, wherever it starts, and
+    the first place of every line stays. Places are ordered by (doc_id, place). Blank
+    lines between neighbours are not compared; those after a line go with it. ``n_removed`` counts the
+    lines that go. A null text stays null and has no lines. Rows that share an id
+    count as one document; rows with a null id lose nothing.
 
     Hashes find the chunks that may repeat; only the lines of those are shuffled, and
     grouped by their bytes, with the smallest place taken before the shuffle.
     """
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    cut = texts.where("doc_id is not null").select("doc_id", F.posexplode(chunks(F.col("text"), mean_lines)).alias("place", "chunk")).where(
-        "chunk.n_lines > 1 and chunk.lines rlike '\\\\S'")
-    places = saved(cut.select("doc_id", "place", "chunk.hash", "chunk.n_lines"), "line-chunks")
-    repeated = saved(places.groupBy("hash").agg(F.count("*").alias("times")).where("times > 1").select("hash"), "repeated-hashes")
-    at = F.struct("doc_id", "place")
-    equal = cut.select("doc_id", "place", "chunk.hash", "chunk.lines").join(repeated, "hash").groupBy("hash", "lines").agg(
-        F.min(at).alias("first"))
-    kept = saved(equal.select("first.doc_id", "first.place"), "first-chunks")
-    gone = places.join(repeated, "hash").join(kept, ["doc_id", "place"], "left_anti").distinct().groupBy("doc_id").agg(
-        F.collect_list("place").alias("_gone"), F.sum("n_lines").alias("_lines"))
-    rest = F.array_join(F.transform(F.filter(chunks(F.col("text"), mean_lines), lambda _, k: ~F.array_contains("_gone", k)),
-                                    lambda c: c["lines"]), "\n")
-    return texts.join(gone, "doc_id", "left").select(
-        "doc_id", F.when(F.col("_gone").isNull(), F.col("text")).otherwise(rest).alias("text"),
-        F.coalesce(F.length("text") - F.length(F.replace("text", F.lit("\n"), F.lit(""))) + 1, F.lit(0)).cast("long").alias("n_lines"),
-        F.coalesce("_lines", F.lit(0)).cast("long").alias("n_removed"))
+
+    named = texts.where("doc_id is not null")
+    places = saved(named.select("doc_id", F.inline(chunks(F.col("text"), long_line))), "line-chunks")
+    repeated = places.groupBy("hash").agg(F.count("*").alias("times")).where("times > 1").select("hash")
+    again = saved(places.join(repeated, "hash").select("doc_id", "place", "n", "hash"), "repeated-chunks")
+    found = again.groupBy("doc_id").agg(F.collect_set(F.struct("place", "n", "hash")).alias("_found"))
+    equal = named.join(found, "doc_id").select("doc_id", F.inline(with_lines(F.col("text"), F.col("_found")))).where(
+        F.col("hash") == F.xxhash64("line", "next")).groupBy("hash", "line", "next").agg(
+        F.min(F.struct("doc_id", "place", "n")).alias("first"))
+    kept = saved(equal.select("first.*"), "first-chunks")
+    gone = again.join(kept, ["doc_id", "place", "n"], "left_anti").select(
+        "doc_id", F.explode(F.sequence("place", F.col("place") + F.col("n") - 1)).alias("place")).groupBy("doc_id").agg(
+        F.collect_set("place").alias("_gone"))
+    stay = let(rows_of(F.col("text")), lambda rows: F.transform(
+        F.array_except(F.sequence(F.lit(0), F.size(rows) - 1), F.col("_gone")), lambda k: F.get(rows, k)))
+    rest = texts.join(gone, "doc_id", "left").withColumn("_stay", F.when(F.col("_gone").isNotNull(), stay))
+    left = F.array_join("_stay", "\n")
+    n_lines = F.coalesce(count_lines(F.col("text")), F.lit(0)).cast("long")
+    return rest.select(
+        "doc_id", F.when(F.col("_gone").isNull(), F.col("text")).otherwise(left).alias("text"), n_lines.alias("n_lines"),
+        F.when(F.col("_gone").isNull(), F.lit(0)).when(F.size("_stay") == 0, n_lines).otherwise(n_lines - count_lines(left)).cast(
+            "long").alias("n_removed"))

@@ -285,6 +285,17 @@ def test_repeated_line_chunks_go(spark):
     assert all(set(rows[i].text.split("\n")) <= set(texts[i].split("\n")) for i in (4, 5, 6))
 
 
+def test_short_repeated_runs_of_lines_go_in_full(spark):
+    rng = random.Random(12)
+    for n in range(1, 6):
+        passage = [prose(rng, 60 if n == 1 else 12) for _ in range(n)]
+        own = [[prose(rng, 7) for _ in range(4)] for _ in range(3)]
+        texts = ["\n".join([*x[:2], *passage, *x[2:]]) for x in own] + ["\n\n".join(passage), "short\n" + own[0][0]]
+        rows = {r.doc_id: r for r in linechunks.without_repeated_chunks(documents(spark, texts)).collect()}
+        assert [rows[i].text for i in range(5)] == [texts[0], *("\n".join(x) for x in own[1:]), "", texts[4]]
+        assert [rows[i].n_removed for i in range(5)] == [0, n, n, 2 * n - 1, 0]
+
+
 def test_empty_tables_give_empty_results(spark):
     docs = documents(spark, ["x"]).limit(0)
     items = spark.createDataFrame([], "item_id long, text string")
