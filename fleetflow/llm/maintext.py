@@ -33,52 +33,90 @@ HEADER_WORDS = frozenset("header masthead".split())
 NAMES = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 #: Scores are in hundredths of log odds of being main text.
-MAIN_PART, SIDE_PART = 400, -900
+MAIN_PART, SIDE_PART, HIDDEN_PART = 400, -900, -1000
 #: Capacity of the edge between blocks in a row, and of the edge between blocks with one parent.
 NEXT, SIBLING = 20, 80
 
 
-def part(tag: str, attributes: dict[str, str | None], around: int) -> int:
-    """The score that an element gives its text, from its name and attributes and the score ``around`` it."""
-    if around < 0 or tag in ("html", "body"):
-        return around
+def mark(tag: str, attributes: dict[str, str | None]) -> str:
+    """What an element's name and attributes say of its text: hidden, side, main, header or nothing."""
+    if tag in ("html", "body"):
+        return ""
     names = {x.lower() for k in ("class", "id", "role") for x in NAMES.findall(attributes.get(k) or "")}
-    hidden = "hidden" in attributes or attributes.get("aria-hidden") == "true" or re.search(
-        r"display\s*:\s*none", attributes.get("style") or "")
-    main = tag in MAIN_TAGS or names & MAIN_WORDS
-    if hidden or tag in SIDE_TAGS or names & SIDE_WORDS and not tag in MAIN_TAGS:
-        return SIDE_PART
-    if main:
-        return MAIN_PART
-    if tag == "header" or names & HEADER_WORDS:
-        return around or SIDE_PART
-    return around
+    if "hidden" in attributes or attributes.get("aria-hidden") == "true" or re.search(
+            r"display\s*:\s*none", attributes.get("style") or ""):
+        return "hidden"
+    if tag in SIDE_TAGS or names & SIDE_WORDS and not tag in MAIN_TAGS:
+        return "side"
+    if tag in MAIN_TAGS or names & MAIN_WORDS:
+        return "main"
+    return "header" if tag == "header" or names & HEADER_WORDS else ""
+
+
+def spread(elements: list[tuple[int, str, str]], wrappers: set[int], inner: set[int]) -> list[int]:
+    """The score that each element gives its text, from its mark and the score around it.
+
+    ``wrappers`` are not taken as boilerplate whatever their mark; ``inner`` are main parts also within boilerplate.
+    """
+    scores = [0]
+    for i, (parent, _, kind) in enumerate(elements[1:], 1):
+        around = scores[parent]
+        if kind == "hidden" or around == HIDDEN_PART:
+            around = HIDDEN_PART
+        elif i in inner or kind == "main" and around >= 0:
+            around = MAIN_PART
+        elif around >= 0 and i not in wrappers and (kind == "side" or kind == "header" and not around):
+            around = SIDE_PART
+        scores.append(around)
+    return scores
+
+
+def part_scores(elements: list[tuple[int, str, str]], found: list[tuple[str, int, int, int]]) -> list[int]:
+    """The score of each element, where marks that wrap the page's content do not make it boilerplate.
+
+    An element with over three quarters of the text is such a wrapper, if no text is in a main part
+    otherwise. Within boilerplate, a ``main`` element is still a main part, and so is an ``article`` with more
+    text than all that stands outside boilerplate; shorter ones are comments or teasers.
+    """
+    scores, size = spread(elements, set(), set()), [0] * len(elements)
+    for text, _, i, _ in found:
+        size[i] += len(text)
+    outside = sum(n for n, x in zip(size, scores) if x >= 0)
+    has_main = any(n and x > 0 for n, x in zip(size, scores))
+    for i in range(len(elements) - 1, 0, -1):
+        size[elements[i][0]] += size[i]
+    wrappers = set() if has_main else {i for i, n in enumerate(size) if 4 * n > 3 * size[0]}
+    inner = {i for i, (_, tag, kind) in enumerate(elements) if kind == "main" and scores[i] == SIDE_PART and (
+        tag == "main" or tag == "article" and size[i] > outside)}
+    return spread(elements, wrappers, inner) if wrappers or inner else scores
 
 
 class Blocks(HTMLParser):
-    """Cuts a page into blocks of text: ``found`` has (text, letters in links, part's score, parent element)."""
+    """Cuts a page into blocks of text: ``found`` has (text, letters in links, element, parent element)."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.found: list[tuple[str, int, int, int]] = []
-        #: Open elements: name, score, element number; the last block element holds the text that comes.
-        self.open: list[tuple[str, int, int]] = [("", 0, 0)]
+        #: All elements: number of the parent, name, mark.
+        self.elements: list[tuple[int, str, str]] = [(0, "", "")]
+        #: Open elements: name, element number; the last block element holds the text that comes.
+        self.open: list[tuple[str, int]] = [("", 0)]
         self.count: Counter[str] = Counter()
-        self.elements = self.unseen = self.links = self.linked = 0
+        self.unseen = self.links = self.linked = 0
         self.text: list[str] = []
 
     def end_block(self) -> None:
         if self.text:
             text = " ".join("".join(self.text).split())
             if text:
-                blocks = islice((x[2] for x in reversed(self.open) if x[0] not in INLINE), 1, 2)
+                blocks = islice((x[1] for x in reversed(self.open) if x[0] not in INLINE), 1, 2)
                 self.found.append((text, self.linked, self.open[-1][1], next(blocks, 0)))
             self.text, self.linked = [], 0
 
     def pop_to(self, k: int) -> None:
         if any(x[0] not in INLINE for x in self.open[k:]):
             self.end_block()
-        for tag, _, _ in self.open[k:]:
+        for tag, _ in self.open[k:]:
             self.unseen -= tag in UNSEEN
             self.links -= tag == "a"
             self.count[tag] -= 1
@@ -108,11 +146,11 @@ class Blocks(HTMLParser):
             self.end_block()
         if tag == "hr":
             return
-        self.elements += 1
         self.unseen += tag in UNSEEN
         self.links += tag == "a"
         self.count[tag] += 1
-        self.open.append((tag, part(tag, dict(attrs), self.open[-1][1]), self.elements))
+        self.elements.append((self.open[-1][1], tag, mark(tag, dict(attrs))))
+        self.open.append((tag, len(self.elements) - 1))
 
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)
@@ -212,7 +250,8 @@ def main_text(html: str | None) -> str:
     page.feed(html)
     page.close()
     page.end_block()
-    scores = [block_score(text, linked, around) for text, linked, around, _ in page.found]
+    parts = part_scores(page.elements, page.found)
+    scores = [block_score(text, linked, parts[i]) for text, linked, i, _ in page.found]
     edges, last = [(i, i + 1, NEXT) for i in range(len(scores) - 1)], {}
     for i, (_, _, _, parent) in enumerate(page.found):
         if parent in last:

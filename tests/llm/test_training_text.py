@@ -251,6 +251,17 @@ def test_main_text_leaves_boilerplate_out(spark):
     assert rows == {1: (text, len(text)), 2: ("", 0), 3: ("", 0), None: ("", 0)}
 
 
+def test_main_text_within_a_marked_wrapper_is_kept():
+    story = "<p>The first sentence of the story is here, and it goes on for a while.</p><p>The second one ends it, after some more words.</p>"
+    text = re.sub("<p>|</p>$", "", story).replace("</p>", "\n")
+    nav, foot = "<nav><a href=x>Home</a></nav>", "<footer>All rights reserved by us.</footer>"
+    for page in (f"<form id=aspnetForm>{nav}<article>{story}</article>{foot}</form>", f"<div class='site has-sidebar'>{nav}<div>{story}</div>{foot}</div>",
+                 f"<form>{nav}<main>{story}</main></form>{foot * 9}",
+                 f"<article>{story}</article><section id=comments><article>I liked this story a lot, thank you.</article></section>"):
+        assert maintext.main_text(f"<html><body>{page}</body></html>") == text
+    assert maintext.main_text(f"<div hidden><main>{story}</main></div>") == ""
+
+
 def test_personal_data_is_found(spark):
     # Addresses and numbers made up for the test.
     texts = [None, "", "to a.b@mail.example.com, +1 (578) 555-6437 or 10.0.0.256 and 10.0.0.25", "4111 1111 1111 1111 and 4111 1111 1111 1112",
