@@ -25,9 +25,15 @@ PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 SPELT = re.compile(r"[A-Za-z0-9._%+-]{1,64} ?(?:\(at\)|\[at\]|\{at\}|@) ?[A-Za-z0-9-]{1,63}"
                    r"(?: ?(?:\(dot\)|\[dot\]|\{dot\}|\.) ?[A-Za-z0-9-]{1,63}){1,5}", re.I)
 NUMBER = re.compile(r"(?<![0-9A-Za-z.+])(?:\+ ?|\()?[0-9](?:[ ().\-/·]{0,2}[0-9]){6,24}(?![0-9A-Za-z])")
+SIGNS = re.compile(r"@|\((?:at|dot)\)|\[(?:at|dot)\]|\{(?:at|dot)\}", re.I)
 MARKS = re.compile(r"\((?:at|dot)\)|\[(?:at|dot)\]|\{(?:at|dot)\}", re.I)
 
 
+#: Numbers in the form of a date or of an IP address.
+NO_PHONE = re.compile(r"(?:19|20)[0-9]{2}([-/. ]?)(?:0[1-9]|1[0-2])\1(?:0[1-9]|[12][0-9]|3[01])(?![0-9]).*"
+                      r"|(?:0?[1-9]|[12][0-9]|3[01])([-/.])(?:0?[1-9]|1[0-2])\2(?:19|20)[0-9]{2}|[0-9]{1,3}(?:\.[0-9]{1,3}){3}")
+
+
 def luhn(digits: str) -> bool:
     """Whether a number's check digit is right."""
     doubled = [int(x) * 2 for x in digits[-2::-2]]
@@ -63,7 +69,7 @@ def fixed_spans(text: str) -> list[Span]:
 
 def proposals(text: str) -> list[Span]:
     """Spans that may be personal data; one place of a text can be proposed as several kinds."""
-    found = [(0, *m.span()) for m in SPELT.finditer(text)] if MARKS.search(text) else []
+    found = [(0, *m.span()) for m in SPELT.finditer(text)] if SIGNS.search(text) else []
     for m in NUMBER.finditer(text):
         count = sum(x.isdigit() for x in m.group())
         found += [(2, *m.span())] if 13 <= count <= 19 else []
@@ -85,24 +91,37 @@ def described(text: str, span: Span) -> list[float]:
             len(word.group(1)) if word else 0, before[-1:] in "=\"'#/", after[:1] in "%€$/\"'"]
 
 
-def unmarked(text: str, span: Span) -> tuple[str, Span]:
-    """The same span as people also write it: a phone number without its plus sign, an address with its signs written out."""
+def unmarked(text: str, span: Span) -> list[tuple[str, Span]]:
+    """The same span as people also write it: a phone number without its plus sign or country code, an address with spaces or its signs written out."""
     kind, start, end = span
-    own = text[start:end]
-    own = own.replace("@", " (at) ").replace(".", " (dot) ") if kind == 0 else own.lstrip("+")
-    return text[max(0, start - 24):start] + own + text[end:end + 2], (kind, min(start, 24), min(start, 24) + len(own))
+    own, before = text[start:end], text[max(0, start - 24):start]
+    if kind == 0:
+        forms = {own.replace("@", " (at) ").replace(".", " (dot) "), own.replace("@", " @ ")}
+    else:
+        forms = {own.lstrip("+"), re.sub(r"^\+[0-9]{1,3}[ .-]+", "", own).lstrip("+")} if kind == 3 else set()
+    return [(before + x + text[end:end + 2], (kind, len(before), len(before) + len(x))) for x in sorted(forms)]
 
 
 def overlaps(a: Span, b: Span) -> bool:
     return a[1] < b[2] and b[1] < a[2]
 
 
+def disproved(text: str, span: Span, fixed: list[Span]) -> bool:
+    """Whether a check shows that a proposal is not what it is proposed as; all others may be genuine."""
+    kind, own = span[0], text[span[1]:span[2]]
+    if any(overlaps(span, x) and x[0] != kind for x in fixed):
+        return True
+    if kind == 0:
+        return not re.search("[A-Za-z]{2}$", own)
+    return not luhn(re.sub("[^0-9]", "", own)) if kind == 2 else bool(NO_PHONE.fullmatch(own))
+
+
 def fit(docs: DataFrame, max_documents: int = 20_000) -> BoostedTrees:
     """Trees that tell personal data from look-alikes.
 
     They learn from up to ``max_documents`` texts with digits or @ signs, chosen by
     the hash of their ids. Spans of the fixed patterns are examples of personal data, as they stand and
-    as people also write them; proposals that fail the patterns' checks are the counter-examples.
+    as people also write them; proposals that a check disproves are the counter-examples. The rest teach nothing.
     """
     def examples(batches):
         for batch in batches:
@@ -110,9 +129,11 @@ def fit(docs: DataFrame, max_documents: int = 20_000) -> BoostedTrees:
             for text in batch.column(0).to_pylist():
                 fixed = fixed_spans(text)
                 for span in fixed:
-                    rows += [described(text, span)] + ([described(*unmarked(text, span))] if span[0] in (0, 3) else [])
-                    labels += [1] * (1 + (span[0] in (0, 3)))
-                wrong = [x for x in proposals(text) if not any(overlaps(x, y) and x[0] == y[0] for y in fixed)]
+                    forms = [(text, span), *unmarked(text, span)]
+                    rows += [described(*x) for x in forms]
+                    labels += [1] * len(forms)
+                wrong = [x for x in proposals(text) if not any(overlaps(x, y) and x[0] == y[0] for y in fixed)
+                         and disproved(text, x, fixed)]
                 rows += [described(text, x) for x in wrong]
                 labels += [0] * len(wrong)
             yield pa.RecordBatch.from_arrays(
@@ -131,10 +152,10 @@ def fit(docs: DataFrame, max_documents: int = 20_000) -> BoostedTrees:
 def find_spans(text: str, trees: BoostedTrees) -> tuple[list[Span], list[Span]]:
     """The fixed spans of a text, and these together with the proposals that the trees accept.
 
-    Proposals that overlap a fixed span are left out; of those that overlap each other, the likeliest stays.
+    Proposals that overlap a fixed span or that a check disproves are left out; of those that overlap each other, the likeliest stays.
     """
     fixed = fixed_spans(text)
-    loose = [x for x in proposals(text) if not any(overlaps(x, y) for y in fixed)] if trees.grown else []
+    loose = [x for x in proposals(text) if not any(overlaps(x, y) for y in fixed) and not disproved(text, x, fixed)] if trees.grown else []
     if not loose:
         return fixed, fixed
     chance = trees.predict(np.array([described(text, x) for x in loose], float))

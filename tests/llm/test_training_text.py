@@ -274,6 +274,19 @@ def test_personal_data_is_found(spark):
     assert personal.luhn("4111111111111111") and not personal.luhn("4111111111111112")
 
 
+def test_personal_data_in_looser_forms_is_found(spark):
+    # Addresses and numbers made up for the test.
+    rng = random.Random(13)
+    number = lambda: f"({rng.randrange(200, 999)}) 555-{rng.randrange(1000, 9999)}"
+    texts = [f"call +1 {number()} or write to {prose(rng, 1)}.x@mail.example.com" for _ in range(100)]
+    texts += [f"call {number()} or write to {prose(rng, 1)} @ example.com" for _ in range(200)]
+    texts += [f"item {rng.randrange(10 ** 15, 10 ** 16)} of 2024-05-{rng.randrange(10, 28)}, 3 @ 5.30" for _ in range(200)]
+    docs = documents(spark, texts)
+    kinds = {r.doc_id: re.sub("[^a-z,]", "", r.spans) for r in personal.find(docs, personal.fit(docs)).collect()}
+    assert {kinds[i] for i in range(100, 300)} == {"email,phone"}
+    assert not any("email" in kinds[i] or "phone" in kinds[i] for i in range(300, 500))
+
+
 def test_nearest_vectors_match_a_full_sort(spark):
     rng = random.Random(6)
     rows = [(i, [rng.uniform(-1, 1) for _ in range(5)]) for i in range(60)]
