@@ -5,8 +5,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetflow.llm import (contamination, linechunks, maintext, mixture, personal, simhash, suffixes, tokenfile, topk,
-                           toxicity)
+from fleetflow.llm import (contamination, jaccard, linechunks, maintext, mixture, personal, simhash, suffixes, tokenfile, topk,
+                           toxicity, whitening)
 from fleetflow.llm.tables import table
 from fleetflow.session import new_work_dir
 
@@ -75,3 +75,13 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What stays of each document without the 100-byte strings that also start earlier."""
     return suffixes.without_repeats(table(spark, data_dir, "documents")).drop("kept")
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All vectors along their four leading components, scaled to unit variance."""
+    return whitening.whiten(table(spark, data_dir, "embeddings"))
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents whose four-word shingles overlap by 85% or more."""
+    return jaccard.similar_documents(table(spark, data_dir, "documents"))
