@@ -323,12 +323,13 @@ def similar_documents(docs: DataFrame, words: int = 4, share: float = 0.85, held
 
     sizes = saved(texts.mapInArrow(sized, "doc_id long, n_shingles long, key binary"), "shingle-counts")
     classes = saved(sizes.where("key is not null").groupBy("key").agg(F.min("doc_id").alias("first"), F.max("n_shingles").alias("size")), "equal-sets")
-    firsts = classes.where("first is not null").select(F.col("first").alias("doc_id"))
-    each = texts.join(firsts, "doc_id", "left_semi")
-    total = classes.agg(F.sum("size")).first()[0] or 0
+    firsts = classes.select(F.col("first").alias("doc_id"))
+    total = sizes.agg(F.sum("n_shingles")).first()[0] or 0
 
     bits = max(1, math.ceil(math.log2(4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))))
-    rare = rare_shingles(each, shared_shingles(each, words, bits), total, words, bits, share)
+    named = texts.where("doc_id is not null")
+    # Copies are left out here rather than from the texts, which then needn't be shuffled.
+    rare = rare_shingles(named, shared_shingles(named, words, bits), total, words, bits, share).join(firsts, "doc_id", "left_semi")
     pivots = rare.groupBy("shingle").agg(F.min("doc_id").alias("pivot"), F.count("*").alias("members")).where("members > 1")
     members = saved(rare.join(pivots.drop("members"), "shingle").select("pivot", "doc_id", "size").distinct(), "regions")
 
@@ -337,7 +338,7 @@ def similar_documents(docs: DataFrame, words: int = 4, share: float = 0.85, held
             sets = [shingles(x, words).tobytes() for x in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.binary())], ["doc_id", "hashes"])
 
-    sets = saved(each.join(members.select("doc_id").distinct(), "doc_id", "left_semi").mapInArrow(packed, "doc_id long, hashes binary"), "shingle-sets")
+    sets = saved(texts.join(members.select("doc_id").distinct(), "doc_id", "left_semi").mapInArrow(packed, "doc_id long, hashes binary"), "shingle-sets")
     roots = connected_components(close_links(members, sets, share, held))
     found = classes.join(roots, classes["first"] == roots.node, "left").select("key", F.coalesce("root", "first").alias("root"))
     return sizes.join(found, "key", "left").select(
