@@ -61,3 +61,15 @@ def merge_device_table(stored: DataFrame, readings: DataFrame) -> DataFrame:
 def table_as_of(stored: DataFrame, readings: DataFrame, as_of) -> DataFrame:
     """The table as it stood at an arrival instant: merge only readings that had arrived."""
     return merge_device_table(stored, readings.where(F.col("arrived_at") <= F.lit(as_of)))
+
+
+def merge_topic_writes(stored: DataFrame, readings: DataFrame) -> DataFrame:
+    """Merge readings from the topic into a table that remembers which rows came from relayed records.
+
+    The greatest arrival key wins, nulls lowest. On equal keys a relayed reading (``relayed`` is true) beats one of
+    a retained record (false), and both beat a row stored before (null), in whatever order and split they are merged.
+    """
+    columns = VALUE_COLUMNS + KEY_COLUMNS + ["relayed"]
+    both = stored.select("deviceid", *columns).unionByName(readings.select(F.col("deviceid").cast("long").alias("deviceid"), *columns))
+    return (both.groupBy("deviceid").agg(F.max_by(F.struct(*columns), F.struct(*KEY_COLUMNS, "relayed")).alias("w"))
+            .select("deviceid", "w.*"))

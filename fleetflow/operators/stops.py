@@ -41,10 +41,12 @@ ARRIVAL_ORDER = ["arrived_at", "part", "msg_offset", "pos"]
 
 SCAN_SCHEMA = ("deviceid int, bucket long, a_lat double, a_lon double, kind string, "
                "lat double, lon double, start_us long, last_us long, n long, flag boolean, "
-               "d1 double")
+               "d1 double, at long")
 
+#: A stop's first reading is number ``at`` (from 0) of its device in ``bucket``, its last one number ``last_at`` in ``last_bucket``.
 WALK_SCHEMA = ("kind string, deviceid int, bucket long, lat double, lon double, "
-               "start_us long, last_us long, n long")
+               "start_us long, last_us long, n long, at long, last_bucket long, last_at long")
+WALK_COLUMNS = ["kind", "deviceid", "bucket", "lat", "lon", "start_us", "last_us", "n", "at", "last_bucket", "last_at"]
 
 
 def _dist(lat0, lon0, lat, lon, earth_km):
@@ -79,7 +81,7 @@ class _GroupScan:
         self.in_head = entering is not None
         self.head_n, self.head_last = 0, None
         self.found = False
-        self.run = None                   # [lat, lon, start_us, last_us, n]
+        self.run = None                   # [lat, lon, start_us, last_us, n, at]
         self.first = None                 # (lat, lon, t) of the group's first reading
         self.count, self.last_t, self.d1 = 0, None, 0.0
         self.rows = []
@@ -90,6 +92,7 @@ class _GroupScan:
             return
         if self.first is None:
             self.first = (float(lat[0]), float(lon[0]), int(t[0]))
+        before = self.count
         self.count += n
         self.last_t = int(t[-1])
         self.d1 = max(self.d1, float(np.max(_dist(self.first[0], self.first[1], lat, lon, earth_km))))
@@ -102,12 +105,12 @@ class _GroupScan:
                     self.head_last = int(t[j - 1])
                 if j < n:
                     self.in_head, self.found = False, True
-                    self.run = [float(lat[j]), float(lon[j]), int(t[j]), int(t[j]), 1]
+                    self.run = [float(lat[j]), float(lon[j]), int(t[j]), int(t[j]), 1, before + j]
                     i = j + 1
                 else:
                     i = j
             elif self.run is None:
-                self.run = [float(lat[i]), float(lon[i]), int(t[i]), int(t[i]), 1]
+                self.run = [float(lat[i]), float(lon[i]), int(t[i]), int(t[i]), 1, before + i]
                 i += 1
             else:
                 j = _first_far(self.run[0], self.run[1], lat, lon, i, n, radius, earth_km)
@@ -116,7 +119,7 @@ class _GroupScan:
                     self.run[3] = int(t[j - 1])
                 if j < n:
                     self._close(dwell)
-                    self.run = [float(lat[j]), float(lon[j]), int(t[j]), int(t[j]), 1]
+                    self.run = [float(lat[j]), float(lon[j]), int(t[j]), int(t[j]), 1, before + j]
                     i = j + 1
                 else:
                     i = j
@@ -124,11 +127,11 @@ class _GroupScan:
     def _close(self, dwell):
         r = self.run
         if r[3] - r[2] >= dwell:
-            self.rows.append(self._row("stop", r[0], r[1], r[2], r[3], r[4]))
+            self.rows.append(self._row("stop", *r[:5], at=r[5]))
 
-    def _row(self, kind, lat, lon, start, last, n, flag=None, d1=None):
+    def _row(self, kind, lat, lon, start, last, n, flag=None, d1=None, at=None):
         dev, bucket, alat, alon = self.key
-        return (dev, bucket, alat, alon, kind, lat, lon, start, last, n, flag, d1)
+        return (dev, bucket, alat, alon, kind, lat, lon, start, last, n, flag, d1, at)
 
     def finish(self):
         if self.entering is None:
@@ -140,7 +143,7 @@ class _GroupScan:
                                        self.found))
         if self.run is not None:
             r = self.run
-            self.rows.append(self._row("exit", r[0], r[1], r[2], r[3], r[4]))
+            self.rows.append(self._row("exit", *r[:5], at=r[5]))
         return self.rows
 
 
@@ -155,14 +158,14 @@ def _walk(pdf, radius, dwell, earth_km):
     """
     dev = int(pdf["deviceid"].iloc[0])
     cols = {c: pdf[c].to_numpy() for c in
-            ("bucket", "a_lat", "a_lon", "kind", "lat", "lon", "start_us", "last_us", "n", "flag", "d1")}
+            ("bucket", "a_lat", "a_lon", "kind", "lat", "lon", "start_us", "last_us", "n", "flag", "d1", "at")}
     summary, spec_stops, spec_exit, rescans = {}, {}, {}, {}
     for i in range(len(pdf)):
         b, kind = int(cols["bucket"][i]), cols["kind"][i]
         fresh = cols["a_lat"][i] is None or cols["a_lat"][i] != cols["a_lat"][i]
         row = (float(cols["lat"][i]) if cols["lat"][i] is not None else None,
                float(cols["lon"][i]) if cols["lon"][i] is not None else None,
-               cols["start_us"][i], cols["last_us"][i], cols["n"][i])
+               cols["start_us"][i], cols["last_us"][i], cols["n"][i], b, cols["at"][i])
         if fresh:
             if kind == "summary":
                 summary[b] = (row[0], row[1], int(row[3]), int(row[4]), float(cols["d1"][i]))
@@ -182,15 +185,20 @@ def _walk(pdf, radius, dwell, earth_km):
     out = []
 
     def as_run(row):
-        return None if row is None else [row[0], row[1], int(row[2]), int(row[3]), int(row[4])]
+        """A run as found by a scan of one bucket, so that it ends in the bucket it starts in."""
+        if row is None:
+            return None
+        n, b, at = int(row[4]), row[5], int(row[6])
+        return [row[0], row[1], int(row[2]), int(row[3]), n, b, at, b, at + n - 1]
 
     def close(run):
         if run is not None and run[3] - run[2] >= dwell:
-            out.append(("stop", dev, None, run[0], run[1], run[2], run[3], run[4]))
+            out.append(("stop", dev, run[5], *run[:5], run[6], run[7], run[8]))
 
     def emit(rows):
         for r in rows:
-            out.append(("stop", dev, None, r[0], r[1], int(r[2]), int(r[3]), int(r[4])))
+            r = as_run(r)
+            out.append(("stop", dev, r[5], *r[:5], r[6], r[7], r[8]))
 
     buckets = sorted(summary)
     run, needs, k = None, [], 0
@@ -205,14 +213,14 @@ def _walk(pdf, radius, dwell, earth_km):
             run = as_run(spec_exit.get(b))
         elif d + d1 < radius - 1e-9:
             # Provably inside (with a margin for rounding; borderline buckets are rescanned).
-            run[3], run[4] = last_us, run[4] + count
+            run[3], run[4], run[7], run[8] = last_us, run[4] + count, b, count - 1
         else:
             got = rescans.get((b, run[0], run[1]))
             if got is None:
                 break
             head_n, head_last, found = got["head"]
             if head_n > 0:
-                run[3], run[4] = int(head_last), run[4] + head_n
+                run[3], run[4], run[7], run[8] = int(head_last), run[4] + head_n, b, head_n - 1
             if found:
                 close(run)
                 emit(got["stops"])
@@ -220,8 +228,7 @@ def _walk(pdf, radius, dwell, earth_km):
         k += 1
     if k == len(buckets):
         close(run)
-        return pd.DataFrame(out, columns=["kind", "deviceid", "bucket", "lat", "lon",
-                                          "start_us", "last_us", "n"])
+        return pd.DataFrame(out, columns=WALK_COLUMNS)
     # Follow every candidate entering anchor past the first missing rescan.
     candidates = {(run[0], run[1])}
     for b in buckets[k:]:
@@ -238,7 +245,7 @@ def _walk(pdf, radius, dwell, earth_km):
             else:
                 got = rescans.get((b, c[0], c[1]))
                 if got is None:
-                    needs.append(("need", dev, b, c[0], c[1], None, None, None))
+                    needs.append(("need", dev, b, c[0], c[1], *[None] * 6))
                     nxt.add(c)
                     if exit_row is not None:
                         nxt.add((exit_row[0], exit_row[1]))
@@ -248,8 +255,7 @@ def _walk(pdf, radius, dwell, earth_km):
                 else:
                     nxt.add(c)
         candidates = nxt
-    return pd.DataFrame(needs, columns=["kind", "deviceid", "bucket", "lat", "lon",
-                                        "start_us", "last_us", "n"])
+    return pd.DataFrame(needs, columns=WALK_COLUMNS)
 
 
 def _scan_group(pdf, radius, dwell, earth_km):
@@ -263,7 +269,7 @@ def _scan_group(pdf, radius, dwell, earth_km):
                pdf["t_us"].to_numpy(dtype=np.int64), radius, dwell, earth_km)
     return pd.DataFrame(group.finish(), columns=["deviceid", "bucket", "a_lat", "a_lon", "kind",
                                                  "lat", "lon", "start_us", "last_us", "n",
-                                                 "flag", "d1"])
+                                                 "flag", "d1", "at"])
 
 
 def _scan_groups(points: DataFrame, radius, dwell, earth_km, partitions) -> DataFrame:
@@ -280,7 +286,18 @@ def stop_points(valid: DataFrame, radius_km: float = 0.1, min_dwell_minutes: flo
                 rows_per_bucket: int = 1000000, partitions: int = None,
                 max_rounds: int = 10000) -> DataFrame:
     """Stops of every device: deviceid, start_time, end_time, anchor latitude and
-    longitude, readings.
+    longitude, readings."""
+    stops, _ = find_stops(valid, radius_km, min_dwell_minutes, rows_per_bucket, partitions, max_rounds)
+    return stops.select("deviceid", F.timestamp_micros("start_us").alias("start_time"),
+                        F.timestamp_micros("last_us").alias("end_time"),
+                        F.col("lat").alias("latitude"), F.col("lon").alias("longitude"),
+                        F.col("n").alias("readings"))
+
+
+def find_stops(valid: DataFrame, radius_km: float = 0.1, min_dwell_minutes: float = 10.0,
+               rows_per_bucket: int = 1000000, partitions: int = None,
+               max_rounds: int = 10000) -> tuple[DataFrame, DataFrame]:
+    """The stops with their places among the readings (see WALK_SCHEMA), and the readings in their buckets.
 
     All readings, sorted by device and event time, are cut into even ranges of at most
     about ``rows_per_bucket`` readings. A group is one device's part of a range, so no
@@ -346,8 +363,4 @@ def stop_points(valid: DataFrame, radius_km: float = 0.1, min_dwell_minutes: flo
     else:
         raise RuntimeError("stop detection did not settle; raise max_rounds")
 
-    stops = spark.read.schema(WALK_SCHEMA).parquet(stops_path)
-    return stops.select("deviceid", F.timestamp_micros("start_us").alias("start_time"),
-                        F.timestamp_micros("last_us").alias("end_time"),
-                        F.col("lat").alias("latitude"), F.col("lon").alias("longitude"),
-                        F.col("n").alias("readings"))
+    return spark.read.schema(WALK_SCHEMA).parquet(stops_path), points

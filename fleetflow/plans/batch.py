@@ -13,7 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetflow.operators import activity, latest, movement, quality, shape, words
+from fleetflow.operators import activity, geofence, latest, movement, quality, shape, trips, words
 from fleetflow.operators.framing import extract_fields as _extract_fields
 from fleetflow.operators.framing import split_objects as _split_objects
 from fleetflow.operators.framing import readings as _readings
@@ -354,6 +354,11 @@ def device_stop_points(spark: SparkSession, data_dir: str) -> DataFrame:
     return movement.stop_points(_valid(spark, data_dir))
 
 
+def device_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every journey of a device from one stop to its next, with times, places and distance."""
+    return trips.device_trips(_valid(spark, data_dir))
+
+
 def device_sessions(spark: SparkSession, data_dir: str, gap_minutes: float = 30.0) -> DataFrame:
     return movement.device_sessions(_valid(spark, data_dir), gap_minutes)
 
@@ -394,6 +399,29 @@ def position_clusters_kmeans(spark: SparkSession, data_dir: str, k: int = 8, see
     return position_clusters(saved(movement.latest_by_event_time(v), "device-positions"), k, seed)
 
 
+# Zones ----------------------------------------------------------------------
+
+def reading_zones(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each valid reading with the geofences it lies in."""
+    return geofence.reading_zones(_valid(spark, data_dir), Tables(spark, data_dir).zones())
+
+
+def zone_entries_exits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each device entered and left each zone."""
+    return geofence.entries_and_exits(_valid(spark, data_dir), Tables(spark, data_dir).zones())
+
+
+def zone_peak_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most devices in each zone at the same time, for yard and depot capacity."""
+    return geofence.peak_occupancy(_valid(spark, data_dir), Tables(spark, data_dir).zones())
+
+
+def zone_nearest_devices(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
+    """The devices now closest to each zone, as a dispatch list."""
+    newest = saved(latest_by_event_time(spark, data_dir), "device-positions")
+    return geofence.nearest_devices(newest, Tables(spark, data_dir).zones(), k)
+
+
 # Word count -----------------------------------------------------------------
 
 def split_words(spark: SparkSession, data_dir: str) -> DataFrame:

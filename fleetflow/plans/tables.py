@@ -5,7 +5,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetflow.operators.framing import readings
-from fleetflow.schema import CONSUMER_OFFSETS_SCHEMA, DEVICE_TABLE_SCHEMA, SENTENCE_SCHEMA
+from fleetflow.schema import CONSUMER_OFFSETS_SCHEMA, DEVICE_TABLE_SCHEMA, SENTENCE_SCHEMA, ZONE_SCHEMA
 from fleetflow.sources.hub import distinct_events, envelope, read_hub
 from fleetflow.sources.topic import read_topic, topic_messages
 
@@ -47,6 +47,9 @@ class Tables:
     def sentences(self) -> DataFrame:
         return self.spark.read.schema(SENTENCE_SCHEMA).parquet(self.path("sentences"))
 
+    def zones(self) -> DataFrame:
+        return self.spark.read.schema(ZONE_SCHEMA).parquet(self.path("zones"))
+
     def documents(self) -> DataFrame:
         return self.spark.read.parquet(self.path("documents")).select("doc_id", "text")
 

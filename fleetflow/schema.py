@@ -51,6 +51,15 @@ SENTENCE_SCHEMA = T.StructType([
     T.StructField("sentence", T.StringType()),
 ])
 
+#: Named circular geofences.
+ZONE_SCHEMA = T.StructType([
+    T.StructField("zone_id", T.LongType()),
+    T.StructField("name", T.StringType()),
+    T.StructField("latitude", T.DoubleType()),
+    T.StructField("longitude", T.DoubleType()),
+    T.StructField("radius_km", T.DoubleType()),
+])
+
 #: Common message envelope every source is normalised to.
 ENVELOPE_COLUMNS = ["part", "msg_offset", "arrived_at", "payload"]
 

@@ -5,8 +5,10 @@ Where the catalog supports ``MERGE INTO`` (for example a lakehouse table),
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from fleetflow.operators.latest import merge_device_table
+from fleetflow.operators.latest import merge_device_table, merge_topic_writes
 from fleetflow.schema import DEVICE_TABLE_SCHEMA
 from fleetflow.sinks.snapshots import Snapshots
 
@@ -34,6 +36,23 @@ class DeviceTable(Snapshots):
         return self.write(merge_device_table(self.spark.createDataFrame([], self.schema), readings))
 
 
+class TopicFedTable(DeviceTable):
+    """A device table filled from the topic, where relayed and older records can have equal arrival keys.
+
+    Each row keeps whether it came from a relayed record, so that batches may come in any order.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        Snapshots.__init__(self, spark, root, T.StructType([*DEVICE_TABLE_SCHEMA.fields, T.StructField("relayed", T.BooleanType())]))
+
+    def initialize(self, stored: DataFrame) -> int:
+        current = self.current_version()
+        return self.write(stored.select(*DEVICE_TABLE_SCHEMA.fieldNames(), F.lit(None).cast("boolean").alias("relayed"))) if current is None else current
+
+    def merge(self, readings: DataFrame) -> int:
+        return self.write(merge_topic_writes(self.read(), readings))
+
+
 def merge_sql(table: str, updates_view: str) -> str:
     """``MERGE INTO`` for catalogs that support it: the same last-arrival rule."""
     return f"""

@@ -18,15 +18,18 @@ from fleetflow.operators import shape
 from fleetflow.operators.activity import hourly_volume
 from fleetflow.operators.framing import default_on_error, extract_fields, readings, split_pieces
 from fleetflow.operators.latest import KEY_COLUMNS, VALUE_COLUMNS
+from fleetflow.operators.quality import latest_commits
 from fleetflow.operators.words import split_words
 from fleetflow.schema import FIELDS, RELAY_ACKS, SENTENCE_SCHEMA, TOPIC, arrival_key
-from fleetflow.sinks.device_table import DeviceTable
+from fleetflow.sinks.device_table import DeviceTable, TopicFedTable
 from fleetflow.sinks.outputs import EVENT_KEY, DashboardFeed, run_id, write_batch, write_changes
 from fleetflow.sources.hub import distinct_events, envelope, read_hub_stream, stream_files
 from fleetflow.sources.topic import decode_utf8, envelope_headers, read_topic_kafka, relayed_messages, topic_messages
 
 #: How often the relay saves hub progress when it runs continuously.
 RELAY_INTERVAL = "10 seconds"
+#: The consumer group in whose name the relay reads the hub.
+RELAY_GROUP = "relay-main"
 #: What tells one raw audit line from another.
 RAW_KEY = ("part", "msg_offset", "source")
 
@@ -138,13 +141,14 @@ def ingest_batch(batch: DataFrame, batch_id: int, run: str, outputs: Outputs, ta
 
 
 def ingest(spark: SparkSession, messages: DataFrame, outputs: Outputs, checkpoint: str,
-           stored: Optional[DataFrame] = None, dashboard=None, trigger: Optional[str] = None):
+           stored: Optional[DataFrame] = None, dashboard=None, trigger: Optional[str] = None,
+           table: Optional[DeviceTable] = None):
     """The loader stream: messages -> raw audit, readings -> reading audit and table upsert.
 
     ``stored`` seeds the device table when it has no version yet. The dashboard
-    feed is off unless an endpoint is given as ``dashboard``.
+    feed is off unless an endpoint is given as ``dashboard``. ``table`` replaces the table in ``outputs``.
     """
-    table = DeviceTable(spark, outputs.table)
+    table = table or DeviceTable(spark, outputs.table)
     if stored is not None:
         table.initialize(stored)
     feed = None if dashboard is None else DashboardFeed(spark, outputs.feed, dashboard)
@@ -185,6 +189,42 @@ def telemetry_job(spark: SparkSession, hub: DataFrame, stored: DataFrame, root:
     return outputs
 
 
+def outstanding(hub: DataFrame, commits: DataFrame, group: str = RELAY_GROUP) -> DataFrame:
+    """The hub stream from where ``group`` stopped reading: each partition from its latest commit, or whole without one."""
+    starts = latest_commits(commits.where((F.col("consumer_group") == group) & (F.col("source") == "hub"))).select(
+        F.col("part"), F.col("committed_offset").alias("_start"))
+    return hub.join(starts, "part", "left").where(F.col("_start").isNull() | (F.col("msg_offset") >= F.col("_start"))).select(hub.columns)
+
+
+def relay_commits(spark: SparkSession, topic_dir: str, group: str = RELAY_GROUP) -> DataFrame:
+    """The relay's position per hub partition, by the records that it has appended to the topic."""
+    return (spark.read.schema(RELAY_LOG_SCHEMA).parquet(topic_dir).groupBy("part")
+            .agg((F.max("msg_offset") + 1).alias("committed_offset"), F.current_timestamp().alias("committed_at"))
+            .select(F.lit(group).alias("consumer_group"), F.lit("hub").alias("source"), "part", "committed_offset", "committed_at"))
+
+
+def topic_fed_job(spark: SparkSession, hub: DataFrame, commits: DataFrame, retained: DataFrame, stored: DataFrame,
+                  root: str, trigger: Optional[str] = None) -> Outputs:
+    """Relay what is outstanding to a topic that already has records, and fill the device table from the topic alone.
+
+    ``retained`` is the stream of the records that the topic held before, and ``commits`` says how far the relay had
+    read the hub. The relay appends to the topic; the loader reads retained and appended records, the latter
+    with the place and arrival time of the hub event they copy. Relay and loader keep their own progress under ``root``, so
+    each goes on where it stopped, whatever happened to the other. The audits of retained and relayed records are
+    separate outputs, as a record of each can have the same partition and offset.
+    """
+    outputs, topic_dir = Outputs(root), os.path.join(root, "topic")
+    relay(spark, outstanding(hub, commits), topic_dir, os.path.join(root, "_relay_progress"), trigger=trigger)
+    if trigger is None:
+        relay_commits(spark, topic_dir).write.mode("append").parquet(os.path.join(root, "commits"))
+    table = TopicFedTable(spark, outputs.table)
+    table.initialize(stored)
+    for name, messages, relayed in (("retained", topic_messages(retained), False), ("relayed", relay_log_messages(spark, topic_dir), True)):
+        ingest(spark, messages.withColumn("relayed", F.lit(relayed)), Outputs(os.path.join(root, name)),
+               os.path.join(root, f"_{name}_progress"), trigger=trigger, table=table)
+    return outputs
+
+
 def fan_out(spark: SparkSession, hub: DataFrame, root: str, checkpoint: str,
             trigger: Optional[str] = None) -> Outputs:
     """One pass per batch feeding raw audit, storage and dashboard outputs.
