@@ -37,7 +37,7 @@ class Encoder:
     where a single space stands between two other characters.
     """
 
-    def __init__(self, path: str, most: int = 200_000):
+    def __init__(self, path: str, most: int = 500_000):
         from tokenizers import Tokenizer
 
         self.tokenizer, self.most = Tokenizer.from_file(path), most
@@ -173,7 +173,9 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
     """The stored documents: doc_id, start (ids of all documents before it), n_tokens, ids."""
     rows = spark.read.schema(STORED).orc(path).withColumn("file", F.col("_metadata.file_path"))
     files = rows.groupBy("file").agg(F.sum("n_tokens").alias("held"))
-    earlier = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
+    # Tasks number their files; as text, the names of 100,000 files and more are out of order.
+    number = F.regexp_extract("file", r"part-(\d+)[^/]*$", 1).cast("long")
+    earlier = Window.orderBy(number, "file").rowsBetween(Window.unboundedPreceding, -1)
     offsets = files.select("file", F.coalesce(F.sum("held").over(earlier), F.lit(0)).alias("offset"))
     # One row for each task that wrote: small beside any of the files.
     return rows.join(F.broadcast(offsets), "file").select(
