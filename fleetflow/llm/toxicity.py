@@ -155,24 +155,32 @@ def likelihood(chain: Chain, gaps: np.ndarray, evidence: np.ndarray, toxic: np.n
     return float((path - scale).mean())
 
 
+def stretches(places: list[int], values: list[float], n_words: int, label: int, most: int = 64):
+    """A tagged text in parts of up to ``most`` words with evidence: the words between them, their evidence, the words after, the label."""
+    between = np.diff([-1, *places]) - 1
+    for start in range(0, len(places), most):
+        last = min(start + most, len(places)) - 1
+        after = n_words - 1 - places[last] if last + 1 == len(places) else 0
+        yield between[start:last + 1], values[start:last + 1], after, label
+
+
 def fit_chain(table: dict[bytes, float], tagged: list[tuple[list[int], list[float], int, int]], steps: int = 60) -> Chain:
     """The chain that makes the tagged words likeliest.
 
     ``tagged`` has, for each text, the places and evidence of its words with
     evidence, its number of words and its label. In a toxic text these words are
-    toxic; all others are clean.
+    toxic; all others are clean. Long texts are fitted a stretch at a time.
     """
-    width = min(64, max((len(x[0]) for x in tagged), default=0))
     tagged = [x for x in tagged if x[0]]
     if not tagged:
         return Chain(table=table)
-    gaps, evidence, toxic = (np.full((len(tagged), width), v) for v in (-1.0, 0.0, 0.0))
-    tail = np.zeros(len(tagged))
-    for i, (places, values, n_words, label) in enumerate(tagged):
-        k = min(width, len(places))
-        gaps[i, :k] = np.diff([-1, *places[:k]]) - 1
-        evidence[i, :k], toxic[i, :k] = values[:k], label
-        tail[i] = (n_words if k == len(places) else places[k]) - 1 - places[k - 1]
+    parts = [part for x in tagged for part in stretches(*x)]
+    width = max(len(x[0]) for x in parts)
+    gaps, evidence, toxic = (np.full((len(parts), width), v) for v in (-1.0, 0.0, 0.0))
+    tail = np.zeros(len(parts))
+    for i, (between, values, after, label) in enumerate(parts):
+        k = len(between)
+        gaps[i, :k], evidence[i, :k], toxic[i, :k], tail[i] = between, values, label, after
     toxic = toxic.astype(int)
     start = Chain(table=table)
     first = np.array([start.enter, start.leave, start.stay, start.bias, start.weight])
