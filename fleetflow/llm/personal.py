@@ -22,6 +22,7 @@ CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 
 #: High-recall proposals: addresses written out, and numbers in groups with or without a leading mark.
+#: Addresses follow the limits of mail: 64 characters before the sign, 63 in each part of a name; names have up to six parts.
 SPELT = re.compile(r"[A-Za-z0-9._%+-]{1,64} ?(?:\(at\)|\[at\]|\{at\}|@) ?[A-Za-z0-9-]{1,63}"
                    r"(?: ?(?:\(dot\)|\[dot\]|\{dot\}|\.) ?[A-Za-z0-9-]{1,63}){1,5}", re.I)
 NUMBER = re.compile(r"(?<![0-9A-Za-z.+])(?:\+ ?|\()?[0-9](?:[ ().\-/·]{0,2}[0-9]){6,24}(?![0-9A-Za-z])")
@@ -60,7 +61,7 @@ def fixed_spans(text: str) -> list[Span]:
     """Spans that the fixed patterns find, by kind and start."""
     digits = lambda m: sum(x.isdigit() for x in m.group())
     found = [(0, s, e) for s, e in emails(text)]
-    found += [(1, *m.span()) for m in IP.finditer(text) if all(len(x) < 400 and int(x) <= 255 for x in m.group().split("."))]
+    found += [(1, *m.span()) for m in IP.finditer(text) if all(int(x.lstrip("0")[:4] or 0) <= 255 for x in m.group().split("."))]
     found += [(2, *m.span()) for m in CARD.finditer(text)
               if 13 <= digits(m) <= 19 and luhn(re.sub("[ -]", "", m.group()))]
     found += [(3, *m.span()) for m in PHONE.finditer(text) if 9 <= digits(m) <= 15]
@@ -116,12 +117,13 @@ def disproved(text: str, span: Span, fixed: list[Span]) -> bool:
     return not luhn(re.sub("[^0-9]", "", own)) if kind == 2 else bool(NO_PHONE.fullmatch(own))
 
 
-def fit(docs: DataFrame, max_documents: int = 20_000) -> BoostedTrees:
+def fit(docs: DataFrame, max_documents: int = 20_000, max_examples: int = 50_000) -> BoostedTrees:
     """Trees that tell personal data from look-alikes.
 
     They learn from up to ``max_documents`` texts with digits or @ signs, chosen by
     the hash of their ids. Spans of the fixed patterns are examples of personal data, as they stand and
-    as people also write them; proposals that a check disproves are the counter-examples. The rest teach nothing.
+    as people also write them; proposals that a check disproves are the counter-examples. The rest teach nothing. Of the different examples,
+    up to ``max_examples`` are used, chosen by their hash.
     """
     def examples(batches):
         for batch in batches:
@@ -143,7 +145,7 @@ def fit(docs: DataFrame, max_documents: int = 20_000) -> BoostedTrees:
     chosen = texts.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_documents).distinct()
     sample = texts.join(F.broadcast(chosen), "doc_id").select("text")
     found = (sample.mapInArrow(examples, "x array<double>, y int").groupBy("x", "y").count()
-             .orderBy(F.xxhash64("x"), "y").limit(50_000).collect())
+             .orderBy(F.xxhash64("x"), "y").limit(max_examples).collect())
     if not found:
         return BoostedTrees()
     return BoostedTrees().fit(np.array([r["x"] for r in found]), np.array([r["y"] for r in found]))

@@ -328,3 +328,27 @@ def test_empty_tables_give_empty_results(spark):
                    suffixes.without_repeats(docs), linechunks.without_repeated_chunks(docs), topk.nearest(vectors, vectors),
                    personal.find(docs, personal.fit(docs))):
         assert result.count() == 0
+
+
+def test_token_files_are_read_in_the_order_of_their_numbers(spark, tmp_path):
+    ids = "doc_id long, before long, n_tokens int, ids array<int>"
+    for number, rows in ((99_999, [(1, 0, 2, [5, 2])]), (100_000, [(2, 0, 1, [2])]), (10_000, [(0, 0, 3, [7, 7, 2])])):
+        spark.createDataFrame(rows, ids).coalesce(1).write.orc(str(tmp_path / str(number)))
+        (made,) = (tmp_path / str(number)).glob("part-*.orc")
+        (tmp_path / "all").mkdir(exist_ok=True)
+        os.link(made, tmp_path / "all" / f"part-{number:05d}-x.orc")
+    got = tokenfile.read_tokens(spark, str(tmp_path / "all")).collect()
+    assert {r.doc_id: r.start for r in got} == {0: 0, 1: 3, 2: 5}
+
+
+def test_addresses_may_have_any_number_of_leading_zeros():
+    zeros = "0" * 5000
+    assert personal.fixed_spans(f"{zeros}1.{zeros}.2.255") == [(1, 0, 10_008)]
+    assert personal.fixed_spans(f"{zeros}1.2.3.256") == []
+
+
+def test_long_texts_are_fitted_in_stretches():
+    places = sorted(random.Random(1).sample(range(5000), 300))
+    parts = list(toxicity.stretches(places, [float(p) for p in places], 5000, 1))
+    assert [v for _, values, _, _ in parts for v in values] == places and max(len(v) for _, v, _, _ in parts) == 64
+    assert sum(sum(between) + len(between) + after for between, _, after, _ in parts) == 5000
