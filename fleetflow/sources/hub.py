@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from fleetflow.schema import ENVELOPE_COLUMNS, HUB_SCHEMA
 from fleetflow.sinks import files
+from fleetflow.sources.seen import first_deliveries
 
 
 #: Files that a micro-batch reads at most, unless the caller says otherwise.
@@ -68,10 +69,10 @@ def read_hub_kafka(spark: SparkSession, options: dict, max_events: int = 1_000_0
 def distinct_events(hub: DataFrame) -> DataFrame:
     """Each captured event once: repeats share (part, msg_offset) and are identical.
 
-    In a stream this keeps the seen keys as state, so a repeat in any later batch
-    is still dropped.
+    In a stream a repeat in any later batch is dropped too, by the ranges of offsets seen so
+    far (:mod:`fleetflow.sources.seen`).
     """
-    return hub.dropDuplicates(["part", "msg_offset"])
+    return first_deliveries(hub) if hub.isStreaming else hub.dropDuplicates(["part", "msg_offset"])
 
 
 def envelope(hub: DataFrame) -> DataFrame:

@@ -22,7 +22,7 @@ from fleetflow.operators.quality import latest_commits
 from fleetflow.operators.words import split_words
 from fleetflow.schema import FIELDS, RELAY_ACKS, SENTENCE_SCHEMA, TOPIC, arrival_key
 from fleetflow.sinks.device_table import DeviceTable, TopicFedTable
-from fleetflow.sinks.outputs import EVENT_KEY, DashboardFeed, run_id, write_batch, write_changes
+from fleetflow.sinks.outputs import EVENT_KEY, DashboardFeed, Run, write_batch, write_changes
 from fleetflow.sources.hub import distinct_events, envelope, read_hub_stream, stream_files
 from fleetflow.sources.topic import decode_utf8, envelope_headers, read_topic_kafka, relayed_messages, topic_messages
 
@@ -45,9 +45,8 @@ def _start(writer, checkpoint: str, name: str, trigger: Optional[str]):
 
 def _changelog(root: str, checkpoint: str):
     """A foreachBatch function adding each batch's updated rows to a changelog."""
-    def write(batch: DataFrame, batch_id: int) -> None:
-        write_changes(batch, root, run_id(batch.sparkSession, checkpoint), batch_id)
-    return write
+    run = Run(SparkSession.active(), checkpoint)
+    return lambda batch, batch_id: write_changes(batch, root, run, batch_id)
 
 
 # Sources ---------------------------------------------------------------------
@@ -119,7 +118,7 @@ class Outputs:
         self.feed = os.path.join(root, "dashboard_feed")
 
 
-def ingest_batch(batch: DataFrame, batch_id: int, run: str, outputs: Outputs, table: DeviceTable,
+def ingest_batch(batch: DataFrame, batch_id: int, run: Run, outputs: Outputs, table: DeviceTable,
                  feed: Optional[DashboardFeed] = None) -> None:
     """One micro-batch of the loader: audit raw messages, parse, audit readings, upsert.
 
@@ -152,8 +151,8 @@ def ingest(spark: SparkSession, messages: DataFrame, outputs: Outputs, checkpoin
     if stored is not None:
         table.initialize(stored)
     feed = None if dashboard is None else DashboardFeed(spark, outputs.feed, dashboard)
-    writer = messages.writeStream.foreachBatch(
-        lambda df, bid: ingest_batch(df, bid, run_id(spark, checkpoint), outputs, table, feed))
+    run = Run(spark, checkpoint)
+    writer = messages.writeStream.foreachBatch(lambda df, bid: ingest_batch(df, bid, run, outputs, table, feed))
     return _with_retries(feed, lambda: _start(writer, checkpoint, "device_ingest", trigger))
 
 
@@ -232,10 +231,9 @@ def fan_out(spark: SparkSession, hub: DataFrame, root: str, checkpoint: str,
     The batch is read once and cached for all outputs. Stored readings keep their
     place in the hub, which tells a replayed reading from a new one.
     """
-    outputs = Outputs(root)
+    outputs, run = Outputs(root), Run(spark, checkpoint)
 
     def write(batch, batch_id):
-        run = run_id(spark, checkpoint)
         batch = batch.persist()
         try:
             write_batch(shape.raw_audit(batch), outputs.raw_audit, run, batch_id, RAW_KEY)
@@ -256,9 +254,9 @@ def fan_out(spark: SparkSession, hub: DataFrame, root: str, checkpoint: str,
 def dashboard_feed(spark: SparkSession, hub: DataFrame, endpoint, root: str, checkpoint: str,
                    trigger: Optional[str] = None) -> DashboardFeed:
     """Push one ``message`` event per reading to a caller-supplied endpoint (opt-in)."""
-    feed = DashboardFeed(spark, Outputs(root).feed, endpoint)
+    feed, run = DashboardFeed(spark, Outputs(root).feed, endpoint), Run(spark, checkpoint)
     stream = envelope(distinct_events(hub)).writeStream.foreachBatch(
-        lambda df, bid: feed.push(shape.dashboard_json(readings(df)), run_id(spark, checkpoint), bid))
+        lambda df, bid: feed.push(shape.dashboard_json(readings(df)), run, bid))
     _with_retries(feed, lambda: _start(stream, checkpoint, "dashboard_feed", trigger))
     return feed
 
@@ -286,17 +284,18 @@ def latest_positions(spark: SparkSession, hub: DataFrame, log_dir: str, checkpoi
 
 
 def bounded_drain(spark: SparkSession, log_dir: str, table_dir: str, checkpoint: str,
-                  stored: Optional[DataFrame] = None):
-    """Drain a segmented hub log one segment per batch into the device table.
+                  stored: Optional[DataFrame] = None, segments_per_batch: int = 1):
+    """Drain a segmented hub log some segments per batch into the device table.
 
     With segments of at most N events (:func:`fleetflow.sources.capture.write_segments`)
-    no batch reads more than N events; the run stops when the backlog is empty.
+    no batch reads more than N events from each, and each is read by a task of its own; the
+    run stops when the backlog is empty.
     Returns the finished query, whose progress lists each batch's input rows.
     """
     table = DeviceTable(spark, table_dir)
     if stored is not None:
         table.initialize(stored)
-    stream = read_hub_stream(spark, log_dir, max_files_per_trigger=1)
+    stream = read_hub_stream(spark, log_dir, max_files_per_trigger=segments_per_batch)
     writer = envelope(stream).writeStream.foreachBatch(lambda df, bid: table.merge(readings(df)))
     return _start(writer, checkpoint, "bounded_drain", None)
 
@@ -323,13 +322,13 @@ def hourly_volume_stream(spark: SparkSession, hub: DataFrame, log_dir: str, chec
                          trigger: Optional[str] = None):
     """Messages, readings and full readings per (part, arrival hour) as a windowed stream.
 
-    Windows are kept as state without a watermark, so no message is dropped as
-    late; each batch logs the running counts of the windows it changed.
-    :func:`fleetflow.sinks.outputs.close_hours` gives each window out once it is final.
+    Each batch logs the counts of its own messages. Nothing is dropped as late, and no
+    window is held as state. :func:`fleetflow.sinks.outputs.close_hours` adds the counts up
+    and gives each window out once it is final.
     """
-    msgs = envelope(distinct_events(hub))
-    agg = hourly_volume(default_on_error(extract_fields(message_fragments(msgs))))
-    writer = agg.writeStream.outputMode("update").foreachBatch(_changelog(log_dir, checkpoint))
+    run = Run(spark, checkpoint)
+    writer = envelope(distinct_events(hub)).writeStream.foreachBatch(lambda df, bid: write_batch(
+        hourly_volume(default_on_error(extract_fields(message_fragments(df)))), log_dir, run, bid))
     return _start(writer, checkpoint, "hourly_volume", trigger)
 
 
