@@ -18,7 +18,7 @@ from fleetflow.llm.components import connected_components
 from fleetflow.llm.tables import id_and_text, pieces, saved
 
 #: Shingles that a task gathers before it deals them out, and that one region or part of it holds at most.
-GATHERED, HELD = 1 << 21, 1 << 21
+GATHERED, HELD = 1 << 20, 1 << 21
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -55,7 +55,7 @@ def gathered(batches, words: int):
             if held >= GATHERED:
                 yield np.array(ids), np.array([len(x) for x in sets]), np.concatenate(sets)
                 ids, sets, held = [], [], 0
-    if held:
+    if ids:
         yield np.array(ids), np.array([len(x) for x in sets]), np.concatenate(sets)
 
 
@@ -66,7 +66,7 @@ def parts_of(hashes: np.ndarray, bits: int) -> np.ndarray:
 
 
 def shared_shingles(texts: DataFrame, words: int, bits: int) -> DataFrame:
-    """Shingles that several documents hold: (part, hashes, counts), packed by range of hashes.
+    """Shingles that several documents hold: (part, hashes, counts), packed by range of hashes, and the number of all (total).
 
     Tasks count their own documents first, so a common shingle is sent once by each.
     """
@@ -88,10 +88,10 @@ def shared_shingles(texts: DataFrame, words: int, bits: int) -> DataFrame:
         totals = np.add.reduceat(counts, first) if len(first) else counts
         many = totals > 1
         return pa.table([pa.array([rows.column(0)[0].as_py()], pa.int32()), pa.array([hashes[first][many].tobytes()]),
-                         pa.array([totals[many].tobytes()])], ["part", "hashes", "counts"])
+                         pa.array([totals[many].tobytes()]), pa.array([int(counts.sum())])], ["part", "hashes", "counts", "total"])
 
     schema = "part int, hashes binary, counts binary"
-    return saved(texts.mapInArrow(count, schema).groupBy("part").applyInArrow(add, schema), "shared-shingles")
+    return saved(texts.mapInArrow(count, schema).groupBy("part").applyInArrow(add, schema + ", total long"), "shared-shingles")
 
 
 def commonest(shared: DataFrame, above: int) -> tuple[np.ndarray, np.ndarray]:
@@ -108,11 +108,13 @@ def commonest(shared: DataFrame, above: int) -> tuple[np.ndarray, np.ndarray]:
     return hashes[order], rows.n.to_numpy(np.int64)[order]
 
 
-PACKED = "part int, block long, hashes binary, docs binary, counts binary, ids binary, sizes binary"
+PACKED = "part int, block long, hashes binary, docs binary, counts binary, ids binary, sizes binary, keys binary"
 
 
-def rare_shingles(texts: DataFrame, shared: DataFrame, total: int, words: int, bits: int, share: float) -> DataFrame:
-    """(shingle, doc_id, size): each document's rarest shingles, as many as any close document must share one of.
+def rare_shingles(texts: DataFrame, shared: DataFrame, words: int, bits: int, share: float) -> DataFrame:
+    """(doc_id, size, key, shingle): each document's rarest shingles, as many as any close document must share one of.
+
+    A row without a shingle gives each document's key, which equal sets share (null for empty ones).
 
     Documents of overlap ``share`` have a shingle in common among the first
     size - needed + 1 of each, whatever order all of them follow. Here it is the
@@ -122,7 +124,7 @@ def rare_shingles(texts: DataFrame, shared: DataFrame, total: int, words: int, b
     Counts are looked up by ranges of hashes. The few shingles that hold more than an
     eighth of an average range each (at most eight for each range) are known to all tasks beforehand.
     """
-    hot, hot_counts = commonest(shared, total >> bits + 3)
+    hot, hot_counts = commonest(shared, (shared.agg(F.sum("total")).first()[0] or 0) >> bits + 3)
 
     def deal(batches):
         from pyspark import TaskContext
@@ -132,7 +134,8 @@ def rare_shingles(texts: DataFrame, shared: DataFrame, total: int, words: int, b
             at = np.searchsorted(hot, hashes)
             known = hot[np.minimum(at, len(hot) - 1)] == hashes if len(hot) else np.zeros(len(hashes), bool)
             header = [[block & (1 << bits) - 1], [block], [hashes[known].tobytes()], [docs[known].tobytes()],
-                      [hot_counts[at[known]].tobytes()], [ids.astype(np.int64).tobytes()], [sizes.astype(np.int64).tobytes()]]
+                      [hot_counts[at[known]].tobytes()], [ids.astype(np.int64).tobytes()], [sizes.astype(np.int64).tobytes()],
+                      [b"".join(xxhash.xxh3_128_digest(x.tobytes()) for x in np.split(hashes, np.cumsum(sizes)[:-1]))]]
             yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(header, types)], names)
             order = np.argsort((hashes[~known] >> np.uint64(64 - bits)).astype(np.uint32), kind="stable")
             hashes, docs = hashes[~known][order], docs[~known][order]
@@ -140,17 +143,17 @@ def rare_shingles(texts: DataFrame, shared: DataFrame, total: int, words: int, b
             for start in range(0, 1 << bits, 256):
                 some = range(start, min(start + 256, 1 << bits))
                 rows = [some, [block] * len(some), [hashes[at[p]:at[p + 1]].tobytes() for p in some],
-                        [docs[at[p]:at[p + 1]].tobytes() for p in some], *[[None] * len(some)] * 3]
+                        [docs[at[p]:at[p + 1]].tobytes() for p in some], *[[None] * len(some)] * 4]
                 yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(rows, types)], names)
             block += 1
 
-    types = [pa.int32(), pa.int64(), *[pa.binary()] * 5]
-    names = ["part", "block", "hashes", "docs", "counts", "ids", "sizes"]
+    types = [pa.int32(), pa.int64(), *[pa.binary()] * 6]
+    names = ["part", "block", "hashes", "docs", "counts", "ids", "sizes", "keys"]
 
     def look_up(batches):
         part = None
         for batch in batches:
-            for p, block, h, d, c, ids, sizes in zip(*(x.to_pylist() for x in batch.columns)):
+            for p, block, h, d, c, ids, sizes, keys in zip(*(x.to_pylist() for x in batch.columns)):
                 hashes = np.frombuffer(h, np.uint64)
                 if block < 0:
                     part, known, counts = p, hashes, np.frombuffer(c, np.int64)
@@ -162,7 +165,7 @@ def rare_shingles(texts: DataFrame, shared: DataFrame, total: int, words: int, b
                     found = known[at] == hashes
                     h, c = hashes[found].tobytes(), counts[at[found]].tobytes()
                     d = np.frombuffer(d, np.uint32)[found].tobytes()
-                yield pa.RecordBatch.from_arrays([pa.array([x], t) for x, t in zip((p, block, h, d, c, ids, sizes), types)], names)
+                yield pa.RecordBatch.from_arrays([pa.array([x], t) for x, t in zip((p, block, h, d, c, ids, sizes, keys), types)], names)
 
     def choose(rows: pa.Table) -> pa.Table:
         hashes, docs, counts, ids, sizes = (
@@ -173,13 +176,17 @@ def rare_shingles(texts: DataFrame, shared: DataFrame, total: int, words: int, b
         held = np.bincount(docs, minlength=len(ids))
         rank = np.arange(len(docs)) - np.repeat(np.cumsum(held) - held, held) + (sizes - held)[docs]
         first = rank <= (sizes - needed(sizes, share))[docs]
-        return pa.table([pa.array(hashes[first].view(np.int64)), pa.array(ids[docs[first]]), pa.array(sizes[docs[first]])],
-                        ["shingle", "doc_id", "size"])
+        keys = b"".join(x for x in rows.column(7).to_pylist() if x)
+        own = [keys[16 * i:16 * i + 16] if n else None for i, n in enumerate(sizes)]
+        columns = [[*ids, *ids[docs[first]]], [*sizes, *sizes[docs[first]]], [*own, *[None] * int(first.sum())],
+                   [*[None] * len(ids), *hashes[first].view(np.int64)]]
+        return pa.table([pa.array(x, t) for x, t in zip(columns, (pa.int64(), pa.int64(), pa.binary(), pa.int64()))],
+                        ["doc_id", "size", "key", "shingle"])
 
     known = shared.select("part", F.lit(-1).cast("long").alias("block"), "hashes", F.lit(None).cast("binary").alias("docs"), "counts",
-                          *[F.lit(None).cast("binary").alias(c) for c in ("ids", "sizes")])
+                          *[F.lit(None).cast("binary").alias(c) for c in ("ids", "sizes", "keys")])
     looked = texts.mapInArrow(deal, PACKED).union(known).repartition("part").sortWithinPartitions("part", "block").mapInArrow(look_up, PACKED)
-    return saved(looked.groupBy("block").applyInArrow(choose, "shingle long, doc_id long, size long"), "rare-shingles")
+    return saved(looked.groupBy("block").applyInArrow(choose, "doc_id long, size long, key binary, shingle long"), "rare-shingles")
 
 
 class Sets:
@@ -321,15 +328,14 @@ def similar_documents(docs: DataFrame, words: int = 4, share: float = 0.85, held
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(map(len, sets), pa.int64()), pa.array(keys, pa.binary())],
                                              ["doc_id", "n_shingles", "key"])
 
-    sizes = saved(texts.mapInArrow(sized, "doc_id long, n_shingles long, key binary"), "shingle-counts")
-    classes = saved(sizes.where("key is not null").groupBy("key").agg(F.min("doc_id").alias("first"), F.max("n_shingles").alias("size")), "equal-sets")
-    firsts = classes.select(F.col("first").alias("doc_id"))
-    total = sizes.agg(F.sum("n_shingles")).first()[0] or 0
-
     bits = max(1, math.ceil(math.log2(4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))))
     named = texts.where("doc_id is not null")
+    found = rare_shingles(named, shared_shingles(named, words, bits), words, bits, share)
+    sizes = found.where("shingle is null").select("doc_id", F.col("size").alias("n_shingles"), "key").union(
+        texts.where("doc_id is null").mapInArrow(sized, "doc_id long, n_shingles long, key binary"))
+    classes = saved(sizes.where("key is not null").groupBy("key").agg(F.min("doc_id").alias("first")), "equal-sets")
     # Copies are left out here rather than from the texts, which then needn't be shuffled.
-    rare = rare_shingles(named, shared_shingles(named, words, bits), total, words, bits, share).join(firsts, "doc_id", "left_semi")
+    rare = found.where("shingle is not null").join(classes.select(F.col("first").alias("doc_id")), "doc_id", "left_semi")
     pivots = rare.groupBy("shingle").agg(F.min("doc_id").alias("pivot"), F.count("*").alias("members")).where("members > 1")
     members = saved(rare.join(pivots.drop("members"), "shingle").select("pivot", "doc_id", "size").distinct(), "regions")
 
@@ -340,6 +346,6 @@ def similar_documents(docs: DataFrame, words: int = 4, share: float = 0.85, held
 
     sets = saved(texts.join(members.select("doc_id").distinct(), "doc_id", "left_semi").mapInArrow(packed, "doc_id long, hashes binary"), "shingle-sets")
     roots = connected_components(close_links(members, sets, share, held))
-    found = classes.join(roots, classes["first"] == roots.node, "left").select("key", F.coalesce("root", "first").alias("root"))
-    return sizes.join(found, "key", "left").select(
+    joined = classes.join(roots, classes["first"] == roots.node, "left").select("key", F.coalesce("root", "first").alias("root"))
+    return sizes.join(joined, "key", "left").select(
         "doc_id", "n_shingles", F.when(F.col("key").isNull(), F.col("doc_id")).otherwise(F.col("root")).alias("component_id"))
