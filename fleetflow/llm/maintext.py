@@ -4,7 +4,7 @@ import math
 import re
 from collections import Counter, deque
 from html.parser import HTMLParser
-from itertools import islice
+from itertools import islice, takewhile
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -30,24 +30,35 @@ SIDE_WORDS = frozenset(
     "navigation newsletter notice notices notification pager pagination popup promo promoted promotion recommended related "
     "replies respond search share sharing sidebar signup skip social sponsor sponsored subscribe toolbar trending widget".split())
 HEADER_WORDS = frozenset("header masthead".split())
+#: Words that say nothing of their own beside one of ``SIDE_WORDS``: ``share-buttons`` is a share part, ``share-price`` need not be.
+PLAIN_WORDS = MAIN_WORDS | frozenset(
+    "area articles bar block body bottom box btn button buttons card center container group holder icon icons inline inner item items "
+    "js left link links list message mid middle module outer overlay panel placeholder posts region right row section sticky "
+    "slot space stories text title top unit us wrap wrapper zone".split())
 NAMES = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 #: Scores are in hundredths of log odds of being main text.
-MAIN_PART, SIDE_PART, HIDDEN_PART = 400, -900, -1000
+MAIN_PART, DOUBTFUL_PART, SIDE_PART, HIDDEN_PART = 450, 100, -900, -1000
 #: Capacity of the edge between blocks in a row, and of the edge between blocks with one parent.
 NEXT, SIBLING = 20, 80
 
 
 def mark(tag: str, attributes: dict[str, str | None]) -> str:
-    """What an element's name and attributes say of its text: hidden, side, main, header or nothing."""
+    """What an element's name and attributes say of its text: hidden, side, doubtful, main, header or nothing.
+
+    Doubtful elements have a side word only within longer names, beside words with a meaning of their own.
+    """
     if tag in ("html", "body"):
         return ""
-    names = {x.lower() for k in ("class", "id", "role") for x in NAMES.findall(attributes.get(k) or "")}
+    given = [{x.lower() for x in NAMES.findall(name)} for k in ("class", "id", "role") for name in (attributes.get(k) or "").split()]
+    names = set().union(*given)
     if "hidden" in attributes or attributes.get("aria-hidden") == "true" or re.search(
             r"display\s*:\s*none", attributes.get("style") or ""):
         return "hidden"
-    if tag in SIDE_TAGS or names & SIDE_WORDS and not tag in MAIN_TAGS:
+    if tag in SIDE_TAGS:
         return "side"
+    if names & SIDE_WORDS and tag not in MAIN_TAGS:
+        return "side" if any(x & SIDE_WORDS and x <= SIDE_WORDS | PLAIN_WORDS for x in given) else "doubtful"
     if tag in MAIN_TAGS or names & MAIN_WORDS:
         return "main"
     return "header" if tag == "header" or names & HEADER_WORDS else ""
@@ -65,7 +76,9 @@ def spread(elements: list[tuple[int, str, str]], wrappers: set[int], inner: set[
             around = HIDDEN_PART
         elif i in inner or kind == "main" and around >= 0:
             around = MAIN_PART
-        elif around >= 0 and i not in wrappers and (kind == "side" or kind == "header" and not around):
+        elif around > 0 and kind == "doubtful":
+            around = DOUBTFUL_PART
+        elif around >= 0 and i not in wrappers and (kind in ("side", "doubtful") or kind == "header" and not around):
             around = SIDE_PART
         scores.append(around)
     return scores
@@ -114,7 +127,9 @@ class Blocks(HTMLParser):
             self.text, self.linked = [], 0
 
     def pop_to(self, k: int) -> None:
-        if any(x[0] not in INLINE for x in self.open[k:]):
+        closed = [x[0] for x in self.open[k:]]
+        if self.unseen == sum(x in UNSEEN for x in closed) and any(
+                x not in INLINE for x in takewhile(lambda x: x not in UNSEEN, closed)):
             self.end_block()
         for tag, _ in self.open[k:]:
             self.unseen -= tag in UNSEEN
@@ -139,10 +154,11 @@ class Blocks(HTMLParser):
             return
         if tag not in IN_HEAD:
             self.close_open({"head"}, set())
-        if tag not in INLINE and tag not in UNSEEN:
+        if tag in CLOSES:
+            self.close_open(*CLOSES[tag])
+        # An icon within a paragraph may have a title or other elements, which do not end the paragraph.
+        if tag not in INLINE and tag not in UNSEEN and not self.unseen:
             self.close_open({"p"}, {"table", "button", "div", "section", "article"})
-            if tag in CLOSES:
-                self.close_open(*CLOSES[tag])
             self.end_block()
         if tag == "hr":
             return
@@ -175,14 +191,18 @@ class Blocks(HTMLParser):
 
     def parse_marked_section(self, i, report=1):
         end = self.rawdata.find(">", i)
-        return end + 1 if end >= 0 else -1
+        return end + 1 if end >= 0 else len(self.rawdata)
 
 
 def block_score(text: str, linked: int, around: int) -> int:
-    """Log odds, in hundredths, that a block is main text: its part of the page, length, sentences and links."""
+    """Log odds, in hundredths, that a block is main text: its part of the page, length, sentences and links.
+
+    Within a main part, links are text like any other, such as a list of sources.
+    """
     words = text.count(" ") + 1
     ends = text[-1] in ".!?…:;\"'”»)"
-    return round(around - 250 + 80 * math.log2(1 + words) * (1 if ends else 0.6) + 80 * ends - 500 * min(1.0, linked / len(text)))
+    links = 0 if around == MAIN_PART else min(1.0, linked / len(text))
+    return round(around - 250 + 80 * math.log2(1 + words) * (1 if ends else 0.6) + 80 * ends - 500 * links)
 
 
 def source_side(scores: list[int], edges: list[tuple[int, int, int]]) -> list[bool]:
@@ -242,7 +262,9 @@ def main_text(html: str | None) -> str:
 
     Blocks are labelled together: each block's log odds of being main text tie
     it to one side, and edges between neighbours and between blocks with one parent make
-    it dear to part them. The minimum cut is the cheapest labelling.
+    it dear to part them. The minimum cut is the cheapest labelling. Where no block is
+    likelier than not to be main text, as on a page of a few words, all stay but
+    boilerplate and links.
     """
     if not html:
         return ""
@@ -252,6 +274,8 @@ def main_text(html: str | None) -> str:
     page.end_block()
     parts = part_scores(page.elements, page.found)
     scores = [block_score(text, linked, parts[i]) for text, linked, i, _ in page.found]
+    if not any(x > 0 for x in scores):
+        return "\n".join(text for text, linked, i, _ in page.found if parts[i] >= 0 and 2 * linked <= len(text))
     edges, last = [(i, i + 1, NEXT) for i in range(len(scores) - 1)], {}
     for i, (_, _, _, parent) in enumerate(page.found):
         if parent in last:

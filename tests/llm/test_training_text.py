@@ -262,6 +262,33 @@ def test_main_text_within_a_marked_wrapper_is_kept():
     assert maintext.main_text(f"<div hidden><main>{story}</main></div>") == ""
 
 
+def test_main_text_keeps_every_part_of_an_article():
+    line = "<p>The first sentence of the story is here, and it goes on for a while.</p>"
+    text = line[3:-4]
+    for part, kept in (("<p><a href=x>All of it is a link</a></p>", "\nAll of it is a link"),
+                       ("<ul><li><a href=x>One</a><li><a href=y>Two</a></ul>", "\nOne\nTwo"),
+                       ("<p class=form-factor>It is small.</p>", "\nIt is small."),
+                       ("<p class='share-price'>Shares fell by a tenth.</p>", "\nShares fell by a tenth."),
+                       ("<p>An <svg aria-hidden=true><title>icon</title><g><path d=x /></g></svg> icon <script>x()</script> here.</p>", "\nAn icon here."),
+                       ("<div class=ad>Buy.</div><p><a href=x>Short</a></p><div class=ad>Buy.</div>", "\nShort"),
+                       *((f"<div class={name}>Buy our things now, they are cheap.</div>", "") for name in (
+                           "ad-slot", "share-buttons", "cookie-notice", "newsletter-signup", "adBanner", "related-articles"))):
+        assert maintext.main_text(f"<body><nav><a href=x>Home</a></nav><article>{line}{part}{line}</article></body>") == f"{text}{kept}\n{text}", part
+
+
+def test_main_text_of_a_page_of_a_few_words():
+    assert maintext.main_text("<p>Hi.</p>") == "Hi."
+    assert maintext.main_text("<nav>Home</nav><p>Hi.</p><p><a href=x>More</a></p><footer>Us</footer>") == "Hi."
+    assert maintext.main_text("<ul><li>One <button>Buy<li>Two</ul>") == "One\nTwo"
+
+
+def test_main_text_of_very_long_and_deep_pages():
+    rng = random.Random(3)
+    lines = [prose(rng, 30) + "." for _ in range(3000)]
+    assert maintext.main_text("<article>" + "".join(f"<p>{x}" for x in lines) + "</article>") == "\n".join(lines)
+    assert maintext.main_text("<div>" * 5000 + lines[0]) == lines[0]
+
+
 def test_personal_data_is_found(spark):
     # Addresses and numbers made up for the test.
     texts = [None, "", "to a.b@mail.example.com, +1 (578) 555-6437 or 10.0.0.256 and 10.0.0.25", "4111 1111 1111 1111 and 4111 1111 1111 1112",
