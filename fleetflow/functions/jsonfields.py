@@ -59,7 +59,19 @@ def literal_text(value: Column, fragment: Column, name: str) -> Column:
 def int32_value(text: Column) -> Column:
     """A decimal number truncated toward zero; null when non-numeric or beyond 32 bits."""
     whole = F.regexp_replace(text, r"(?<=[0-9])\.[0-9]*\s*$", "")
-    return whole.try_cast("decimal(38,18)").try_cast("int")
+    return F.when(text.contains("e") | text.contains("E"), with_exponent(text)).otherwise(
+        whole.try_cast("decimal(38,18)").try_cast("int"))
+
+
+def with_exponent(text: Column) -> Column:
+    """Like :func:`int32_value`, for a number with an exponent: the fraction is cut after the point has moved."""
+    sign, whole, fraction, exponent = (
+        F.regexp_extract(text, r"^\s*([+-]?)([0-9]*)\.?([0-9]*)[eE]([+-]?[0-9]+)\s*$", k) for k in range(1, 5))
+    given = F.concat(whole, fraction)
+    digits = F.ltrim(given, F.lit("0"))
+    places = F.length(whole) + exponent.try_cast("decimal(38,0)") - F.length(given) + F.length(digits)
+    return F.when(given != "", F.when((digits == "") | (places <= 0), F.lit(0)).when(
+        places <= 10, F.concat(sign, F.rpad(digits, places.cast("int"), F.lit("0"))).try_cast("int")))
 
 
 def double_value(text: Column) -> Column:

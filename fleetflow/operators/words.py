@@ -1,5 +1,7 @@
 """The documented word count: words of a text stream and their counts."""
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,6 +35,25 @@ def running_word_count(words: DataFrame, id_col: str = "sentence_id",
     return running_count(words, "word", [id_col, "pos"], bucket)
 
 
+def number_occurrences(words: DataFrame) -> DataFrame:
+    """The stream ``words`` (sentence_id, pos, word) with ``n``, the count of the same word up to then.
+
+    The state is one number per word. Within a batch, occurrences count in (sentence_id, pos) order, and
+    batches count in the order they come, so sentences that come in order of their ids give the
+    rows of :func:`running_word_count`, however they are split. A task holds one word's
+    places of one batch at a time; the stream's trigger bounds the batch.
+    """
+    def number(key, frames, state):
+        before = state.get[0] if state.exists else 0
+        rows = pd.concat(list(frames)).sort_values(["sentence_id", "pos"], na_position="first")
+        rows["n"] = np.arange(before + 1, before + len(rows) + 1)
+        state.update((before + len(rows),))
+        yield rows[["sentence_id", "pos", "word", "n"]]
+
+    return words.groupBy("word").applyInPandasWithState(
+        number, "sentence_id long, pos int, word string, n long", "seen long", "append", "NoTimeout")
+
+
 def top_words(totals: DataFrame, k: int = 20) -> DataFrame:
     """The ``k`` most frequent words, ties by word in code-point order."""
     from pyspark.sql import Window

@@ -19,10 +19,10 @@ from fleetflow.operators.activity import hourly_volume
 from fleetflow.operators.framing import default_on_error, extract_fields, readings, split_pieces
 from fleetflow.operators.latest import KEY_COLUMNS, VALUE_COLUMNS
 from fleetflow.operators.quality import latest_commits
-from fleetflow.operators.words import split_words
+from fleetflow.operators.words import number_occurrences, split_words
 from fleetflow.schema import FIELDS, RELAY_ACKS, SENTENCE_SCHEMA, TOPIC, arrival_key
 from fleetflow.sinks.device_table import DeviceTable, TopicFedTable
-from fleetflow.sinks.outputs import EVENT_KEY, DashboardFeed, Run, write_batch, write_changes
+from fleetflow.sinks.outputs import EVENT_KEY, DashboardFeed, Hours, Run, write_batch, write_changes
 from fleetflow.sources.hub import distinct_events, envelope, read_hub_stream, stream_files
 from fleetflow.sources.topic import decode_utf8, envelope_headers, read_topic_kafka, relayed_messages, topic_messages
 
@@ -318,18 +318,35 @@ def message_fragments(msgs: DataFrame) -> DataFrame:
                     F.when(F.col("pos").isNotNull(), F.concat("piece", F.lit("}"))).alias("fragment")))
 
 
-def hourly_volume_stream(spark: SparkSession, hub: DataFrame, log_dir: str, checkpoint: str,
-                         trigger: Optional[str] = None):
+VOLUME_SCHEMA = T.StructType([
+    T.StructField("part", T.IntegerType()), T.StructField("window_start", T.TimestampType()),
+    T.StructField("messages", T.LongType()), T.StructField("readings", T.LongType()),
+    T.StructField("full_readings", T.LongType()),
+])
+
+
+def hourly_volume_stream(spark: SparkSession, hub: DataFrame, out_dir: str, checkpoint: str,
+                         trigger: Optional[str] = None) -> Hours:
     """Messages, readings and full readings per (part, arrival hour) as a windowed stream.
 
-    Each batch logs the counts of its own messages. Nothing is dropped as late, and no
-    window is held as state. :func:`fleetflow.sinks.outputs.close_hours` adds the counts up
-    and gives each window out once it is final.
+    Each hour is written once it is final, and nothing is dropped as late (see
+    :class:`fleetflow.sinks.outputs.Hours`). A drain ends with the hours that are still open.
     """
-    run = Run(spark, checkpoint)
-    writer = envelope(distinct_events(hub)).writeStream.foreachBatch(lambda df, bid: write_batch(
-        hourly_volume(default_on_error(extract_fields(message_fragments(df)))), log_dir, run, bid))
-    return _start(writer, checkpoint, "hourly_volume", trigger)
+    hours = Hours(spark, out_dir, VOLUME_SCHEMA, Run(spark, checkpoint))
+    writer = envelope(distinct_events(hub)).writeStream.foreachBatch(lambda df, bid: hours.add(
+        hourly_volume(default_on_error(extract_fields(message_fragments(df)))), bid))
+    _start(writer, checkpoint, "hourly_volume", trigger)
+    if trigger is None:
+        hours.end()
+    return hours
+
+
+def word_occurrences(spark: SparkSession, sentences: DataFrame, out_dir: str, checkpoint: str,
+                     trigger: Optional[str] = None):
+    """Every word of the sentence stream with its count so far, each occurrence once."""
+    writer = (number_occurrences(split_words(sentences)).writeStream.format("parquet")
+              .option("path", out_dir).outputMode("append"))
+    return _start(writer, checkpoint, "word_occurrences", trigger)
 
 
 def read_sentences_stream(spark: SparkSession, path: str, max_files_per_trigger: Optional[int] = None):

@@ -1,7 +1,9 @@
 """Framing, field extraction and the first-failure default rule, on hand-built rows."""
 
 import pytest
+from pyspark.sql import functions as F
 
+from fleetflow.functions.jsonfields import int32_value
 from fleetflow.operators.framing import default_on_error, extract_fields, readings, split_objects
 
 ENVELOPE = "part int, msg_offset long, arrived_at timestamp, payload string"
@@ -121,3 +123,10 @@ def test_one_parse_per_fragment_in_the_plan(spark):
     plan = r.where("fields_read = 4")._jdf.queryExecution().executedPlan().toString()
     assert plan.count("from_json") == 1
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
+
+
+def test_numbers_are_cut_toward_zero(spark):
+    want = {"0.99999999999999999999e1": 9, "-1.29e1": -12, "12e-1": 1, "0e999": 0, "1e-99999999999": 0, "1e10": None, "2147483647.9": 2147483647,
+            "214748364.79e1": 2147483647, "2147483648e0": None, "e5": None, ".5e1": 5, "5.e1": 50, " 7E0 ": 7, "true": None, "00012e2": 1200}
+    got = spark.createDataFrame([(x,) for x in want], "t string").select("t", int32_value(F.col("t")).alias("n")).collect()
+    assert {r.t: r.n for r in got} == want

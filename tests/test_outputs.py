@@ -10,7 +10,7 @@ from fleetflow.plans.tables import Tables
 from fleetflow.session import new_work_dir
 from fleetflow.sinks import files
 from fleetflow.sinks.device_table import DeviceTable
-from fleetflow.sinks.outputs import close_hours, committed, read_batches
+from fleetflow.sinks.outputs import committed, read_batches
 from fleetflow.sources.capture import write_segments
 from fleetflow.sources.hub import read_hub_stream
 from fleetflow.sources.topic import envelope_headers, relayed_messages
@@ -67,15 +67,41 @@ def test_a_function_endpoint_returns_its_events(spark, tiny_dir):
     assert rows(sent) == rows(batch.dashboard_json(spark, tiny_dir))
 
 
-def test_each_hour_is_given_out_once(spark, tiny_dir, segments):
-    root = new_work_dir(spark, "hours")
+def test_each_hour_is_given_out_once(spark, tiny_dir):
+    """Batches come in the order of arrival, and the stream stops and starts again between them."""
+    root, events = new_work_dir(spark, "hours"), Tables(spark, tiny_dir).hub_events().persist()
+    log, out, want = os.path.join(root, "log"), os.path.join(root, "out"), rows(streams.hourly_message_volume(spark, tiny_dir))
+    start, end = events.agg(F.min("arrived_at").cast("double"), F.max("arrived_at").cast("double")).first()
+    part = F.least(F.floor((F.col("arrived_at").cast("double") - start) / (end - start) * 4), F.lit(3))
+    for k in range(4):
+        events.where(part == k).coalesce(1).write.mode("append").parquet(log)
+        if k:
+            hours = jobs.hourly_volume_stream(spark, read_hub_stream(spark, log, 1), out, os.path.join(root, "progress"))
+        if k == 1:
+            written = read_batches(spark, hours.final, jobs.VOLUME_SCHEMA)
+            assert 0 < written.count() == written.select(*hours.KEY).distinct().count()
+    assert rows(hours.read()) == want
+    assert hours.read().agg(F.sum("messages")).first()[0] == events.count()
+    hours.end()
+    assert rows(hours.read()) == want
+
+
+def test_late_messages_still_count(spark, tiny_dir, segments):
+    root = new_work_dir(spark, "late-hours")
+    hours = jobs.hourly_volume_stream(spark, read_hub_stream(spark, segments, 1), root, os.path.join(root, "progress"))
+    assert rows(hours.read()) == rows(streams.hourly_message_volume(spark, tiny_dir))
+
+
+def test_words_are_numbered_alike_however_they_are_split(spark, tiny_dir):
+    root, sentences = new_work_dir(spark, "occurrences"), Tables(spark, tiny_dir).sentences()
+    middle = sentences.agg(F.expr("percentile(sentence_id, 0.3)")).first()[0]
     log, out = os.path.join(root, "log"), os.path.join(root, "out")
-    jobs.hourly_volume_stream(spark, read_hub_stream(spark, segments, 1), log, os.path.join(root, "progress"))
-    early = close_hours(spark, log, out, streams.VOLUME_SCHEMA, "2026-03-05 00:00:00").count()
-    every = close_hours(spark, log, out, streams.VOLUME_SCHEMA)
-    assert 0 < early < every.count() == every.select("part", "window_start").distinct().count()
-    assert rows(every) == rows(streams.hourly_message_volume(spark, tiny_dir))
-    assert every.agg(F.sum("messages")).first()[0] == Tables(spark, tiny_dir).hub_events().count()
+    for some in (F.col("sentence_id") <= middle, F.col("sentence_id") > middle):
+        sentences.where(some).coalesce(1).write.mode("append").parquet(log)
+        jobs.word_occurrences(spark, jobs.read_sentences_stream(spark, log), out, os.path.join(root, "progress"))
+    want = rows(batch.running_word_count(spark, tiny_dir))
+    got = spark.read.schema(streams.OCCURRENCE_SCHEMA).parquet(out)
+    assert rows(got.select("sentence_id", "pos", "word", "n")) == want == rows(streams.word_occurrence_stream(spark, tiny_dir))
 
 
 def test_a_rebuild_replaces_the_table(spark, tiny_dir):
