@@ -9,6 +9,8 @@ from fleetflow.llm.tables import saved
 
 #: Vectors in a block of candidates and of queries; a block of scores has as many entries as their product.
 ROWS, QUERIES = 8192, 1024
+#: The largest score; one less than the least long is left for rows that are no candidates.
+MOST = 2 ** 63 - 1
 
 
 def scaled(vectors: DataFrame, scale: int) -> DataFrame:
@@ -37,13 +39,13 @@ def matrix(rows: pa.StructScalar) -> tuple[np.ndarray, np.ndarray, pa.StructArra
 
 
 def products(queries: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    """Inner products of whole numbers, exact also where they exceed what a double holds."""
+    """Inner products of whole numbers, exact also where they exceed what a double holds; at most ``MOST`` either way."""
     width = min(queries.shape[1], rows.shape[1])
     a, b = queries[:, :width], rows[:, :width]
     if np.abs(a).max(initial=0) * np.abs(b).max(initial=0) * width < 2.0 ** 53:
         return (a @ b.T).astype(np.int64)
     whole = np.vectorize(int, otypes=[object])
-    return (whole(a) @ whole(b).T).astype(np.int64)
+    return np.clip(whole(a) @ whole(b).T, -MOST, MOST).astype(np.int64)
 
 
 def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, scale: int = 64) -> DataFrame:
@@ -54,6 +56,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, scale: int = 64
     own id is no candidate. Fewer than ``k`` candidates are all returned. Vectors that
     are null or hold a null or non-finite component take no part; of vectors of
     different lengths, the components that both have count. Repeated rows are candidates of their own.
+    Scores and scaled components beyond the range of a long are kept at its ends.
 
     1. Each pair of a block of queries and a block of rows gives a list of its k best scores.
     2. The k-th best of a query's lists is a cutoff that k candidates reach at least. It goes back to

@@ -326,6 +326,40 @@ def test_nearest_vectors_match_a_full_sort(spark):
         assert [(-r.score, r.vec_id) for r in got if r.query_id == q] == best
 
 
+def test_vectors_of_huge_components_have_the_largest_scores(spark):
+    rows = [(0, [1e10, 1.0]), (1, [1e10, 2.0]), (2, [-1e300, 0.0]), (3, [1.0, 1.0]), (4, [0.0, 0.0])]
+    vectors = spark.createDataFrame([(*r, 7) for r in rows], "vec_id long, embedding array<double>, score int")
+    got = topk.nearest(vectors, vectors.where("vec_id = 0"), 20).orderBy("rank").collect()
+    assert [(r.vec_id, r.score) for r in got] == [(1, 2 ** 63 - 1), (3, 64 * 64 * (10 ** 10 + 1)), (4, 0), (2, 1 - 2 ** 63)]
+
+
+def test_repeated_rows_and_null_ids_keep_their_rows(spark):
+    rng = random.Random(14)
+    some = [prose(rng, 40) for _ in range(4)]
+    rows = [(i, t, "a", None, 1, "x") for i, t in enumerate(some)] + [(1, some[1], "a", None, 1, "x")] * 2 + [(None, some[2], None, None, 1, "x")] * 2
+    docs = spark.createDataFrame(rows, DOC)
+    items = spark.createDataFrame([(1, some[3]), (1, some[3]), (None, some[0])], "item_id long, text string")
+    labels = spark.createDataFrame([(0, 1), (0, 1), (None, 1), (2, None), (3, 0)], "doc_id long, toxic int")
+    ids = sorted((r[0] for r in rows), key=repr)
+    for name, result in (("toxicity", toxicity.score(docs, toxicity.train(docs, labels))), ("items", contamination.match_items(docs, items)),
+                         ("fingerprints", simhash.near_duplicates(docs)), ("mixture", mixture.words_taken(docs)),
+                         ("personal", personal.find(docs, personal.fit(docs))), ("repeats", suffixes.without_repeats(docs)),
+                         ("lines", linechunks.without_repeated_chunks(docs))):
+        assert sorted((r.doc_id for r in result.collect()), key=repr) == ids, name
+
+
+def test_very_long_texts_are_read_to_their_end(spark):
+    # An insult and an address made up for the test.
+    rng = random.Random(15)
+    item = prose(rng, 20, 10 ** 6)
+    docs = documents(spark, [f"{prose(rng, 200_000)} {item} grobnik a.b@mail.example.com", *(prose(rng, 40) + " grobnik" * (i % 2) for i in range(100))])
+    labels = spark.createDataFrame([(i, int(i % 2 == 0)) for i in range(1, 100)], "doc_id long, toxic int")
+    found = contamination.match_items(docs, spark.createDataFrame([(1, item)], "item_id long, text string")).where("doc_id = 0").first()
+    assert (found.n_hit, found.contaminated) == (20, False)
+    assert personal.find(docs, personal.fit(docs)).where("doc_id = 0").first().n_email == 1
+    assert len(toxicity.score(docs, toxicity.train(docs, labels)).where("doc_id = 0").first().spans) == 1
+
+
 def test_repeated_line_chunks_go(spark):
     rng = random.Random(8)
     passage = "\n".join(prose(rng, 6) for _ in range(40))
@@ -353,7 +387,8 @@ def test_empty_tables_give_empty_results(spark):
     vectors = spark.createDataFrame([], "vec_id long, embedding array<double>")
     for result in (simhash.near_duplicates(docs), contamination.match_items(docs, items), mixture.words_taken(docs), mixture.mixed(docs),
                    suffixes.without_repeats(docs), linechunks.without_repeated_chunks(docs), topk.nearest(vectors, vectors),
-                   personal.find(docs, personal.fit(docs))):
+                   personal.find(docs, personal.fit(docs)), maintext.extract(spark.createDataFrame([], "page_id long, url string, html string")),
+                   toxicity.score(docs, toxicity.train(docs, spark.createDataFrame([], "doc_id long, toxic int")))):
         assert result.count() == 0
 
 
