@@ -3,6 +3,9 @@
 Each stage takes (spark, docs, data_dir) and returns a table, which is written to
 the shared work folder and read again as the next stage's documents. All stages
 but the last return the columns of ``documents``.
+
+Null and empty texts are clean; as near-duplicates of each other one of them stays, and the mix takes no words
+of it, so it goes. Ids are taken as unique; rows with a null id go in the mix. An empty table gives an empty table.
 """
 
 import os
