@@ -381,6 +381,35 @@ def test_short_repeated_runs_of_lines_go_in_full(spark):
         assert [rows[i].n_removed for i in range(5)] == [0, n, n, 2 * n - 1, 0]
 
 
+def test_repeated_lines_match_a_direct_search(spark):
+    # Few different lines, so that runs of all lengths repeat within and across texts; some texts are copies.
+    rng = random.Random(21)
+    lines = [f"{w} line" for w in "abcdefghijklmnopqrstuvwxyz"] + ["x" * 120, "y" * 120]
+    runs = [[rng.choice(lines) for _ in range(rng.randint(2, 12))] for _ in range(12)]
+    bodies = [[x for _ in range(rng.randint(0, 4)) for x in (rng.choice(runs) if rng.random() < 0.6 else [f"{rng.random()}"])] for _ in range(60)]
+    texts = [rng.choice(["", "\n \n"]) + "\n".join(x) for x in bodies + bodies[:5] + [["same"] * 50] * 2]
+    seen, wanted = set(), []
+    for text in texts:
+        rows = [x for x in text.split("\n") if x.strip()]
+        gone = set()
+        for k, line in enumerate(rows):
+            for run in ((line,), tuple(rows[k:k + 2])):
+                if len(run) == 2 or len(line) >= 100:
+                    if run in seen:
+                        gone.update(range(k, k + len(run)))
+                    seen.add(run)
+        wanted.append([x for k, x in enumerate(rows) if k not in gone])
+    got = {r.doc_id: r.text for r in linechunks.without_repeated_chunks(documents(spark, texts)).collect()}
+    assert [[x for x in got[i].split("\n") if x.strip()] for i in range(len(texts))] == wanted
+
+
+def test_texts_that_share_an_id_keep_their_own_lines(spark):
+    rng = random.Random(22)
+    common, own = ("\n".join(prose(rng, 8) for _ in range(6)) for _ in range(2))
+    docs = spark.createDataFrame([(1, common), (2, common), (2, own)], "doc_id long, text string")
+    assert sorted(r.text for r in linechunks.without_repeated_chunks(docs).collect()) == sorted([common, "", own])
+
+
 def test_empty_tables_give_empty_results(spark):
     docs = documents(spark, ["x"]).limit(0)
     items = spark.createDataFrame([], "item_id long, text string")
