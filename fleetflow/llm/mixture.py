@@ -8,8 +8,8 @@ from fleetflow.llm.tables import saved
 WORD = r"[^\x20\x09-\x0D]+"
 #: Parts that the documents of a source are dealt to by hash, so that running totals need no task that sees a whole source.
 PARTS = 1024
-#: A prime above any number of blocks: its multiples visit each block of a source once.
-STRIDE = (1 << 61) - 1
+#: Slots that a task makes at most, about, where there are more than the session's shuffle partitions make at that size.
+TASK_SLOTS = 1 << 22
 
 
 def before(value: str, *order: str, by: tuple[str, ...] = ()) -> Column:
@@ -52,6 +52,21 @@ def counted(first: Column, count: Column, name: str, chunk: int = 1 << 14) -> Co
                            (first + F.least(count, (k + 1) * chunk) - 1).alias("to")))).alias(name)
 
 
+def permuted(x: Column, size: Column, *key: Column, steps: int = 24) -> Column:
+    """The number that a pseudorandom permutation of 0 to ``size`` - 1 puts in the place of ``x``; each ``key`` has its own.
+
+    Each step pairs every number with its mirror image about a drawn centre, and a
+    drawn coin of the pair tells whether the two change places. So it permutes
+    ranges of any size, and needs no table of them.
+    """
+    def step(at: Column, k: Column) -> Column:
+        mirrored = F.pmod(F.pmod(F.xxhash64(*key, k), size) - at, size)
+        coin = F.pmod(F.xxhash64(*key, k, F.greatest(at, mirrored)), F.lit(2))
+        return F.when(coin == 0, at).otherwise(mirrored)
+
+    return F.aggregate(F.sequence(F.lit(1), F.lit(steps)), x.cast("long"), step)
+
+
 def placed(docs: DataFrame, weights: tuple[int, ...], most_passes: int) -> DataFrame:
     """Every row of ``docs`` with its size, its source's figures, and where its words start in the source."""
     sized = saved(docs.select(
@@ -79,9 +94,9 @@ def mixture(rows: DataFrame, block_words: int = 64, shard_blocks: int = 1 << 14,
     Each source's words are packed into blocks of ``block_words``. A source fills as
     many slots as its target asks for, and each slot falls to a shard by an even
     draw, so that the counts of a source over the shards are a multinomial draw with
-    its target as total. The slots of a source run through a pseudorandom
-    permutation of its blocks, one pass after the other, and slots and documents meet
-    by block index. All draws are functions of the seed, so reruns agree.
+    its target as total. The slots of a source run through its blocks, one pass after
+    the other, each in the order of a pseudorandom permutation of its own, and slots
+    and documents meet by block index. All draws are functions of the seed, so reruns agree.
     """
     per_source = rows.where("source_size > 0").groupBy("number").agg(
         F.first("source_size").alias("words"), F.first("target").alias("target"))
@@ -89,13 +104,14 @@ def mixture(rows: DataFrame, block_words: int = 64, shard_blocks: int = 1 << 14,
     passes = F.floor(F.col("target") / F.col("words"))
     rest = F.least(blocks, F.round((F.col("target") - passes * F.col("words")) / block_words).cast("long"))
     quota = per_source.select("number", blocks.alias("blocks"), (passes * blocks + rest).alias("slots")).where("slots > 0")
-    shards = max(1, -(-(quota.agg(F.sum("slots")).first()[0] or 0) // shard_blocks))
+    n_slots = quota.agg(F.sum("slots")).first()[0] or 0
+    shards = max(1, -(-n_slots // shard_blocks))
+    tasks = max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), n_slots // TASK_SLOTS)
     turn = F.floor(F.col("j") / F.col("blocks"))
-    step = F.expr(f"cast({STRIDE} as decimal(19,0)) * cast(j % blocks as decimal(18,0))") + F.pmod(
-        F.xxhash64("number", turn, F.lit(seed)), F.col("blocks"))
-    slots = (quota.select("number", "blocks", counted(F.lit(0), F.col("slots"), "range")).repartition("number", "range")
+    block = permuted(F.col("j") % F.col("blocks"), F.col("blocks").cast("long"), F.col("number"), turn, F.lit(seed))
+    slots = (quota.select("number", "blocks", counted(F.lit(0), F.col("slots"), "range")).repartition(tasks, "number", "range")
              .select("number", "blocks", F.explode(F.sequence("range.from", "range.to")).alias("j"))
-             .select("number", turn.alias("pass"), (step % F.col("blocks")).cast("long").alias("block"),
+             .select("number", turn.alias("pass"), block.alias("block"),
                      F.pmod(F.xxhash64("number", "j", F.lit(seed + 1)), F.lit(shards)).alias("shard"),
                      F.xxhash64("number", "j", F.lit(seed + 2)).alias("slot"))
              # Dealt anew, so that adaptive execution plans the join by what the slots take and not by the few rows they come from.

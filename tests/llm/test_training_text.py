@@ -10,6 +10,7 @@ import zlib
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from fleetflow.llm import (contamination, linechunks, maintext, mixture, personal, simhash, suffixes, tokenfile, topk,
                            toxicity)
@@ -172,6 +173,17 @@ def test_mixture_meets_its_targets(spark, texts):
     assert {r.doc_id: len(r.text.split()) for r in mixed} == taken
 
 
+def test_each_source_and_pass_has_its_own_permutation(spark):
+    for size in (1, 2, 3, 10, 1000):
+        rows = spark.range(size).select("id", *(mixture.permuted(F.col("id"), F.lit(size).cast("long"), F.lit(k)).alias(f"to{k}") for k in range(3)))
+        orders = list(zip(*rows.orderBy("id").collect()))[1:]
+        assert all(sorted(x) == list(range(size)) for x in orders)
+    assert len(set(orders)) == 3
+    # A part of a permutation is spread evenly, and neighbours do not stay together.
+    assert all(30 <= sum(x // 250 == q for x in order[:200]) <= 70 for order in orders for q in range(4))
+    assert all(sum(abs(a - b) == 1 for a, b in itertools.pairwise(order)) < 20 for order in orders)
+
+
 def test_tokens_come_back_from_the_files(spark, texts, tmp_path):
     from tokenizers import Tokenizer
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
