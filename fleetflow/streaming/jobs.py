@@ -265,7 +265,7 @@ def dashboard_feed(spark: SparkSession, hub: DataFrame, endpoint, root: str, che
 #
 # Aggregates run in update mode: each batch emits the keys it changed, and the
 # emitted rows go to a changelog. The current result is, per key, the row
-# written last, which a reader gets with one aggregate over the log.
+# of the latest batch, which a reader gets with one aggregate over the log.
 
 def latest_positions(spark: SparkSession, hub: DataFrame, log_dir: str, checkpoint: str,
                      trigger: Optional[str] = None):

@@ -1,5 +1,6 @@
 """What jobs leave behind: each row once after retries, replays and failed sends; versions that replace each other."""
 
+import json
 import os
 
 import pytest
@@ -10,7 +11,8 @@ from fleetflow.plans.tables import Tables
 from fleetflow.session import new_work_dir
 from fleetflow.sinks import files
 from fleetflow.sinks.device_table import DeviceTable
-from fleetflow.sinks.outputs import committed, read_batches
+from fleetflow.sinks.delivery import TaskDelivery
+from fleetflow.sinks.outputs import Run, committed, read_batches, read_changelog, write_changes
 from fleetflow.sources.capture import write_segments
 from fleetflow.sources.hub import read_hub_stream
 from fleetflow.sources.topic import envelope_headers, relayed_messages
@@ -62,6 +64,56 @@ def test_failed_sends_are_repeated_and_stop_nothing(spark, tiny_dir, segments):
     assert files.read_text(spark, os.path.join(feed.failed, files.list_children(spark, feed.failed)[0])) == "endpoint away"
 
 
+def test_tasks_send_over_a_connection_each_and_repeat_only_what_failed(spark, tiny_dir, segments, tmp_path):
+    """The first connection breaks after 10 events; files stand in for the dashboard."""
+    folder, root = str(tmp_path), new_work_dir(spark, "delivery")
+
+    def connect():
+        import contextlib
+        import json
+        import os
+        import uuid
+
+        @contextlib.contextmanager
+        def connection():
+            try:
+                os.close(os.open(os.path.join(folder, "broken"), os.O_CREAT | os.O_EXCL))
+                left = 10
+            except FileExistsError:
+                left = None
+            with open(os.path.join(folder, f"{uuid.uuid4().hex}.sent"), "w") as out:
+                def send(event, body):
+                    nonlocal left
+                    if left == 0:
+                        raise ConnectionError("line cut")
+                    left = None if left is None else left - 1
+                    out.write(json.dumps([event, body]) + "\n")
+
+                yield send
+
+        return connection()
+
+    deliver = TaskDelivery(spark, os.path.join(root, "reports"), connect)
+    feed = jobs.dashboard_feed(spark, read_hub_stream(spark, segments, 1), deliver, root, os.path.join(root, "progress"))
+    sent = [[json.loads(line) for line in path.read_text().splitlines()] for path in tmp_path.glob("*.sent")]
+    want = batch.dashboard_json(spark, tiny_dir).select("event", "body")
+    assert sorted(map(tuple, sum(sent, []))) == sorted(map(tuple, want.collect()))
+    assert 10 in map(len, sent) and all(sent)
+    failures = [files.read_text(spark, os.path.join(feed.failed, x)) for x in files.list_children(spark, feed.failed)]
+    assert failures == ["1 tasks did not deliver all their events: line cut"]
+
+
+def test_a_changelog_goes_by_batches_and_runs(spark):
+    root, log = new_work_dir(spark, "changes"), os.path.join(new_work_dir(spark, "log"), "log")
+    for run, batches in (("z", {9: 1, 10: 2}), ("a", {0: 3, 1: 4}), ("a", {2: 5})):
+        files.write_text(spark, os.path.join(root, run, "metadata"), json.dumps({"id": run}))
+        started = Run(spark, os.path.join(root, run))
+        for number, n in batches.items():
+            write_changes(spark.createDataFrame([("w", n), (f"{run}{number}", n)], "word string, n long"), log, started, number)
+    schema = spark.createDataFrame([], "word string, n long").schema
+    assert rows(read_changelog(spark, log, ["word"], schema)) == [("a0", 3), ("a1", 4), ("a2", 5), ("w", 5), ("z10", 2), ("z9", 1)]
+
+
 def test_a_function_endpoint_returns_its_events(spark, tiny_dir):
     sent = streams.dashboard_feed(spark, tiny_dir, lambda events, batch_id: events.count())
     assert rows(sent) == rows(batch.dashboard_json(spark, tiny_dir))
