@@ -152,7 +152,7 @@ def device_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
                  .drop("_dev", "_floor"))
     items = stored.unionByName(effective)
     order = ["_has_key", "arrived_at", "part", "msg_offset", "pos"]
-    prev = with_previous(ranged(items, "deviceid", order), "deviceid", order, F.col(RANGE),
+    prev = with_previous(ranged(saved(items, "stored-and-read"), "deviceid", order), "deviceid", order, F.col(RANGE),
                          ["timestamp", "latitude", "longitude"], prefix="old_")
     same = (F.col("timestamp").eqNullSafe(F.col("old_timestamp"))
             & F.col("latitude").eqNullSafe(F.col("old_latitude"))
@@ -201,12 +201,15 @@ def reading_backfill(spark: SparkSession, data_dir: str, out_dir: str = None) ->
     with a quarantine of partial reads. A rerun into the same folder writes new
     versions of both, which replace the earlier ones for readers.
 
-    Days are written by as many tasks as their size asks for.
+    The capture is parsed once: readings are saved, with the fragments of partial reads
+    alone, and both tables are written from there. Days are written by as many tasks
+    as their size asks for.
     """
     root = out_dir or new_work_dir(spark, "backfill")
     t = Tables(spark, data_dir)
-    rows = t.readings().withColumn("arrival_date", F.to_date("arrived_at"))
-    bad = quality.quarantine(t.readings(keep_fragment=True))
+    parsed = saved(t.readings_and_faults(), "parsed")
+    rows = parsed.drop("fragment").withColumn("arrival_date", F.to_date("arrived_at"))
+    bad = quality.quarantine(parsed)
     table = Snapshots(spark, os.path.join(root, "readings"), rows.schema)
     table.write(rows.hint("rebalance", "arrival_date"), ["arrival_date"])
     Snapshots(spark, os.path.join(root, "quarantine"), bad.schema).write(bad)

@@ -3,6 +3,7 @@
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fleetflow.operators.framing import readings
 from fleetflow.schema import CONSUMER_OFFSETS_SCHEMA, DEVICE_TABLE_SCHEMA, SENTENCE_SCHEMA, ZONE_SCHEMA
@@ -63,6 +64,11 @@ class Tables:
         """
         return readings(envelope(self.hub()), keep_fragment).distinct()
 
+    def readings_and_faults(self) -> DataFrame:
+        """:meth:`readings` with the ``fragment`` of those not read in full, so that little text is shuffled."""
+        rows = readings(envelope(self.hub()), keep_fragment=True)
+        return rows.withColumn("fragment", F.when(F.col("fields_read") < 4, F.col("fragment"))).distinct()
+
     def readings_with_repeats(self) -> DataFrame:
         """Readings of the capture as stored. A repeated event repeats identical
         readings with the same arrival key, so last-arrival and min/max results are

@@ -13,6 +13,7 @@ from fleetflow.sinks import files
 from fleetflow.sinks.device_table import DeviceTable
 from fleetflow.sinks.delivery import TaskDelivery
 from fleetflow.sinks.outputs import Run, committed, read_batches, read_changelog, write_changes
+from fleetflow.sinks.snapshots import Snapshots
 from fleetflow.sources.capture import write_segments
 from fleetflow.sources.hub import read_hub_stream
 from fleetflow.sources.topic import envelope_headers, relayed_messages
@@ -180,6 +181,8 @@ def test_a_backfill_run_again_keeps_one_copy_and_splits_days(spark, tiny_dir):
         for k, v in before.items():
             spark.conf.set(k, v) if v else spark.conf.unset(k)
     assert rows(again.drop("arrival_date")) == rows(Tables(spark, tiny_dir).readings().select(again.columns[:-1]))
+    bad = Snapshots(spark, os.path.join(out, "quarantine"), batch.quarantine_bad_fragments(spark, tiny_dir).schema).read()
+    assert rows(bad) == rows(batch.quarantine_bad_fragments(spark, tiny_dir)) != []
     per_day = again.groupBy("arrival_date").agg(F.countDistinct("_metadata.file_path").alias("n"))
     assert per_day.agg(F.max("n")).first()[0] > 1
 
