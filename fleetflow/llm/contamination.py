@@ -126,7 +126,7 @@ def automata(items: DataFrame, window: int, max_words: int) -> Iterator[ItemAuto
 
 
 def match_items(docs: DataFrame, items: DataFrame, window: int = 13, min_share: float = 0.05,
-                max_automaton_words: int = 2_000_000) -> DataFrame:
+                max_automaton_words: int = 250_000) -> DataFrame:
     """How far each row of ``docs`` repeats the test ``items``.
 
     Returns doc_id, n_words, n_hit (words inside an occurrence of a window),
@@ -140,8 +140,9 @@ def match_items(docs: DataFrame, items: DataFrame, window: int = 13, min_share:
     Rows that repeat give a row each, other columns are ignored.
 
     The automaton of the items is sent to every task, so its size is bounded:
-    a larger set of items is cut into several automata, and the documents pass
-    through them one after the other without a shuffle.
+    ``max_automaton_words`` words take about 300 MB in each Python worker. A larger set
+    of items is cut into several automata, and the documents pass through them one
+    after the other without a shuffle.
     """
     spark = docs.sparkSession
     state = id_and_text(docs).select("doc_id", "text", F.lit(None).cast("binary").alias("hit"),
