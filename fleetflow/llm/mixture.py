@@ -122,7 +122,8 @@ def mixture(rows: DataFrame, block_words: int = 64, shard_blocks: int = 1 << 14,
     pieces = (rows.where("size > 0")
               .select("doc_id", "number", "start", "size", F.explode(F.sequence(first_block, last_block)).alias("block"))
               .select("doc_id", "number", "start", "block", (begin - F.col("start")).alias("first"), (end - begin).alias("n_words")))
-    return slots.join(pieces, ["number", "block"]).select(
+    # Slots are made from a few ranges, so Spark takes them for small and would broadcast them all.
+    return slots.join(pieces.hint("merge"), ["number", "block"]).select(
         "shard", "slot", "pass", "doc_id", "number", "start", "first", "n_words")
 
 
@@ -134,7 +135,7 @@ def words_taken(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), most_pass
     """
     rows = saved(placed(docs, weights, most_passes), "mixture-rows")
     taken = mixture(rows).groupBy("number", "start").agg(F.sum("n_words").alias("taken"))
-    sized = rows.where("size > 0").join(taken, ["number", "start"], "left")
+    sized = rows.where("size > 0").join(taken.hint("merge"), ["number", "start"], "left")
     columns = ["doc_id", "size", "source_size", "target"]
     return sized.select(*columns, F.coalesce("taken", F.lit(0)).cast("long").alias("taken")).union(
         rows.where("size = 0").select(*columns, F.lit(0).cast("long")))
@@ -154,7 +155,7 @@ def mixed(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), most_passes: in
         F.min("times").alias("_whole"), F.sum("n_words").alias("_covered"),
         F.array_sort(F.collect_list(F.struct("first", "n_words", "times"))).alias("_pieces"))
     sizes = rows.groupBy("doc_id").agg(F.sum("size").alias("_size"))
-    plan = used.join(sizes, "doc_id").select(
+    plan = used.join(sizes.hint("merge"), "doc_id").select(
         "doc_id", F.when(F.col("_covered") == F.col("_size"), F.col("_whole")).otherwise(0).cast("int").alias("_whole"), "_pieces")
     extra = F.filter(F.flatten(F.transform("_pieces", lambda p: F.array_repeat(p, (p["times"] - F.col("_whole")).cast("int")))),
                      lambda p: p["n_words"] > 0)
@@ -162,7 +163,7 @@ def mixed(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), most_passes: in
     # A lambda over a single element: the text is split once, not for each piece.
     joined = F.transform(F.array(words), lambda ws: F.array_join(F.transform(extra, lambda p: F.array_join(
         F.slice(ws, (p["first"] + 1).cast("int"), p["n_words"].cast("int")), " ")), " "))[0]
-    out = (docs.join(plan, "doc_id")
+    out = (docs.join(plan.hint("merge"), "doc_id")
            .withColumn("text", F.concat_ws("\n", F.array_repeat("text", F.col("_whole")),
                                            F.when(F.size(extra) > 0, joined))))
     if "n_chars" in docs.columns:

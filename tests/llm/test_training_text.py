@@ -184,6 +184,13 @@ def test_each_source_and_pass_has_its_own_permutation(spark):
     assert all(sum(abs(a - b) == 1 for a, b in itertools.pairwise(order)) < 20 for order in orders)
 
 
+def test_slots_of_the_mix_are_not_broadcast(spark, capsys):
+    docs = spark.range(40).selectExpr("id doc_id", "repeat('word ', 100) text", "cast(id % 2 as string) source")
+    mix = mixture.mixture(mixture.saved(mixture.placed(docs, (1, 2), 3), "mixture-rows"))
+    mix.explain()
+    assert "SortMergeJoin" in (plan := capsys.readouterr().out) and "Broadcast" not in plan
+
+
 def test_tokens_come_back_from_the_files(spark, texts, tmp_path):
     from tokenizers import Tokenizer
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
