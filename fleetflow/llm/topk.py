@@ -68,9 +68,12 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, scale: int = 64
     n_rows = rows.agg(F.collect_list("block")).first()[0]
 
     def against(query_blocks: DataFrame) -> DataFrame:
-        """Every pair of a query block and a row block, joined by the row block's number."""
+        """Every pair of a query block and a row block, joined by the row block's number.
+
+        Both sides are shuffled. Their files are so much smaller than their rows that Spark would otherwise broadcast one.
+        """
         return (query_blocks.select(F.col("rows").alias("queries"), F.explode(F.array(*map(F.lit, n_rows)) if n_rows else F.array().cast("array<int>")).alias("block"))
-                .join(rows, "block").select("queries", "rows"))
+                .join(rows.hint("merge"), "block").select("queries", "rows"))
 
     def scores(batch):
         for left, right in zip(*batch.columns):
@@ -104,7 +107,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, scale: int = 64
     lists = against(blocks(asked, QUERIES, "query-blocks")).mapInArrow(best, "query_id long, scores array<long>")
     merged = lists.groupBy("query_id").agg(F.sort_array(F.flatten(F.collect_list("scores")), asc=False).alias("s"))
     cutoffs = merged.select(F.col("query_id").alias("vec_id"), F.coalesce(F.get("s", F.lit(k - 1)), F.lit(-2 ** 63 + 1)).alias("cutoff"))
-    entries = against(blocks(asked.join(cutoffs, "vec_id"), QUERIES, "cutoff-blocks")).mapInArrow(
+    entries = against(blocks(asked.join(cutoffs.hint("merge"), "vec_id"), QUERIES, "cutoff-blocks")).mapInArrow(
         reaching, "query_id long, vec_id long, score long")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return entries.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

@@ -345,6 +345,12 @@ def test_nearest_vectors_match_a_full_sort(spark):
         assert [(-r.score, r.vec_id) for r in got if r.query_id == q] == best
 
 
+def test_blocks_of_vectors_are_not_broadcast(spark, capsys):
+    vectors = spark.range(60).selectExpr("id vec_id", "array(id / 60, 1 - id / 60) embedding")
+    topk.nearest(vectors, vectors.where("vec_id % 20 = 0"), 3).explain()
+    assert "SortMergeJoin" in (plan := capsys.readouterr().out) and "Broadcast" not in plan
+
+
 def test_vectors_of_huge_components_have_the_largest_scores(spark):
     rows = [(0, [1e10, 1.0]), (1, [1e10, 2.0]), (2, [-1e300, 0.0]), (3, [1.0, 1.0]), (4, [0.0, 0.0])]
     vectors = spark.createDataFrame([(*r, 7) for r in rows], "vec_id long, embedding array<double>, score int")
