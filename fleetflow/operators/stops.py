@@ -19,8 +19,9 @@ per-device walk over one summary row per bucket stitches the buckets together:
   anchors are rescanned with the first pass; any other is requested by the walk
   and rescanned in a further round, until no device needs one.
 
-Each group is scanned whole by ``applyInPandas`` (its size is bounded by the
-bucket size), and the per-round inputs are written tables under the session's
+A first pass hands a bucket's groups to Python together, since a fleet has many devices of few
+readings; its size is bounded by the bucket size. Only devices that reach over several
+buckets are walked. The per-round inputs are written tables under the session's
 work folder, so lineage stays short.
 """
 
@@ -96,6 +97,17 @@ class _GroupScan:
         self.count += n
         self.last_t = int(t[-1])
         self.d1 = max(self.d1, float(np.max(_dist(self.first[0], self.first[1], lat, lon, earth_km))))
+        # Readings whose next one is near; between them every reading is a run of its own, which is no stop.
+        near = np.flatnonzero(_dist(lat[:-1], lon[:-1], lat[1:], lon[1:], earth_km) <= radius) if dwell > 0 else None
+
+        def begin(j):
+            """Make reading ``j`` the anchor, or the first after it that can have company; return the place after it."""
+            if near is not None:
+                k = np.searchsorted(near, j)
+                j = int(near[k]) if k < len(near) else n - 1
+            self.run = [float(lat[j]), float(lon[j]), int(t[j]), int(t[j]), 1, before + j]
+            return j + 1
+
         i = 0
         while i < n:
             if self.in_head:
@@ -105,13 +117,11 @@ class _GroupScan:
                     self.head_last = int(t[j - 1])
                 if j < n:
                     self.in_head, self.found = False, True
-                    self.run = [float(lat[j]), float(lon[j]), int(t[j]), int(t[j]), 1, before + j]
-                    i = j + 1
+                    i = begin(j)
                 else:
                     i = j
             elif self.run is None:
-                self.run = [float(lat[i]), float(lon[i]), int(t[i]), int(t[i]), 1, before + i]
-                i += 1
+                i = begin(i)
             else:
                 j = _first_far(self.run[0], self.run[1], lat, lon, i, n, radius, earth_km)
                 if j > i:
@@ -119,8 +129,7 @@ class _GroupScan:
                     self.run[3] = int(t[j - 1])
                 if j < n:
                     self._close(dwell)
-                    self.run = [float(lat[j]), float(lon[j]), int(t[j]), int(t[j]), 1, before + j]
-                    i = j + 1
+                    i = begin(j)
                 else:
                     i = j
 
@@ -258,28 +267,31 @@ def _walk(pdf, radius, dwell, earth_km):
     return pd.DataFrame(needs, columns=WALK_COLUMNS)
 
 
-def _scan_group(pdf, radius, dwell, earth_km):
-    """Scan one whole (device, bucket, entering anchor) group in event order."""
-    pdf = pdf.sort_values(["t_us", *ARRIVAL_ORDER], kind="mergesort")
+def _scan_devices(pdf, radius, dwell, earth_km):
+    """Scan each device's readings of one bucket, all with the same entering anchor or none, in event order."""
+    pdf = pdf.sort_values(["deviceid", "t_us", *ARRIVAL_ORDER], kind="mergesort")
     first = pdf.iloc[0]
-    a = None if pd.isna(first["a_lat"]) else (float(first["a_lat"]), float(first["a_lon"]))
-    key = (int(first["deviceid"]), int(first["bucket"]), a[0] if a else None, a[1] if a else None)
-    group = _GroupScan(key, a)
-    group.feed(pdf["latitude"].to_numpy(dtype=float), pdf["longitude"].to_numpy(dtype=float),
-               pdf["t_us"].to_numpy(dtype=np.int64), radius, dwell, earth_km)
-    return pd.DataFrame(group.finish(), columns=["deviceid", "bucket", "a_lat", "a_lon", "kind",
-                                                 "lat", "lon", "start_us", "last_us", "n",
-                                                 "flag", "d1", "at"])
-
-
-def _scan_groups(points: DataFrame, radius, dwell, earth_km, partitions) -> DataFrame:
-    """Scan every group. Grouping hands each task whole groups whatever the plan
+    a = (None, None) if pd.isna(first["a_lat"]) else (float(first["a_lat"]), float(first["a_lon"]))
+    bucket, devices = int(first["bucket"]), pdf["deviceid"].to_numpy()
+    lat, lon = (pdf[c].to_numpy(dtype=float) for c in ("latitude", "longitude"))
+    t, rows = pdf["t_us"].to_numpy(dtype=np.int64), []
+    cuts = [0, *(np.flatnonzero(devices[1:] != devices[:-1]) + 1).tolist(), len(devices)]
+    for i, j in zip(cuts, cuts[1:]):
+        group = _GroupScan((int(devices[i]), bucket, *a), None if a[0] is None else a)
+        group.feed(lat[i:j], lon[i:j], t[i:j], radius, dwell, earth_km)
+        rows += group.finish()
+    return pd.DataFrame(rows, columns=["deviceid", "bucket", "a_lat", "a_lon", "kind",
+                                       "lat", "lon", "start_us", "last_us", "n",
+                                       "flag", "d1", "at"])
+
+
+def _scan_groups(points: DataFrame, keys, radius, dwell, earth_km) -> DataFrame:
+    """Scan every group of ``keys``, which hold the bucket. Grouping hands each task whole groups whatever the plan
     around it (adaptive execution may split large partitions of a join, never a
     group); a group holds at most one bucket, about ``rows_per_bucket`` readings."""
     cols = ["deviceid", "bucket", "a_lat", "a_lon", "latitude", "longitude", "t_us", *ARRIVAL_ORDER]
-    return (points.select(*cols)
-            .groupBy("deviceid", "bucket", "a_lat", "a_lon")
-            .applyInPandas(lambda pdf: _scan_group(pdf, radius, dwell, earth_km), SCAN_SCHEMA))
+    return (points.select(*cols).groupBy(*keys)
+            .applyInPandas(lambda pdf: _scan_devices(pdf, radius, dwell, earth_km), SCAN_SCHEMA))
 
 
 def stop_points(valid: DataFrame, radius_km: float = 0.1, min_dwell_minutes: float = 10.0,
@@ -320,8 +332,18 @@ def find_stops(valid: DataFrame, radius_km: float = 0.1, min_dwell_minutes: floa
     fresh = points.select("*", F.lit(None).cast("double").alias("a_lat"),
                           F.lit(None).cast("double").alias("a_lon"))
     results_path = os.path.join(work, "scans")
-    _scan_groups(fresh, radius_km, dwell, earth, n).write.parquet(results_path)
-    scans = spark.read.parquet(results_path)
+    _scan_groups(fresh, ["bucket"], radius_km, dwell, earth).write.parquet(results_path)
+    scans = spark.read.schema(SCAN_SCHEMA).parquet(results_path)
+
+    # The fresh scan of a device that lies in one bucket is exact, and its last run ends there.
+    stops_path = os.path.join(work, "stops")
+    pending = saved(scans.where("kind = 'summary'").groupBy("deviceid").count().where("count > 1").select("deviceid"), "devices-of-several-buckets")
+    (scans.where((F.col("kind") == "stop") | (F.col("kind") == "exit") & (F.col("last_us") - F.col("start_us") >= dwell))
+     .join(pending, "deviceid", "left_anti")
+     .select(F.lit("stop").alias("kind"), "deviceid", "bucket", "lat", "lon", "start_us", "last_us", "n", "at",
+             F.col("bucket").alias("last_bucket"), (F.col("at") + F.col("n") - 1).alias("last_at"))
+     .write.parquet(stops_path))
+    scans = saved(scans.join(pending, "deviceid", "left_semi"), "scans-to-walk")
 
     # Likely entering anchor of each bucket: the fresh exit of the bucket before.
     per_bucket = (scans.where(F.col("kind") == "summary")
@@ -340,14 +362,12 @@ def find_stops(valid: DataFrame, radius_km: float = 0.1, min_dwell_minutes: floa
                             & (d + F.col("d1") > radius_km))
                 .select("deviceid", "bucket", "a_lat", "a_lon"))
 
-    stops_path = os.path.join(work, "stops")
-    pending = None
     for round_no in range(max_rounds):
         if requests is not None:
             rescan = points.join(requests, ["deviceid", "bucket"], "inner")
-            _scan_groups(rescan, radius_km, dwell, earth, n).write.mode("append").parquet(results_path)
-            scans = spark.read.parquet(results_path)
-        todo = scans if pending is None else scans.join(pending, "deviceid", "left_semi")
+            _scan_groups(rescan, ["deviceid", "bucket", "a_lat", "a_lon"], radius_km, dwell, earth).write.mode("append").parquet(results_path)
+            scans = spark.read.schema(SCAN_SCHEMA).parquet(results_path)
+        todo = scans.join(pending, "deviceid", "left_semi")
         walked_path = os.path.join(work, f"walk-{round_no}")
         (todo.groupBy("deviceid")
          .applyInPandas(lambda pdf: _walk(pdf, radius_km, dwell, earth), WALK_SCHEMA)

@@ -6,9 +6,11 @@ import datetime as dt
 import math
 import random
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from fleetflow.operators import stops
 from fleetflow.operators.stops import stop_points
 
 RADIUS_KM = 0.1
@@ -82,3 +84,14 @@ def test_stops_match_a_sequential_scan(spark, rows_per_bucket):
     expected = brute_force(rows)
     assert len(expected) > 3
     assert got == expected
+
+
+def test_devices_of_one_bucket_are_scanned_together():
+    """Two devices' readings mixed in one group: one stays put for an hour, the other moves on each time."""
+    minute = 60_000_000
+    rows = [(d, 3, None, None, 50.0 + d * i, 4.0, i * 20 * minute, i, 0, i, 0) for i in range(4) for d in (0, 1)]
+    found = stops._scan_devices(pd.DataFrame(rows, columns=[
+        "deviceid", "bucket", "a_lat", "a_lon", "latitude", "longitude", "t_us", *stops.ARRIVAL_ORDER]), 0.1, 10 * minute, 6371.0088)
+    runs = found[found.kind == "exit"][["deviceid", "lat", "start_us", "last_us", "n", "at"]]
+    assert runs.values.tolist() == [[0, 50.0, 0, 60 * minute, 4, 0], [1, 53.0, 60 * minute, 60 * minute, 1, 3]]
+    assert found[found.kind == "summary"].n.tolist() == [4, 4] and "stop" not in set(found.kind)
