@@ -35,20 +35,22 @@ def running_word_count(words: DataFrame, id_col: str = "sentence_id",
     return running_count(words, "word", [id_col, "pos"], bucket)
 
 
-def number_occurrences(words: DataFrame) -> DataFrame:
+def number_occurrences(words: DataFrame, piece: int = 10000) -> DataFrame:
     """The stream ``words`` (sentence_id, pos, word) with ``n``, the count of the same word up to then.
 
     The state is one number per word. Within a batch, occurrences count in (sentence_id, pos) order, and
     batches count in the order they come, so sentences that come in order of their ids give the
     rows of :func:`running_word_count`, however they are split. A task holds one word's
-    places of one batch at a time; the stream's trigger bounds the batch.
+    places of one batch at a time and returns them ``piece`` rows at a time; the stream's trigger bounds the batch.
     """
     def number(key, frames, state):
         before = state.get[0] if state.exists else 0
-        rows = pd.concat(list(frames)).sort_values(["sentence_id", "pos"], na_position="first")
-        rows["n"] = np.arange(before + 1, before + len(rows) + 1)
+        # The places alone are kept; a copy of the word for each would take several times their memory.
+        rows = pd.concat([x[["sentence_id", "pos"]] for x in frames]).sort_values(["sentence_id", "pos"], na_position="first")
         state.update((before + len(rows),))
-        yield rows[["sentence_id", "pos", "word", "n"]]
+        for start in range(0, len(rows), piece):
+            some = rows.iloc[start:start + piece]
+            yield some.assign(word=key[0], n=np.arange(before + start + 1, before + start + len(some) + 1))
 
     return words.groupBy("word").applyInPandasWithState(
         number, "sentence_id long, pos int, word string, n long", "seen long", "append", "NoTimeout")
