@@ -19,6 +19,8 @@ from fleetflow.llm.tables import id_and_text, pieces, saved
 
 #: Shingles that a task gathers before it deals them out, and that one region or part of it holds at most.
 GATHERED, HELD = 1 << 20, 1 << 21
+#: Pairs of sets and of their entries that a task counts at a time.
+CELLS = 1 << 22
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -208,33 +210,75 @@ class Sets:
     def distances_from(self, i: int) -> np.ndarray:
         return self.distances(self.known[self.flat[self.starts[i]:self.starts[i] + self.sizes[i]]])
 
+    def overlaps(self, asking: np.ndarray, others: np.ndarray):
+        """How many shingles each ``asking`` set shares with each of the ``others``: (asking, counts) for some of them at a time.
+
+        Shingles in more than a sixteenth of the others are counted by a product of matrices, which no crowd
+        of similar sets slows down; the rest through lists of the sets that hold them.
+        """
+        docs = np.repeat(np.arange(len(self.sizes)), self.sizes)
+        place = np.full(len(self.sizes), -1)
+        place[others] = np.arange(len(others))
+        there = place[docs] >= 0
+        held = np.bincount(self.flat[there], minlength=len(self.known))
+        common = held > max(1, len(others) / 16)
+        slot = np.cumsum(common) - 1
+
+        def table(rows: np.ndarray) -> np.ndarray:
+            at, columns = self.entries(rows)
+            out = np.zeros((len(rows), int(common.sum())), np.float32)
+            out[at[common[columns]], slot[columns[common[columns]]]] = 1
+            return out
+
+        holders = place[docs[there]][np.argsort(self.flat[there], kind="stable")]
+        first = np.cumsum(held) - held
+        listed = np.where(common, 0, held)
+        work = np.cumsum(np.add.reduceat(listed[self.flat], self.starts)[asking] + len(others))
+        against = table(others).T
+        for rows in np.split(asking, np.flatnonzero(np.diff(work // CELLS)) + 1):
+            at, columns = self.entries(rows)
+            times = listed[columns]
+            step = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
+            cells = np.repeat(at * len(others), times) + holders[np.repeat(first[columns], times) + step]
+            rare = np.bincount(cells, minlength=len(rows) * len(others)).reshape(len(rows), len(others))
+            yield rows, rare + (table(rows) @ against).astype(np.int64)
+
+    def entries(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each shingle of some sets: the set's place in ``rows`` and the shingle's in ``known``."""
+        sizes = self.sizes[rows]
+        at = np.repeat(np.arange(len(rows)), sizes)
+        return at, self.flat[np.arange(len(at)) + np.repeat(self.starts[rows] - np.cumsum(sizes) + sizes, sizes)]
+
+    def links(self, asking: np.ndarray, others: np.ndarray, reach: float, group: np.ndarray) -> list[tuple[int, int]]:
+        """Links that join each ``asking`` set with all ``others`` within ``reach``, beyond what ``group`` has joined; updates it."""
+        found = []
+        if not len(asking) or not len(others):
+            return found
+        for rows, both in self.overlaps(asking, others):
+            close = 1 - both / (self.sizes[rows][:, None] + self.sizes[others] - both) <= reach
+            for i, near in zip(rows, close):
+                near = others[near]
+                for j in near[np.unique(group[near], return_index=True)[1]]:
+                    if group[j] != group[i]:
+                        found.append((int(i), int(j)))
+                        group[group == group[j]] = group[i]
+        return found
+
 
 def region_links(packed: list[bytes], reach: float) -> list[tuple[int, int]]:
     """Links (as index pairs) that join all sets within ``reach`` of each other, directly or in steps.
 
-    Two pivots divide a region: each set belongs to the nearer pivot. A set within ``reach``
-    of one on the other side is at most 2 * reach farther from the other pivot than from its own;
-    those also join the first pivot's part. Both parts are then divided in the same way, without the
-    pivots, which have met everyone, until all sets of a part are joined.
+    The first set is the pivot. Sets within reach of it are joined by that alone. Any other can only be close to
+    sets whose distance from the pivot differs by no more than the reach, so it asks those of
+    its own ring of distance, as wide as the reach, and of the next one inwards.
     """
-    sets, links = Sets(packed), []
-    group = np.arange(len(packed))
-    waiting = [np.arange(len(packed))]
-    while waiting:
-        own = waiting.pop()
-        if (group[own] == group[own[:1]]).all():
-            continue
-        far = []
-        for pivot in (0, -1):
-            at = own[0] if pivot == 0 else own[far[0].argmax()]
-            far.append(sets.distances_from(at)[own])
-            for i in own[far[-1] <= reach]:
-                if group[i] != group[at]:
-                    links.append((int(at), int(i)))
-                    group[group == group[i]] = group[at]
-        rest = (own != own[0]) & (own != own[far[0].argmax()])
-        nearer = far[0] <= far[1]
-        waiting += [own[rest & (nearer | (far[0] <= far[1] + 2 * reach + 1e-9))], own[rest & ~nearer]]
+    sets = Sets(packed)
+    far = sets.distances_from(0)
+    near, ring = far <= reach, np.floor(far / reach)
+    links = [(0, int(i)) for i in np.flatnonzero(near)[1:]]
+    group = np.where(near, 0, np.arange(len(packed)))
+    for r in np.unique(ring[~near]):
+        links += sets.links(np.flatnonzero(~near & (ring == r)), np.flatnonzero((ring == r) | (ring == r - 1)), reach, group)
     return links
 
 
@@ -252,7 +296,7 @@ def close_links(members: DataFrame, sets: DataFrame, share: float, held: int) ->
     A region of up to ``held`` shingles is joined by one task. Of a larger one, each
     part compares its documents with the pivot. Documents within reach of the pivot are
     joined by that alone; each of the others can only be close to documents whose distance from the pivot differs
-    by no more than the reach, so rings of distance as wide as the reach meet their neighbours, part by part.
+    by no more than the reach, so rings of distance as wide as the reach meet themselves and the next one inwards, part by part.
     """
     reach = 1 - share + 1e-12
     regions = members.groupBy("pivot").agg((F.sum("size") / held).cast("int").alias("more"))
@@ -286,18 +330,14 @@ def close_links(members: DataFrame, sets: DataFrame, share: float, held: int) ->
         others = np.flatnonzero(~asks)
         if not asks.any() or not len(others):
             return linked([], [])
-        against, a, b = Sets([packed[i] for i in others]), [], []
-        for i in np.flatnonzero(asks):
-            near = ids[others[against.distances(np.frombuffer(packed[i], np.uint64)) <= reach]]
-            a.append(np.full(len(near), ids[i]))
-            b.append(near)
-        return linked(np.concatenate(a), np.concatenate(b))
+        found = np.array(Sets(packed).links(np.flatnonzero(asks), others, reach, np.arange(len(ids))), int).reshape(-1, 2)
+        return linked(ids[found[:, 0]], ids[found[:, 1]])
 
     every = F.sequence(F.lit(0), F.col("more"))
     outside = placed.where(F.col("distance") > reach)
     asking = outside.select("pivot", "ring", F.col("part").alias("left"), F.explode(every).alias("right"), F.lit(True).alias("asks"), "doc_id", "hashes")
     wanted = outside.select("pivot", "ring", F.col("part").alias("left")).distinct()
-    answering = placed.select("pivot", F.explode(F.array(*[F.col("ring") + i for i in (-1, 0, 1)])).alias("ring"), F.col("part").alias("right"),
+    answering = placed.select("pivot", F.explode(F.array(*[F.col("ring") + i for i in (0, 1)])).alias("ring"), F.col("part").alias("right"),
                               F.lit(False).alias("asks"), "doc_id", "hashes").join(wanted, ["pivot", "ring"]).select(asking.columns)
     crossing = asking.union(answering).groupBy("pivot", "ring", "left", "right").applyInArrow(
         lambda rows: between(rows.select(["asks", "doc_id", "hashes"])), LINKS)

@@ -74,6 +74,24 @@ def test_regions_are_joined_whole():
         assert len(set(found)) == len(set(root)) and len(set(zip(found, root))) == len(set(root))
 
 
+def test_crowds_of_variants_take_few_scans(monkeypatch):
+    """Variants of one text that drifted just out of reach of each other, most of them linked with none."""
+    rng, scans, distances = np.random.default_rng(1), [], jaccard.Sets.distances
+    monkeypatch.setattr(jaccard.Sets, "distances", lambda self, hashes: scans.append(1) or distances(self, hashes))
+    monkeypatch.setattr(jaccard, "CELLS", 1 << 14)
+    base = rng.integers(0, 2 ** 62, 200)
+    sets = [np.unique(np.where(rng.random(200) < rng.uniform(0.06, 0.16), rng.integers(0, 2 ** 62, 200), base)).astype(np.uint64) for _ in range(400)]
+    held = np.array([np.isin(np.unique(np.concatenate(sets)), x) for x in sets], float)
+    both, sizes = held @ held.T, held.sum(1)
+    close = 100 * both >= 85 * (sizes[:, None] + sizes - both)
+    expected, found = np.arange(400), np.arange(400)
+    for group, pairs in (expected, np.argwhere(close)), (found, jaccard.region_links([x.tobytes() for x in sets], 0.15 + 1e-12)):
+        for a, b in pairs:
+            group[group == max(group[a], group[b])] = min(group[a], group[b])
+    assert (found == expected).all() and 1 < len(set(found)) < 400
+    assert len(scans) < 10
+
+
 def test_repeated_rows_and_null_ids(spark):
     text = "the same few words stand here twice"
     rows = [(1, text), (1, text), (None, text), (7, text.upper()), (None, "something else that nobody has"), (9, None)]
