@@ -95,7 +95,9 @@ def peak_occupancy(valid: DataFrame, zones: DataFrame) -> DataFrame:
     """The most devices that were in each zone at the same time, and when that was first so.
 
     A device is in a zone from its entry until just before its exit, or up to and with its last reading.
+    The readings are written once, for the moves and for each device's last one.
     """
+    valid = saved(valid, "valid-readings")
     moves = saved(entries_and_exits(valid, zones), "zone-moves")
     change = F.when(F.col("event") == "entry", 1).otherwise(-1)
     # Instants are doubled, to leave room for the moment just after a last reading.

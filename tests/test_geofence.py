@@ -1,10 +1,11 @@
 """Zones against direct distance tests, across the 180° meridian, at the poles and at any size."""
 
 import random
+from datetime import datetime
 
 from pyspark.sql import functions as F
 
-from fleetflow.operators.geofence import in_zones, nearest_devices, usable_zones
+from fleetflow.operators.geofence import in_zones, nearest_devices, peak_occupancy, usable_zones
 from test_stops import haversine
 
 ZONE = "zone_id long, name string, latitude double, longitude double, radius_km double"
@@ -48,3 +49,19 @@ def test_nearest_devices_match_a_full_sort(spark):
 def test_no_zones_hold_nothing(spark):
     positions = spark.createDataFrame([(1, 0.0, 0.0)], "deviceid int, latitude double, longitude double")
     assert in_zones(positions, spark.createDataFrame([], ZONE)).where(F.lit(True)).count() == 0
+
+
+def test_peak_occupancy_reads_the_readings_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    rows = [(0, i, datetime(2024, 1, 1, 0, i), 0, i % 2, datetime(2024, 1, 1, 0, i), 0.0, 0.0) for i in range(6)]
+    valid = spark.createDataFrame(rows, "part int, msg_offset long, arrived_at timestamp, pos int, deviceid int, "
+                                        "event_time timestamp, latitude double, longitude double")
+    peaks = peak_occupancy(valid.mapInArrow(counted, valid.schema), spark.createDataFrame([(5, "x", 0.0, 0.0, 1.0)], ZONE))
+    assert [(r.zone_id, r.peak_devices, r.peak_at) for r in peaks.collect()] == [(5, 2, datetime(2024, 1, 1, 0, 1))]
+    assert read.value == len(rows)
