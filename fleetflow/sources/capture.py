@@ -9,6 +9,7 @@ at most N events each (``maxRecordsPerFile``), ordered by partition and offset;
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from fleetflow.schema import HUB_SCHEMA
 
@@ -28,3 +29,17 @@ def write_segments(events: DataFrame, path: str, max_events: int) -> str:
      .write.option("maxRecordsPerFile", str(max_events))
      .parquet(path))
     return path
+
+
+def write_shares(events: DataFrame, path: str, max_events: int, readers: int, ranges: int) -> str:
+    """Like :func:`write_segments`, dealt out to ``readers`` folders ``reader=<i>``, each a log of its own.
+
+    The events are cut into ``ranges`` even ranges of offsets, and each range goes to one reader.
+    """
+    (events.select(*HUB_SCHEMA.fieldNames())
+     .repartitionByRange(ranges, "part", "msg_offset")
+     .withColumn("reader", F.spark_partition_id() % readers)
+     .sortWithinPartitions("reader", "part", "msg_offset")
+     .write.option("maxRecordsPerFile", str(max_events)).partitionBy("reader")
+     .parquet(path))
+    return path
