@@ -199,6 +199,11 @@ def test_each_device_is_in_one_clustered_file(spark, tiny_dir):
     assert found.groupBy("deviceid").agg(F.countDistinct("_metadata.file_path").alias("n")).where("n > 1").count() == 0
 
 
+def test_files_of_devices_are_written_without_a_sort(spark, tiny_dir):
+    plan = batch.clustered(Tables(spark, tiny_dir).readings(), 3, 5)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Sort ") == 1 and plan.index("hashpartitioning(deviceid") < plan.index("Sort ")
+
+
 def test_sinks_hold_every_row_of_one_pass(spark, tiny_dir):
     n = Tables(spark, tiny_dir).readings().count()
     messages = Tables(spark, tiny_dir).hub_events().count()
