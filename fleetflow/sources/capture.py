@@ -36,6 +36,8 @@ def write_shares(events: DataFrame, path: str, max_events: int, readers: int, ra
 
     The events are cut into ``ranges`` even ranges of offsets, and each range goes to one reader.
     """
+    if max_events < 1:
+        raise ValueError("max_events must be positive")
     (events.select(*HUB_SCHEMA.fieldNames())
      .repartitionByRange(ranges, "part", "msg_offset")
      .withColumn("reader", F.spark_partition_id() % readers)

@@ -14,7 +14,7 @@ from fleetflow.sinks.device_table import DeviceTable
 from fleetflow.sinks.delivery import TaskDelivery
 from fleetflow.sinks.outputs import Run, committed, read_batches, read_changelog, write_changes
 from fleetflow.sinks.snapshots import Snapshots
-from fleetflow.sources.capture import write_segments
+from fleetflow.sources.capture import write_segments, write_shares
 from fleetflow.sources.hub import read_hub_stream
 from fleetflow.sources.topic import envelope_headers, relayed_messages
 from fleetflow.streaming import jobs
@@ -204,6 +204,17 @@ def test_files_of_devices_are_written_without_a_sort(spark, tiny_dir):
     assert plan.count("Sort ") == 1 and plan.index("hashpartitioning(deviceid") < plan.index("Sort ")
 
 
+def test_a_backlog_is_drained_side_by_side_in_bounded_batches(spark, tiny_dir):
+    root, events = new_work_dir(spark, "drain-test"), Tables(spark, tiny_dir).hub_events()
+    log = write_shares(events, os.path.join(root, "log"), 150, 2, 2)
+    queries = jobs.bounded_drain(spark, log, os.path.join(root, "table"), os.path.join(root, "progress"))
+    read = [[p.numInputRows for p in q.recentProgress] for q in queries]
+    assert len(read) == 2 and all(map(any, read))
+    assert max(map(max, read)) <= 150 and sum(map(sum, read)) == events.count()
+    found = DeviceTable(spark, os.path.join(root, "table")).read().select("deviceid", "timestamp", "latitude", "longitude")
+    assert rows(found) == rows(batch.latest_per_device(spark, tiny_dir))
+
+
 def test_sinks_hold_every_row_of_one_pass(spark, tiny_dir):
     n = Tables(spark, tiny_dir).readings().count()
     messages = Tables(spark, tiny_dir).hub_events().count()
