@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from fleetflow.functions.jsonfields import int32_value
+from fleetflow.functions.jsonfields import int32_field, int32_value, scalar_text
 from fleetflow.operators.framing import default_on_error, extract_fields, readings, split_objects
 
 ENVELOPE = "part int, msg_offset long, arrived_at timestamp, payload string"
@@ -130,3 +130,11 @@ def test_numbers_are_cut_toward_zero(spark):
             "214748364.79e1": 2147483647, "2147483648e0": None, "e5": None, ".5e1": 5, "5.e1": 50, " 7E0 ": 7, "true": None, "00012e2": 1200}
     got = spark.createDataFrame([(x,) for x in want], "t string").select("t", int32_value(F.col("t")).alias("n")).collect()
     assert {r.t: r.n for r in got} == want
+
+
+def test_integer_ids_are_read_as_through_their_text(spark):
+    want = {"5": 5, "-7": -7, "2147483647": 2147483647, "2147483648": None, "-2147483649": None, "9223372036854775808": None,
+            "5.9": 5, "1e3": 1000, '"12"': 12, "null": None, "true": None, "[1]": None}
+    values = spark.createDataFrame([(x,) for x in want], "t string").select("t", F.parse_json("t").alias("v"))
+    got = values.select("t", int32_field(F.col("v")).alias("n"), int32_value(scalar_text(F.col("v"))).alias("text")).collect()
+    assert {r.t: r.n for r in got} == {r.t: r.text for r in got} == want
