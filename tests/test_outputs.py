@@ -14,6 +14,7 @@ from fleetflow.sinks.device_table import DeviceTable
 from fleetflow.sinks.delivery import TaskDelivery
 from fleetflow.sinks.outputs import Run, committed, read_batches, read_changelog, write_changes
 from fleetflow.sinks.snapshots import Snapshots
+from fleetflow.sources import hub
 from fleetflow.sources.capture import write_segments, write_shares
 from fleetflow.sources.hub import read_hub_stream
 from fleetflow.sources.topic import envelope_headers, relayed_messages
@@ -215,6 +216,17 @@ def test_a_backlog_is_drained_side_by_side_in_bounded_batches(spark, tiny_dir):
     assert rows(found) == rows(batch.latest_per_device(spark, tiny_dir))
 
 
+def test_batches_of_a_stream_are_bounded_by_bytes(spark, segments, monkeypatch):
+    monkeypatch.setattr(hub, "MAX_BYTES", 1)
+    root = new_work_dir(spark, "bytes")
+    query = (read_hub_stream(spark, segments).writeStream.format("parquet").option("path", os.path.join(root, "out"))
+             .option("checkpointLocation", os.path.join(root, "progress")).trigger(availableNow=True).start())
+    query.awaitTermination()
+    read = [p.numInputRows for p in query.recentProgress if p.numInputRows]
+    assert len(read) == len([x for x in files.list_children(spark, segments) if x.endswith(".parquet")]) > 1
+    assert sum(read) == spark.read.parquet(segments).count()
+
+
 def test_sinks_hold_every_row_of_one_pass(spark, tiny_dir):
     n = Tables(spark, tiny_dir).readings().count()
     messages = Tables(spark, tiny_dir).hub_events().count()
