@@ -19,10 +19,14 @@ def connected_components(links: DataFrame) -> DataFrame:
     logarithm of the longest chain. Only ids are moved, minima are taken before
     the shuffle, and each join has shuffled files on both sides, which adaptive
     execution can split where one node has very many neighbours.
+
+    ``links`` is computed once: if its choice among equal links depends on the order in which rows arrive, a
+    second run of it might choose others, and some links would then hold in one direction only.
     """
     left, right = links.columns
     pairs = links.select(F.col(left).cast("long").alias("a"), F.col(right).cast("long").alias("b")).where("a <> b")
-    edges = saved(pairs.union(pairs.select("b", "a")).distinct(), "component-links")
+    both_ways = F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))).alias("p")
+    edges = saved(pairs.select(both_ways).select("p.a", "p.b").distinct(), "component-links")
     pointers = saved(edges.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("b"))
                      .select("node", F.least("node", "b").alias("root")), "component-pointers")
     while True:

@@ -303,8 +303,11 @@ def close_links(members: DataFrame, sets: DataFrame, share: float, held: int) ->
     rows = members.join(regions, "pivot").join(sets, "doc_id").select("pivot", "more", "doc_id", "hashes")
 
     def whole(rows: pa.Table) -> pa.Table:
-        ids = rows.column(2).to_numpy()
-        found = np.array(region_links(rows.column(3).to_pylist(), reach), int).reshape(-1, 2)
+        ids, packed = rows.column(2).to_numpy(), rows.column(3).to_pylist()
+        # In order of ids, so that a task that runs again after a loss finds the same links.
+        order = np.argsort(ids, kind="stable")
+        ids = ids[order]
+        found = np.array(region_links([packed[i] for i in order], reach), int).reshape(-1, 2)
         return linked(ids[found[:, 0]], ids[found[:, 1]])
 
     small = rows.where("more = 0").repartition("pivot").groupBy("pivot").applyInArrow(whole, LINKS)
@@ -325,8 +328,10 @@ def close_links(members: DataFrame, sets: DataFrame, share: float, held: int) ->
         "ring", F.floor(F.col("distance") / reach).cast("int")).withColumn("part", part), "placed-documents")
 
     def between(rows: pa.Table) -> pa.Table:
-        asks = rows.column(0).to_numpy(zero_copy_only=False)
-        ids, packed = rows.column(1).to_numpy(), rows.column(2).to_pylist()
+        order = np.lexsort((rows.column(0).to_numpy(zero_copy_only=False), rows.column(1).to_numpy()))
+        asks, ids = (rows.column(i).to_numpy(zero_copy_only=False)[order] for i in (0, 1))
+        packed = rows.column(2).to_pylist()
+        packed = [packed[i] for i in order]
         others = np.flatnonzero(~asks)
         if not asks.any() or not len(others):
             return linked([], [])

@@ -8,6 +8,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -46,6 +47,16 @@ def test_components_of_a_chain_a_star_and_a_pair(spark):
     assert roots == {**{i: 100 for i in range(100, 141)}, **{i: 7 for i in [7, *range(200, 260)]}, 3: 3, 5: 3}
 
 
+def test_components_of_links_that_differ_each_time_they_are_computed(spark):
+    def star(rows: pa.Table) -> pa.Table:
+        ids = rows.column(0).to_pylist()
+        return pa.table({"a": [random.SystemRandom().choice(ids)] * len(ids), "b": ids})
+
+    links = spark.range(600).groupBy(F.expr("id div 6")).applyInArrow(star, "a long, b long")
+    roots = {r.node: r.root for r in connected_components(links).collect()}
+    assert roots == {i: i // 6 * 6 for i in range(600)}
+
+
 def test_near_duplicates_match_all_pairs(spark, texts):
     got = {r.doc_id: (r.bits, r.component_id) for r in simhash.near_duplicates(documents(spark, texts)).collect()}
 
