@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from fleetflow.functions.jsonfields import int32_field, int32_value, scalar_text
+from fleetflow.functions.jsonfields import int32_field, int32_value, plain_values, scalar_text
 from fleetflow.operators.framing import default_on_error, extract_fields, readings, split_objects
 
 ENVELOPE = "part int, msg_offset long, arrived_at timestamp, payload string"
@@ -138,3 +138,23 @@ def test_integer_ids_are_read_as_through_their_text(spark):
     values = spark.createDataFrame([(x,) for x in want], "t string").select("t", F.parse_json("t").alias("v"))
     got = values.select("t", int32_field(F.col("v")).alias("n"), int32_value(scalar_text(F.col("v"))).alias("text")).collect()
     assert {r.t: r.n for r in got} == {r.t: r.text for r in got} == want
+
+
+def test_plain_objects_are_read_without_the_parser_and_no_others(spark):
+    start = '{"timestamp":"t","deviceid":7,"latitude":1.50,"longitude":-2'
+    plain = {f"{start}}}", f' \n{start},"site":"Kōbe","battery":38}}', f'{start},"battery":1,"battery":2}}'}
+    others = {f'{start},"latitude":3}}', f'{start},"l\\u0061titude":3}}', f'{start},"x":01}}', f"{start}.}}", f"x{start}}}",
+              "a\x01b\x01c\x01d", '{"deviceid":7,"timestamp":"t","latitude":1.50,"longitude":-2}'}
+    rows = spark.createDataFrame([(0, x) for x in [*plain, *others]], "part int, fragment string")
+    found = {r.fragment: r.v for r in rows.select("fragment", plain_values(F.col("fragment")).alias("v")).collect()}
+    assert {x for x, v in found.items() if v is not None and len(v) == 4} == plain
+    assert all(found[x] == ["t", "7", "1.50", "-2"] for x in plain)
+    got = {r.fragment: r[2:] for r in extract_fields(rows).collect()}
+    nothing = (False, None, None, None, None)
+    assert got == {**{x: (True, "t", 7, 1.5, -2.0) for x in found}, **{f'{start},{k}:3}}': (True, "t", 7, 3.0, -2.0) for k in ('"latitude"', '"l\\u0061titude"')},
+                   **{x: nothing for x in (f'{start},"x":01}}', f"{start}.}}", f"x{start}}}", "a\x01b\x01c\x01d")}}
+
+
+def test_negative_zero_is_zero(spark):
+    r = fields(spark, '{"timestamp":"t","deviceid":-0,"latitude":-0.0,"longitude":-0}')
+    assert [str(x) for x in r] == ["True", "t", "0", "0.0", "0.0"]
